@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import quality, revenue
+from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stores
 from tillroll.sources.tables import read_table
 
 ANALYSIS_DATE = dt.date(2027, 1, 1)
@@ -132,3 +132,150 @@ def approx_monthly_buyers(spark, data_dir):
 
 def approx_amount_quantiles(spark, data_dir):
     return revenue.approx_amount_quantiles(_tx(spark, data_dir))
+
+
+# RFM and customers
+
+
+def rfm_metrics(spark, data_dir, as_of=ANALYSIS_DATE):
+    return rfm.rfm_metrics(_tx(spark, data_dir), as_of)
+
+
+def rfm_scores(spark, data_dir, as_of=ANALYSIS_DATE):
+    return rfm.rfm_scores(_tx(spark, data_dir), as_of)
+
+
+def rfm_customers(spark, data_dir, as_of=ANALYSIS_DATE):
+    return rfm.rfm_customers(_tx(spark, data_dir), as_of)
+
+
+def rfm_customers_view(spark, data_dir, as_of=ANALYSIS_DATE, name="rfm_customers"):
+    return rfm.rfm_customers_view(_tx(spark, data_dir), as_of, name)
+
+
+def rfm_segment_summary(spark, data_dir, as_of=ANALYSIS_DATE):
+    return rfm.rfm_segment_summary(rfm.rfm_customers(_tx(spark, data_dir), as_of))
+
+
+def rfm_segment_distribution(spark, data_dir, as_of=ANALYSIS_DATE):
+    return rfm.rfm_segment_distribution(rfm.rfm_customers(_tx(spark, data_dir), as_of))
+
+
+def rfm_migration(spark, data_dir, start=WINDOW_START, end=ANALYSIS_DATE):
+    return rfm.rfm_migration(_tx(spark, data_dir), start, end)
+
+
+def repeat_purchase_rate(spark, data_dir):
+    return customers.repeat_purchase_rate(_tx(spark, data_dir))
+
+
+def reactivation_rate(spark, data_dir, start=WINDOW_START, end=ANALYSIS_DATE, inactive_days=90):
+    return customers.reactivation_rate(_tx(spark, data_dir), start, end, inactive_days)
+
+
+def customer_lifetime_value(spark, data_dir, n=20):
+    return customers.customer_lifetime_value(read_table(spark, data_dir, "customers"), _tx(spark, data_dir), n)
+
+
+def churn_risk(spark, data_dir, as_of=ANALYSIS_DATE, inactive_days=90, n=20):
+    return customers.churn_risk(
+        read_table(spark, data_dir, "customers"), _tx(spark, data_dir), as_of, inactive_days, n
+    )
+
+
+def customer_360(spark, data_dir, as_of=ANALYSIS_DATE):
+    return customers.customer_360(_tx(spark, data_dir), as_of)
+
+
+# Cohorts
+
+
+def customer_cohorts(spark, data_dir):
+    return cohorts.customer_cohorts(_tx(spark, data_dir))
+
+
+def customer_activity(spark, data_dir):
+    return cohorts.customer_activity(_tx(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return cohorts.cohort_retention(_tx(spark, data_dir))
+
+
+def cohort_retention_rate(spark, data_dir):
+    return cohorts.cohort_retention_rate(_tx(spark, data_dir))
+
+
+# Products
+
+
+def _catalog(spark, data_dir):
+    return read_table(spark, data_dir, "products"), read_table(spark, data_dir, "order_details")
+
+
+def top_products_by_revenue(spark, data_dir, n=10):
+    return products.top_products_by_revenue(*_catalog(spark, data_dir), n)
+
+
+def top_products_by_units(spark, data_dir, n=10):
+    return products.top_products_by_units(*_catalog(spark, data_dir), n)
+
+
+def category_performance(spark, data_dir):
+    return products.category_performance(*_catalog(spark, data_dir))
+
+
+def revenue_per_unit(spark, data_dir):
+    return products.revenue_per_unit(*_catalog(spark, data_dir))
+
+
+def refund_hotspots(spark, data_dir, n=10):
+    return products.refund_hotspots(*_catalog(spark, data_dir), _raw_tx(spark, data_dir), n)
+
+
+def allocated_refunds(spark, data_dir):
+    return products.allocated_refunds(*_catalog(spark, data_dir), _raw_tx(spark, data_dir))
+
+
+# Stores
+
+
+def store_performance(spark, data_dir):
+    return stores.store_performance(read_table(spark, data_dir, "stores"), _tx(spark, data_dir))
+
+
+def top_stores(spark, data_dir, n=10):
+    return stores.top_stores(read_table(spark, data_dir, "stores"), _tx(spark, data_dir), n)
+
+
+def store_benchmark(spark, data_dir):
+    return stores.store_benchmark(read_table(spark, data_dir, "stores"), _tx(spark, data_dir))
+
+
+def store_growth(spark, data_dir):
+    return stores.store_growth(read_table(spark, data_dir, "stores"), _tx(spark, data_dir))
+
+
+def regional_performance(spark, data_dir):
+    return stores.regional_performance(read_table(spark, data_dir, "stores"), _tx(spark, data_dir))
+
+
+# Logistics and reconciliation
+
+
+def supplier_shipment_status(spark, data_dir):
+    return logistics.supplier_shipment_status(
+        read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "suppliers")
+    )
+
+
+def delivery_performance(spark, data_dir):
+    return logistics.delivery_performance(read_table(spark, data_dir, "shipments"))
+
+
+def unshipped_online_orders(spark, data_dir):
+    return logistics.unshipped_online_orders(_tx(spark, data_dir), read_table(spark, data_dir, "shipments"))
+
+
+def order_payment_reconciliation(spark, data_dir):
+    return logistics.order_payment_reconciliation(_tx(spark, data_dir), read_table(spark, data_dir, "order_details"))
