@@ -12,7 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stores
-from tillroll.sources.tables import read_table
+from tillroll.plans import dashboard, ingest
+from tillroll.sources.tables import new_output_dir, read_table, table_glob
+from tillroll.streaming import ingest as stream_ingest
+from tillroll.streaming import monitor
 
 ANALYSIS_DATE = dt.date(2027, 1, 1)
 # The RFM migration and reactivation window: the year before the analysis date.
@@ -279,3 +282,52 @@ def unshipped_online_orders(spark, data_dir):
 
 def order_payment_reconciliation(spark, data_dir):
     return logistics.order_payment_reconciliation(_tx(spark, data_dir), read_table(spark, data_dir, "order_details"))
+
+
+# Pipelines that write tables. Each run writes under a new folder in the
+# cluster's shared work folder (spark.checkpoint.dir) and returns what it wrote.
+
+
+def ingest_transactions(spark, data_dir):
+    out = new_output_dir(spark, "ingest_transactions")
+    cleaned, _ = ingest.ingest_transactions(spark, data_dir, out)
+    return cleaned
+
+
+def ingest_customers(spark, data_dir):
+    out = new_output_dir(spark, "ingest_customers")
+    dim, _ = ingest.ingest_customers(spark, data_dir, out)
+    return dim
+
+
+def upsert_transactions(spark, data_dir):
+    """Merge the payment feed year by year into a current-state table."""
+    table = new_output_dir(spark, "upsert_transactions")
+    feed = _raw_tx(spark, data_dir)
+    return ingest.upsert_transactions(spark, table, ingest.yearly_batches(feed, "transaction_date"))
+
+
+def current_shipments(spark, data_dir):
+    """Merge the shipment feed year by year into one current row per parcel."""
+    table = new_output_dir(spark, "current_shipments")
+    feed = read_table(spark, data_dir, "shipments")
+    return ingest.current_shipments(spark, table, ingest.yearly_batches(feed, "ship_date"))
+
+
+def stream_ingest_transactions(spark, data_dir):
+    out = new_output_dir(spark, "stream_ingest_transactions")
+    return stream_ingest.stream_ingest_transactions(
+        spark, table_glob(data_dir, "transactions"), f"{out}/table", f"{out}/checkpoint"
+    )
+
+
+def revenue_monitor(spark, data_dir):
+    out = new_output_dir(spark, "revenue_monitor")
+    return monitor.revenue_monitor(
+        spark, table_glob(data_dir, "transactions"), f"{out}/result", f"{out}/checkpoint"
+    )
+
+
+def publish_dashboard_tables(spark, data_dir, as_of=ANALYSIS_DATE):
+    root = new_output_dir(spark, "dashboard")
+    return dashboard.publish_dashboard_tables(spark, data_dir, root, as_of)

@@ -18,6 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern matching exactly one table, file or folder.
+
+    File stream sources watch folders or patterns; a brace pattern with one
+    alternative names the table whether it is stored as one file or many.
+    """
+    return os.path.join(data_dir, "{" + f"{name}.parquet" + "}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(data_dir, name))
