@@ -41,6 +41,36 @@ def eligible_transactions(tx: DataFrame) -> DataFrame:
 ELIGIBLE_TRANSACTIONS_SQL = S.ELIGIBLE_TX
 
 
+def row_count(tx: DataFrame) -> DataFrame:
+    """One row: the number of payment rows, repeats included."""
+    return tx.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM transactions"
+
+
+def invalid_amounts(tx: DataFrame) -> DataFrame:
+    """One row: rows whose amount or refund is negative (zero is valid)."""
+    return tx.agg(
+        F.count_if((F.col("amount") < 0) | (F.col("refund_amount") < 0)).alias("invalid_amounts")
+    )
+
+
+INVALID_AMOUNTS_SQL = (
+    "SELECT count(*) FILTER (WHERE amount < 0 OR refund_amount < 0) AS invalid_amounts FROM transactions"
+)
+
+
+def invalid_refunds(tx: DataFrame) -> DataFrame:
+    """One row: rows refunding more than was charged (a full refund is valid)."""
+    return tx.agg(F.count_if(F.col("refund_amount") > F.col("amount")).alias("invalid_refunds"))
+
+
+INVALID_REFUNDS_SQL = (
+    "SELECT count(*) FILTER (WHERE refund_amount > amount) AS invalid_refunds FROM transactions"
+)
+
+
 def data_quality_audit(tx: DataFrame) -> DataFrame:
     """One row: all rows, rows with a negative amount or refund, over-refunds."""
     return tx.agg(

@@ -13,12 +13,12 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import customers, products, revenue, rfm, stores
 from tillroll.plans.ingest import ingest_transactions
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import publish_reports, read_table
 
 REPORTS = [
     "executive_kpis", "net_revenue_by_channel", "gross_vs_refunds_by_channel",
@@ -65,13 +65,8 @@ def publish_dashboard_tables(spark: SparkSession, raw_dir: str, root: str, as_of
     """
     refresh = os.path.join(root, "refreshes", f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     reports = build_reports(spark, raw_dir, os.path.join(refresh, "_work"), as_of)
-    written = []
-    for name in REPORTS:
-        rows = Observation(name)
-        reports[name].observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-            os.path.join(refresh, name)
-        )
-        written.append((name, int(rows.get["n"])))
+    counts = publish_reports({name: reports[name] for name in REPORTS}, refresh)
+    written = [(name, counts[name]) for name in REPORTS]
     summary = spark.createDataFrame(written, "report_name string, row_count long")
     summary.coalesce(1).write.mode("errorifexists").parquet(os.path.join(refresh, "_summary"))
     commit = spark.createDataFrame([(refresh,)], "refresh string").withColumn(

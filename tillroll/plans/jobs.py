@@ -33,6 +33,18 @@ def _raw_tx(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audit and cleaning
 
 
+def row_count(spark, data_dir):
+    return quality.row_count(_raw_tx(spark, data_dir))
+
+
+def invalid_amounts(spark, data_dir):
+    return quality.invalid_amounts(_raw_tx(spark, data_dir))
+
+
+def invalid_refunds(spark, data_dir):
+    return quality.invalid_refunds(_raw_tx(spark, data_dir))
+
+
 def data_quality_audit(spark, data_dir):
     return quality.data_quality_audit(_raw_tx(spark, data_dir))
 

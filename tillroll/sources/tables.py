@@ -66,6 +66,31 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
+def publish_reports(reports: dict[str, DataFrame], path: str, parallelism: int = 4) -> dict[str, int]:
+    """Write each report as its own Parquet table ``path``/<name>; return row counts.
+
+    Row counts are gathered by the writing job itself (``observe``), so no
+    report is computed twice. Reports are submitted from a few threads at
+    once: each is a small job, and concurrent jobs keep the cluster busy
+    while the driver waits on the others.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    def write(item):
+        name, df = item
+        rows = Observation(f"rows_{name}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
+            os.path.join(path, name)
+        )
+        return name, int(rows.get["n"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(write, reports.items()))
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and output tables.
 
