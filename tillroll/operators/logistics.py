@@ -127,3 +127,50 @@ SELECT coalesce(l.order_id, p.order_id) AS order_id, {S.money('l.s')} AS line_to
 FROM l FULL JOIN p ON l.order_id = p.order_id
 WHERE (l.s IS NULL) <> (p.a IS NULL) OR l.s <> p.a
 """
+
+
+def fulfilment_lead_time(tx: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per supplier: days from an order's first eligible payment to each parcel's dispatch.
+
+    parcels: distinct parcels of paid orders; avg_lead_days: mean of
+    (ship_date - date of the first eligible payment), exact, rounded half
+    away from zero to 2 places; max_lead_days; shipped_before_payment:
+    parcels dispatched before the order was paid. Orders are reduced to one
+    row before the join, and parcels are deduplicated by shipment id.
+    """
+    paid = (
+        tx.filter(is_eligible("payment_status") & F.col("order_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("transaction_date").cast("date").alias("_paid_on"))
+    )
+    lead = days_between("_paid_on", "ship_date")
+    return (
+        distinct_parcels(shipments)
+        .join(paid, "order_id")
+        .withColumn("_lead", lead)
+        .groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("parcels"),
+            F.sum("_lead").alias("_days"),
+            F.count("_lead").alias("_timed"),
+            F.max("_lead").alias("max_lead_days"),
+            F.count_if(F.col("_lead") < 0).alias("shipped_before_payment"),
+        )
+        .select(
+            "supplier_id", "parcels",
+            ratio("_days", "_timed").alias("avg_lead_days"),
+            "max_lead_days", "shipped_before_payment",
+        )
+    )
+
+
+FULFILMENT_LEAD_TIME_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM shipments),
+o AS (SELECT order_id, CAST(min(transaction_date) AS DATE) AS paid_on FROM ({S.ELIGIBLE_TX})
+      WHERE order_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY order_id),
+l AS (SELECT p.supplier_id, CAST(date_diff('day', o.paid_on, p.ship_date) AS INTEGER) AS lead
+      FROM p JOIN o USING (order_id))
+SELECT supplier_id, count(*) AS parcels, {S.ratio('sum(lead)', 'count(lead)')} AS avg_lead_days,
+       max(lead) AS max_lead_days, count(*) FILTER (WHERE lead < 0) AS shipped_before_payment
+FROM l GROUP BY supplier_id
+"""

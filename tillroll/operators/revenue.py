@@ -487,3 +487,53 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[1].cast("decimal(18,2)").alias("p90_amount"),
         F.col("q")[2].cast("decimal(18,2)").alias("p99_amount"),
     )
+
+
+def guest_revenue_share(tx: DataFrame, guest_ids=(100,)) -> DataFrame:
+    """Revenue per month from the shared guest account(s), identified and unknown buyers.
+
+    buyer_type is 'guest' for the shared walk-in accounts, 'unknown' for a
+    NULL customer id and 'identified' otherwise. share_of_gross_pct is the
+    type's share of the month's gross revenue. Shows how much revenue the
+    customer reports (RFM, cohorts) cannot attribute to a person.
+    """
+    cid = F.col("customer_id")
+    kind = (
+        F.when(cid.isNull(), F.lit("unknown"))
+        .when(cid.isin(*guest_ids), F.lit("guest"))
+        .otherwise(F.lit("identified"))
+    )
+    rows = (
+        _eligible(tx).filter(F.col("transaction_date").isNotNull())
+        .withColumn("_month", month_start("transaction_date"))
+        .withColumn("buyer_type", kind)
+    )
+    per = _sums(rows, "_month", "buyer_type")
+    month_gross = F.sum("gross_revenue").over(Window.partitionBy("_month")).cast("decimal(28,2)")
+    return (
+        per.withColumn("_month_gross", month_gross)
+        .select(
+            month_label("_month").alias("sales_month"),
+            "buyer_type", "total_transactions", "gross_revenue",
+            difference("gross_revenue", "total_refunds").alias("net_revenue"),
+            ratio("gross_revenue", "_month_gross", factor=100).alias("share_of_gross_pct"),
+        )
+        .orderBy("sales_month", "buyer_type")
+    )
+
+
+GUEST_REVENUE_SHARE_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN customer_id IS NULL THEN 'unknown' WHEN customer_id IN (100) THEN 'guest'
+                 ELSE 'identified' END AS buyer_type
+  FROM ({S.ELIGIBLE_TX}) WHERE transaction_date IS NOT NULL
+), g AS (
+  SELECT {S.month('transaction_date')} AS sales_month, buyer_type,
+         count(transaction_id) AS total_transactions, sum(amount) AS gross,
+         sum(amount) - sum(refund_amount) AS net
+  FROM t GROUP BY 1, 2
+), m AS (SELECT {S.month('transaction_date')} AS sales_month, sum(amount) AS mg FROM t GROUP BY 1)
+SELECT g.sales_month, g.buyer_type, g.total_transactions, {S.money('g.gross')} AS gross_revenue,
+       {S.money('g.net')} AS net_revenue, {S.ratio('g.gross', 'm.mg', 100)} AS share_of_gross_pct
+FROM g JOIN m USING (sales_month)
+"""

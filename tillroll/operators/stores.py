@@ -150,3 +150,40 @@ SELECT s.region, count(DISTINCT t.store_id) AS stores,
 FROM ({S.ELIGIBLE_TX}) t JOIN stores s ON s.store_id = t.store_id
 GROUP BY s.region
 """
+
+
+def store_opening_ramp(stores: DataFrame, tx: DataFrame) -> DataFrame:
+    """Gross revenue of each known store by whole calendar months since its opening month.
+
+    Lets stores that opened during the period be compared with established
+    ones at the same age. Payments dated before the opening month (negative
+    months) are kept, since they point at wrong store ids or dates.
+    """
+    dated = tx.filter(F.col("transaction_date").isNotNull()).withColumn(
+        "_month", month_start("transaction_date")
+    )
+    per = _store_sums(dated, "_month")
+    opened = stores.select("store_id", "store_name", F.trunc("opened_date", "month").alias("_opened"))
+    return (
+        per.join(opened, "store_id")
+        .select(
+            "store_id", "store_name",
+            month_label("_opened").alias("opened_month"),
+            F.months_between("_month", "_opened").cast("int").alias("months_since_open"),
+            "total_transactions",
+            F.col("total_revenue").alias("gross_revenue"),
+        )
+        .orderBy("store_id", "months_since_open")
+    )
+
+
+STORE_OPENING_RAMP_SQL = f"""
+SELECT t.store_id, any_value(s.store_name) AS store_name,
+       strftime(any_value(s.opened_date), '%Y-%m') AS opened_month,
+       CAST(date_diff('month', date_trunc('month', any_value(s.opened_date)),
+                      date_trunc('month', any_value(t.transaction_date))) AS INTEGER) AS months_since_open,
+       count(t.transaction_id) AS total_transactions, {S.money('sum(t.amount)')} AS gross_revenue
+FROM ({S.ELIGIBLE_TX}) t JOIN stores s ON s.store_id = t.store_id
+WHERE t.transaction_date IS NOT NULL
+GROUP BY t.store_id, date_trunc('month', t.transaction_date)
+"""

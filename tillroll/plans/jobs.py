@@ -343,3 +343,18 @@ def revenue_monitor(spark, data_dir):
 def publish_dashboard_tables(spark, data_dir, as_of=ANALYSIS_DATE):
     root = new_output_dir(spark, "dashboard")
     return dashboard.publish_dashboard_tables(spark, data_dir, root, as_of)
+
+
+# Further reports in the same domain
+
+
+def guest_revenue_share(spark, data_dir, guest_ids=(100,)):
+    return revenue.guest_revenue_share(_tx(spark, data_dir), guest_ids)
+
+
+def store_opening_ramp(spark, data_dir):
+    return stores.store_opening_ramp(read_table(spark, data_dir, "stores"), _tx(spark, data_dir))
+
+
+def fulfilment_lead_time(spark, data_dir):
+    return logistics.fulfilment_lead_time(_tx(spark, data_dir), read_table(spark, data_dir, "shipments"))
