@@ -86,7 +86,10 @@ def unshipped_online_orders(tx: DataFrame, shipments: DataFrame, channels=ONLINE
         .groupBy("order_id")
         .agg(F.min("transaction_date").alias("first_payment"), money_sum("amount").alias("paid_amount"))
     )
-    return orders.join(shipments.select("order_id"), "order_id", "left_anti")
+    # One row per shipped order before the anti-join, so an order with many
+    # parcels cannot concentrate on one task.
+    shipped = shipments.select("order_id").distinct()
+    return orders.join(shipped, "order_id", "left_anti")
 
 
 UNSHIPPED_ONLINE_ORDERS_SQL = f"""

@@ -14,7 +14,7 @@ materialising the many-to-many join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
@@ -131,12 +131,11 @@ def refund_hotspots(products: DataFrame, lines: DataFrame, tx: DataFrame, n: int
     paid; ``allocated_refunds`` is the version without double counting.
     All payments count, whatever their status.
     """
-    # Partition lines by order once: the per-(order, product) count and the
-    # join on order id then reuse that partitioning instead of shuffling the
-    # largest table twice.
+    # Lines are counted per (order, product) with map-side combining before
+    # the shuffle, so even an order holding a large share of all lines
+    # reaches the join as one row per product.
     order_lines = (
         lines.filter(F.col("order_id").isNotNull())
-        .repartition("order_id")
         .groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("_lines"))
     )
@@ -183,12 +182,13 @@ def allocated_refunds(products: DataFrame, lines: DataFrame, tx: DataFrame) -> D
         tx.filter(F.col("order_id").isNotNull())
         .groupBy("order_id").agg(F.sum("refund_amount").alias("_r"))
     )
-    # The order total is a window over lines partitioned by order, so the
-    # lines are shuffled once and joined to the per-order refunds in place.
-    by_order = Window.partitionBy("order_id")
+    # Order totals are aggregated (combined map-side) and joined back to the
+    # lines: a join, unlike a window, lets adaptive execution split an order
+    # that holds a large share of all lines across several tasks.
+    order_totals = lines.groupBy("order_id").agg(F.sum("line_total").alias("_s"))
     shares = (
         lines.select("order_id", "product_id", "line_total")
-        .withColumn("_s", F.sum("line_total").over(by_order))
+        .join(order_totals, "order_id")
         .join(refunds, "order_id", "left")
         .withColumn(
             "_alloc",
