@@ -101,3 +101,18 @@ def test_dashboard_refresh_commits_after_all_reports(spark, scratch, data_root):
     current = dashboard.current_refresh(spark, root)
     for name, n in counts.items():
         assert spark.read.parquet(os.path.join(current, name)).count() == n
+
+
+def test_merge_rewrites_only_touched_key_ranges(spark, scratch):
+    from tillroll.sources.merge import _manifest
+
+    table = os.path.join(scratch, "ranges")
+    old = spark.createDataFrame(_tx_rows([1, 2]), TRANSACTIONS)
+    new = spark.createDataFrame(_tx_rows([5_000_001, 2]), TRANSACTIONS)  # a new range and a re-sent id
+    merge_batch(spark, table, old, "transaction_id", "a", bucket_width=1_000_000)
+    merge_batch(spark, table, new, "transaction_id", "b", bucket_width=1_000_000)
+    assert _manifest(spark, table, 1) == {0: 1, 5: 1}
+    newer = spark.createDataFrame(_tx_rows([5_000_002]), TRANSACTIONS)
+    merge_batch(spark, table, newer, "transaction_id", "c", bucket_width=1_000_000)
+    assert _manifest(spark, table, 2) == {0: 1, 5: 2}
+    assert sorted(r[0] for r in read_current(spark, table, TRANSACTIONS).collect()) == [1, 2, 5_000_001, 5_000_002]

@@ -1,21 +1,20 @@
 """Keyed merge of feed batches into a current-state table.
 
-The table lives in a folder of numbered snapshots plus a commit log::
-
-    <table>/snapshots/v=<n>/   one Parquet snapshot per committed merge
-    <table>/commits/v=<n>/     one row: version and the batch id it applied
-
-A merge unions the current snapshot with the batch, keeps one row per key,
-writes the next snapshot and only then writes its commit row. Readers take
-the highest committed version, so a merge stopped half way leaves the table
-as it was. A batch id already in the log is skipped, so re-running or
-resuming a feed neither loses nor repeats a batch. The row kept for a key is
-the smallest by its column values, which makes a merge idempotent and
-independent of batch order.
-
-Each merge rewrites the whole snapshot. That is simple and safe for feeds
-whose current state fits a full rewrite per batch; a table format with
-partition-level ``MERGE`` is the tool when it does not.
+Rows are grouped into buckets by key range (``key div bucket_width``).
+Payment and parcel ids are issued in time order, so a day's batch, re-sent
+copies included, touches only the few newest buckets; a merge rewrites those
+buckets and nothing else. The table folder holds::
+
+    <table>/data/v=<n>/bucket=<b>/   rows of bucket b as rewritten by merge n
+    <table>/manifest/v=<n>/          (bucket, version): where each bucket lives after merge n
+    <table>/commits/v=<n>/           (version, batch_id): written last
+
+A merge writes its buckets and its manifest first and its commit row last.
+Readers follow the manifest of the highest committed version, so a merge
+stopped half way leaves the table as it was. A batch id already committed is
+skipped, so re-running or resuming a feed neither loses nor repeats a batch.
+For each key the row kept is the smallest by its column values, which makes
+a merge idempotent and independent of batch order.
 """
 
 from __future__ import annotations
@@ -27,30 +26,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _COMMIT_SCHEMA = StructType([StructField("version", LongType()), StructField("batch_id", StringType())])
+_MANIFEST_SCHEMA = StructType([StructField("bucket", LongType()), StructField("version", LongType())])
+DEFAULT_BUCKET_WIDTH = 1_000_000
+# Bucket of rows whose key is NULL: below every key range.
+NULL_BUCKET = -(2**63)
 
 
-def _commits(spark: SparkSession, table_dir: str) -> list:
-    path = os.path.join(table_dir, "commits")
+def _read_small(spark: SparkSession, path: str, schema: StructType) -> list:
+    """Rows of a small bookkeeping table; empty if it does not exist yet."""
     try:
-        # One small row per merged batch.
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(path).orderBy("version").collect()
-    except Exception as err:  # the table does not exist yet
+        return spark.read.schema(schema).parquet(path).collect()
+    except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return []
         raise
 
 
+def _commits(spark: SparkSession, table_dir: str) -> list:
+    rows = _read_small(spark, os.path.join(table_dir, "commits"), _COMMIT_SCHEMA)
+    return sorted(rows, key=lambda r: r["version"])
+
+
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
     commits = _commits(spark, table_dir)
     return commits[-1]["version"] if commits else None
 
 
-def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The latest committed snapshot; an empty table before the first merge."""
-    version = current_version(spark, table_dir)
+def _manifest(spark: SparkSession, table_dir: str, version: int | None) -> dict[int, int]:
     if version is None:
+        return {}
+    rows = _read_small(spark, os.path.join(table_dir, "manifest", f"v={version}"), _MANIFEST_SCHEMA)
+    return {r["bucket"]: r["version"] for r in rows}
+
+
+def _bucket_paths(table_dir: str, manifest: dict[int, int], buckets) -> list[str]:
+    return [
+        os.path.join(table_dir, "data", f"v={manifest[b]}", f"bucket={b}") for b in sorted(buckets) if b in manifest
+    ]
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The table as of the latest commit; empty before the first merge."""
+    manifest = _manifest(spark, table_dir, current_version(spark, table_dir))
+    paths = _bucket_paths(table_dir, manifest, manifest)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(table_dir, "snapshots", f"v={version}"))
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -63,16 +84,32 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str, batch_id: str) -> bool:
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str, batch_id: str,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> bool:
     """Merge one batch into the table by ``key``; False if it was already merged."""
     commits = _commits(spark, table_dir)
     if any(c["batch_id"] == batch_id for c in commits):
         return False
-    version = (commits[-1]["version"] + 1) if commits else 0
-    current = read_current(spark, table_dir, batch.schema)
-    merged = one_row_per_key(current.unionByName(batch), key)
-    snapshot = os.path.join(table_dir, "snapshots", f"v={version}")
-    merged.write.mode("overwrite").parquet(snapshot)
-    commit = spark.createDataFrame([(version, batch_id)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("overwrite").parquet(os.path.join(table_dir, "commits", f"v={version}"))
+    last = commits[-1]["version"] if commits else None
+    version = 0 if last is None else last + 1
+    manifest = _manifest(spark, table_dir, last)
+
+    bucket = F.coalesce(F.call_function("div", F.col(key), F.lit(bucket_width)), F.lit(NULL_BUCKET))
+    # One value per key range the batch touches: bounded by the batch's id span.
+    live = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
+    current_paths = _bucket_paths(table_dir, manifest, live)
+    rows = batch
+    if current_paths:
+        rows = spark.read.schema(batch.schema).parquet(*current_paths).unionByName(batch)
+    merged = one_row_per_key(rows, key).withColumn("bucket", bucket)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table_dir, "data", f"v={version}"))
+
+    new_manifest = dict(manifest)
+    new_manifest.update({b: version for b in live})
+    spark.createDataFrame(sorted(new_manifest.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(os.path.join(table_dir, "manifest", f"v={version}"))
+    spark.createDataFrame([(version, batch_id)], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(table_dir, "commits", f"v={version}")
+    )
     return True
