@@ -74,3 +74,12 @@ def test_hot_customer_is_one_row(spark):
     got = {r[0]: r[2] for r in rfm.rfm_metrics(tx, dt.date(2027, 1, 1)).collect()}
     assert got[100] == 2000
     assert len(got) == 1001
+
+
+def test_duplicate_report_compares_whole_rows_with_nulls_equal(spark):
+    base = (5, 9, None, 1, dt.datetime(2026, 2, 2), "Website", "Cash", None, Decimal("3.00"), None)
+    changed = (6, 9, None, 1, dt.datetime(2026, 2, 2), "Website", "Cash", None, Decimal("3.00"), Decimal("1.00"))
+    same = (6, 9, None, 1, dt.datetime(2026, 2, 2), "Website", "Cash", None, Decimal("3.00"), None)
+    tx = spark.createDataFrame([base, base, base, changed, same, (7, *base[1:])], TRANSACTIONS)
+    got = sorted(tuple(r) for r in quality.duplicate_transaction_report(tx).collect())
+    assert got == [(5, 3, True), (6, 2, False)]

@@ -181,16 +181,18 @@ FROM (
 def duplicate_transaction_report(tx: DataFrame) -> DataFrame:
     """Payment ids stored more than once, how often, and whether the copies agree.
 
-    The smallest and largest whole row per id are equal exactly when all
-    copies are equal (NULL matching NULL).
+    Rows are first counted per distinct whole row (NULL matching NULL), then
+    per id: ``copies`` sums those counts and the copies are identical when
+    the id has a single distinct row. Both steps are hash aggregations that
+    combine map-side, so even one row re-sent a huge number of times costs
+    one partial row per partition.
     """
-    rest = [c for c in TX_COLUMNS if c != "transaction_id"]
-    row = F.struct(*rest)
+    variants = tx.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        tx.groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+        variants.groupBy("transaction_id")
+        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
         .filter(F.col("copies") > 1)
-        .select("transaction_id", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
+        .select("transaction_id", "copies", (F.col("_variants") == 1).alias("identical"))
     )
 
 
