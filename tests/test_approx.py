@@ -51,3 +51,11 @@ def test_approx_amount_quantiles_within_one_percent_of_rank(spark, data_root):
                 assert positions, (channel, p, value)
                 assert min(abs(pos - want_pos) for pos in positions) <= 0.01 * n + 1e-9, (channel, p)
             assert got[channel][0] <= got[channel][1] <= got[channel][2]
+
+
+def test_buyer_sketch_is_exact_for_small_counts(spark):
+    # Months with 1..400 made-up buyers each.
+    months = spark.range(1, 401).withColumnRenamed("id", "n")
+    ids = months.select("n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("c"))
+    got = ids.groupBy("n").agg(F.hll_sketch_estimate(F.hll_sketch_agg("c", 14)).alias("e")).collect()
+    assert all(r.e == r.n for r in got)
