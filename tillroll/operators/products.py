@@ -224,3 +224,61 @@ SELECT a.product_id, any_value(p.product_name) AS product_name,
 FROM a JOIN products p ON p.product_id = a.product_id
 GROUP BY a.product_id
 """
+
+
+def product_monthly_mix(products: DataFrame, lines: DataFrame, tx: DataFrame) -> DataFrame:
+    """Lines, units, revenue and unit share of each catalogued product per sales month.
+
+    An order's sales month is the month of its earliest eligible, dated
+    payment; lines of orders never paid are left out. unit_share_pct is the
+    product's share of all catalogued units sold that month, which follows
+    seasonal products such as gift boxes through the year. Orders are
+    reduced to one row before the join, and lines are summed per (month,
+    product) with map-side combining.
+    """
+    from pyspark.sql import Window
+
+    from tillroll.functions.measures import is_eligible, month_label, month_start
+
+    paid = (
+        tx.filter(is_eligible("payment_status") & F.col("order_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min(month_start("transaction_date")).alias("_month"))
+    )
+    per = (
+        lines.join(paid, "order_id")
+        .join(products.select("product_id", "product_name"), "product_id")
+        .groupBy("_month", "product_id", "product_name")
+        .agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            F.sum("quantity").cast("long").alias("total_units_sold"),
+            money_sum("line_total").alias("gross_revenue"),
+        )
+    )
+    month_units = F.sum("total_units_sold").over(Window.partitionBy("_month"))
+    return (
+        per.withColumn("_month_units", month_units)
+        .select(
+            month_label("_month").alias("sales_month"),
+            "product_id", "product_name", "total_lines", "total_units_sold", "gross_revenue",
+            ratio("total_units_sold", "_month_units", factor=100).alias("unit_share_pct"),
+        )
+        .orderBy("sales_month", "product_id")
+    )
+
+
+PRODUCT_MONTHLY_MIX_SQL = f"""
+WITH o AS (
+  SELECT order_id, {S.month('min(transaction_date)')} AS sales_month
+  FROM ({S.ELIGIBLE_TX}) WHERE order_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY order_id
+), l AS (
+  SELECT o.sales_month, l.product_id, p.product_name, l.quantity, l.line_total
+  FROM order_details l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+), g AS (
+  SELECT sales_month, product_id, any_value(product_name) AS product_name, count(*) AS total_lines,
+         CAST(sum(quantity) AS BIGINT) AS total_units_sold, {S.money('sum(line_total)')} AS gross_revenue
+  FROM l GROUP BY sales_month, product_id
+), m AS (SELECT sales_month, sum(quantity) AS mu FROM l GROUP BY sales_month)
+SELECT g.*, {S.ratio('g.total_units_sold', 'm.mu', 100)} AS unit_share_pct
+FROM g JOIN m USING (sales_month)
+"""

@@ -537,3 +537,42 @@ SELECT g.sales_month, g.buyer_type, g.total_transactions, {S.money('g.gross')} A
        {S.money('g.net')} AS net_revenue, {S.ratio('g.gross', 'm.mg', 100)} AS share_of_gross_pct
 FROM g JOIN m USING (sales_month)
 """
+
+
+def split_payment_profile(tx: DataFrame) -> DataFrame:
+    """Paid orders by how many eligible payments settled them.
+
+    Per order with at least one eligible payment: the number of eligible
+    payment rows and of distinct payment methods among them. Output per
+    payments_per_order: orders, orders paid with two or more methods, and
+    the amount they paid. Shows how common split and repeated payments are.
+    """
+    per_order = (
+        _eligible(tx).filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("payments_per_order"),
+            F.count_distinct("payment_method").alias("_methods"),
+            F.sum("amount").alias("_paid"),
+        )
+    )
+    return (
+        per_order.groupBy("payments_per_order")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("_methods") >= 2).alias("multi_method_orders"),
+            money_sum("_paid").alias("paid_amount"),
+        )
+        .orderBy("payments_per_order")
+    )
+
+
+SPLIT_PAYMENT_PROFILE_SQL = f"""
+WITH o AS (
+  SELECT order_id, count(*) AS n, count(DISTINCT payment_method) AS methods, sum(amount) AS paid
+  FROM ({S.ELIGIBLE_TX}) WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT n AS payments_per_order, count(*) AS orders,
+       count(*) FILTER (WHERE methods >= 2) AS multi_method_orders, {S.money('sum(paid)')} AS paid_amount
+FROM o GROUP BY n
+"""

@@ -358,3 +358,11 @@ def store_opening_ramp(spark, data_dir):
 
 def fulfilment_lead_time(spark, data_dir):
     return logistics.fulfilment_lead_time(_tx(spark, data_dir), read_table(spark, data_dir, "shipments"))
+
+
+def product_monthly_mix(spark, data_dir):
+    return products.product_monthly_mix(*_catalog(spark, data_dir), _tx(spark, data_dir))
+
+
+def split_payment_profile(spark, data_dir):
+    return revenue.split_payment_profile(_tx(spark, data_dir))
