@@ -62,6 +62,23 @@ def _full_name(sep: str = ""):
     return F.concat_ws(sep, "first_name", "last_name")
 
 
+def _top_known_customers(per: DataFrame, customers: DataFrame, n: int | None, order, labels) -> DataFrame:
+    """Top ``n`` per-customer rows among ids present in ``customers``, with dimension labels.
+
+    Membership is checked against the distinct customer ids (a hash
+    aggregation on one long column); only the ``n`` winners are then looked
+    up in the dimension and deduplicated, so the whole customer table is
+    never sorted. Without a limit every known customer is labelled.
+    """
+    known = per.join(customers.select("customer_id").distinct(), "customer_id")
+    if n is None:
+        return known.join(dedupe_customers(customers).select("customer_id", *labels), "customer_id").orderBy(*order)
+    top = top_k(known, n, *order)
+    # The winners are at most n rows: a broadcast bounded by the limit.
+    rows = customers.join(F.broadcast(top.select("customer_id")), "customer_id")
+    return top.join(dedupe_customers(rows).select("customer_id", *labels), "customer_id").orderBy(*order)
+
+
 def customer_lifetime_value(customers: DataFrame, tx: DataFrame, n: int | None = 20, name_separator: str = "") -> DataFrame:
     """The ``n`` known customers with the highest gross spend over eligible payments."""
     per = (
@@ -73,18 +90,13 @@ def customer_lifetime_value(customers: DataFrame, tx: DataFrame, n: int | None =
             F.max("transaction_date").cast("date").alias("last_purchase_date"),
         )
     )
-    dim = dedupe_customers(customers).select(
-        "customer_id", _full_name(name_separator).alias("customer_name"), "city"
+    order = [F.col("lifetime_spend").desc_nulls_last(), F.col("customer_id").asc_nulls_first()]
+    labelled = _top_known_customers(
+        per, customers.withColumn("customer_name", _full_name(name_separator)), n, order,
+        ["customer_name", "city"],
     )
-    known = per.join(dim, "customer_id")
-    return top_k(
-        known.select(
-            "customer_id", "customer_name", "city", "total_orders", "lifetime_spend",
-            "last_purchase_date",
-        ),
-        n,
-        F.col("lifetime_spend").desc_nulls_last(),
-        F.col("customer_id").asc_nulls_first(),
+    return labelled.select(
+        "customer_id", "customer_name", "city", "total_orders", "lifetime_spend", "last_purchase_date"
     )
 
 
@@ -116,17 +128,14 @@ def churn_risk(customers: DataFrame, tx: DataFrame, as_of, inactive_days: int =
         )
         .filter(F.col("days_since_last_order") > inactive_days)
     )
-    dim = dedupe_customers(customers).select(
-        "customer_id", _full_name(name_separator).alias("customer_name"), "email"
+    order = [F.col("historical_spend").desc_nulls_last(), F.col("customer_id").asc_nulls_first()]
+    labelled = _top_known_customers(
+        per, customers.withColumn("customer_name", _full_name(name_separator)), n, order,
+        ["customer_name", "email"],
     )
-    return top_k(
-        per.join(dim, "customer_id").select(
-            "customer_id", "customer_name", "email", "last_purchase_date",
-            "days_since_last_order", "historical_spend",
-        ),
-        n,
-        F.col("historical_spend").desc_nulls_last(),
-        F.col("customer_id").asc_nulls_first(),
+    return labelled.select(
+        "customer_id", "customer_name", "email", "last_purchase_date", "days_since_last_order",
+        "historical_spend",
     )
 
 

@@ -32,23 +32,15 @@ GROUP BY s.supplier_id, s.delivery_status
 """
 
 
-def distinct_parcels(shipments: DataFrame) -> DataFrame:
-    """One row per shipment id; copies of an id keep one whole row."""
-    cols = [c for c in shipments.columns if c != "shipment_id"]
-    return (
-        shipments.groupBy("shipment_id")
-        .agg(F.min(F.struct(*cols)).alias("_row"))
-        .select("shipment_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
-
-
 def delivery_performance(shipments: DataFrame) -> DataFrame:
     """Per supplier: parcels, delivered parcels, mean transit days, lost or returned."""
     status = folded("delivery_status")
     delivered = F.coalesce(status == "delivered", F.lit(False))
     transit = F.when(delivered, days_between("ship_date", "delivery_date"))
+    # Rows sharing a shipment id are copies of one parcel, so distinct rows
+    # are the parcels; a hash aggregation that combines copies map-side.
     return (
-        distinct_parcels(shipments)
+        shipments.distinct()
         .groupBy("supplier_id")
         .agg(
             F.count(F.lit(1)).alias("parcels"),
@@ -148,7 +140,7 @@ def fulfilment_lead_time(tx: DataFrame, shipments: DataFrame) -> DataFrame:
     )
     lead = days_between("_paid_on", "ship_date")
     return (
-        distinct_parcels(shipments)
+        shipments.distinct()
         .join(paid, "order_id")
         .withColumn("_lead", lead)
         .groupBy("supplier_id")
