@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY_SUM = DecimalType(28, 2)
-RATIO = DecimalType(18, 2)
 
 # Payment statuses that never count as revenue, compared trimmed and lower-cased.
 EXCLUDED_STATUSES = ("failed", "cancelled")
@@ -95,3 +95,8 @@ def truncated_mean(total, count, scale: int = 1) -> Column:
 def days_between(start_date, end_date) -> Column:
     """Whole days from ``start_date`` to ``end_date`` (negative if later)."""
     return F.datediff(_col(end_date), _col(start_date))
+
+
+def date_literal(value) -> Column:
+    """A date literal from a ``datetime.date`` or an ISO ``yyyy-mm-dd`` string."""
+    return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)))

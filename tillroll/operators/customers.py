@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
 from tillroll.functions.measures import (
+    date_literal,
     days_between,
     difference,
     is_eligible,
@@ -124,7 +125,7 @@ def churn_risk(customers: DataFrame, tx: DataFrame, as_of, inactive_days: int =
         )
         .withColumn(
             "days_since_last_order",
-            days_between(F.col("last_purchase_date").cast("date"), rfm_ops._as_of(as_of)),
+            days_between(F.col("last_purchase_date").cast("date"), date_literal(as_of)),
         )
         .filter(F.col("days_since_last_order") > inactive_days)
     )
@@ -183,8 +184,8 @@ FROM p
 
 def reactivation_rate(tx: DataFrame, start, end, inactive_days: int = 90) -> DataFrame:
     """Of customers inactive over ``inactive_days`` at ``start``, the share who bought in [start, end)."""
-    s = rfm_ops._as_of(start)
-    e = rfm_ops._as_of(end)
+    s = date_literal(start)
+    e = date_literal(end)
     ts = F.col("transaction_date")
     per = (
         tx.filter(is_eligible("payment_status") & F.col("customer_id").isNotNull() & ts.isNotNull())
@@ -245,7 +246,7 @@ def customer_360(tx: DataFrame, as_of) -> DataFrame:
     )
 
 
-CUSTOMER_360_SQL = rfm_ops._SCORES_CTE + f"""
+CUSTOMER_360_SQL = rfm_ops.RFM_SCORES_CTE + f"""
 , p AS (
   SELECT customer_id, {S.month('min(transaction_date)')} AS cohort_month,
          CAST(max(transaction_date) AS DATE) AS last_purchase_date,

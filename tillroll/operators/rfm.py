@@ -14,13 +14,18 @@ partition.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import days_between, is_eligible, money_sum, ratio, truncated_mean
+from tillroll.functions.measures import (
+    date_literal,
+    days_between,
+    is_eligible,
+    money_sum,
+    ratio,
+    truncated_mean,
+)
 from tillroll.functions.ranking import exact_ntile
 from tillroll.sources.tables import publish_view
 
@@ -29,10 +34,6 @@ SEGMENTS = ("Champions / VIP", "Loyal Customers", "Potential Loyalists", "At Ris
 DEFAULT_THRESHOLDS = (13, 10, 7)
 
 
-def _as_of(as_of) -> Column:
-    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
-
-
 def customer_measures(tx: DataFrame, as_of, *extra: Column) -> DataFrame:
     """Per customer id (NULL included): recency, frequency, monetary, plus ``extra`` aggregates."""
     return (
@@ -44,7 +45,7 @@ def customer_measures(tx: DataFrame, as_of, *extra: Column) -> DataFrame:
             money_sum("amount").alias("monetary"),
             *extra,
         )
-        .withColumn("recency", days_between("_last", _as_of(as_of)))
+        .withColumn("recency", days_between("_last", date_literal(as_of)))
     )
 
 
@@ -98,7 +99,7 @@ def rfm_scores(tx: DataFrame, as_of) -> DataFrame:
     return score(rfm_metrics(tx, as_of)).select(*RFM_COLUMNS[:7])
 
 
-_SCORES_CTE = f"""
+RFM_SCORES_CTE = f"""
 WITH m AS ({RFM_METRICS_SQL}),
 s AS (
   SELECT *,
@@ -117,7 +118,7 @@ c AS (
 )
 """
 
-RFM_SCORES_SQL = _SCORES_CTE + """
+RFM_SCORES_SQL = RFM_SCORES_CTE + """
 SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score FROM c
 """
 
@@ -127,7 +128,7 @@ def rfm_customers(tx: DataFrame, as_of, thresholds=DEFAULT_THRESHOLDS) -> DataFr
     return label(score(rfm_metrics(tx, as_of)), thresholds).select(*RFM_COLUMNS)
 
 
-RFM_CUSTOMERS_SQL = _SCORES_CTE + """
+RFM_CUSTOMERS_SQL = RFM_SCORES_CTE + """
 SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score,
        rfm_total_score, customer_segment FROM c
 """
@@ -165,7 +166,7 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
     )
 
 
-RFM_SEGMENT_SUMMARY_SQL = _SCORES_CTE + f"""
+RFM_SEGMENT_SUMMARY_SQL = RFM_SCORES_CTE + f"""
 SELECT customer_segment, count(customer_id) AS total_customers,
        {S.ratio('sum(monetary)', 'count(monetary)')} AS avg_monetary_spend,
        CAST(sum(frequency) // count(*) AS DECIMAL(18,1)) AS avg_frequency
@@ -175,8 +176,6 @@ FROM c GROUP BY customer_segment
 
 def rfm_segment_distribution(rfm: DataFrame) -> DataFrame:
     """Per segment over identified customers: size, share, true mean spend and frequency."""
-    from pyspark.sql import Window
-
     per = (
         rfm.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_segment")
@@ -196,7 +195,7 @@ def rfm_segment_distribution(rfm: DataFrame) -> DataFrame:
     )
 
 
-RFM_SEGMENT_DISTRIBUTION_SQL = _SCORES_CTE + f"""
+RFM_SEGMENT_DISTRIBUTION_SQL = RFM_SCORES_CTE + f"""
 , d AS (SELECT * FROM c WHERE customer_id IS NOT NULL)
 SELECT customer_segment, count(*) AS total_customers,
        {S.ratio('count(*)', '(SELECT count(*) FROM d)', 100)} AS customer_share_pct,
@@ -208,7 +207,7 @@ FROM d GROUP BY customer_segment
 
 def snapshot(tx: DataFrame, at) -> DataFrame:
     """rfm_customers as it stood at ``at``: only payments dated before it."""
-    at_col = _as_of(at)
+    at_col = date_literal(at)
     before = tx.filter(F.col("transaction_date") < at_col.cast("timestamp_ntz"))
     return rfm_customers(before, at)
 
