@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -100,3 +100,23 @@ def days_between(start_date, end_date) -> Column:
 def date_literal(value) -> Column:
     """A date literal from a ``datetime.date`` or an ISO ``yyyy-mm-dd`` string."""
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)))
+
+
+def with_growth(per: DataFrame, value: str, partition: list[str]) -> DataFrame:
+    """Add previous_<value> (the preceding calendar month only) and growth_pct.
+
+    ``per`` has one row per partition key and month, the month in column
+    ``_month`` (first day of the month). The window runs over these
+    aggregated months, a few dozen rows per key; a gap month leaves the
+    previous value NULL, so growth is always against the calendar month
+    before.
+    """
+    w = Window.partitionBy(*partition).orderBy("_month")
+    prev_month = F.lag("_month").over(w)
+    prev_value = F.lag(value).over(w)
+    adjacent = prev_month == F.add_months(F.col("_month"), -1)
+    prev = F.when(adjacent, prev_value)
+    return per.withColumn(f"previous_{value}", prev.cast("decimal(28,2)")).withColumn(
+        "growth_pct",
+        ratio(F.col(value) - F.col(f"previous_{value}"), F.col(f"previous_{value}"), factor=100),
+    )

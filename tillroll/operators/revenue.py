@@ -23,6 +23,7 @@ from tillroll.functions.measures import (
     month_label,
     month_start,
     ratio,
+    with_growth,
 )
 
 
@@ -283,28 +284,11 @@ def _net_by(tx: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _growth(per: DataFrame, value: str, partition: list[str]) -> DataFrame:
-    """Add previous_<value> (the preceding calendar month only) and growth_pct.
-
-    The window runs over the aggregated months, at most a few dozen rows per
-    partition key; a gap month leaves the previous value NULL.
-    """
-    w = Window.partitionBy(*partition).orderBy("_month")
-    prev_month = F.lag("_month").over(w)
-    prev_value = F.lag(value).over(w)
-    adjacent = prev_month == F.add_months(F.col("_month"), -1)
-    prev = F.when(adjacent, prev_value)
-    return per.withColumn(f"previous_{value}", prev.cast("decimal(28,2)")).withColumn(
-        "growth_pct",
-        ratio(F.col(value) - F.col(f"previous_{value}"), F.col(f"previous_{value}"), factor=100),
-    )
-
-
 def monthly_revenue_growth(tx: DataFrame) -> DataFrame:
     """Net revenue per month and its growth against the previous calendar month."""
     per = _net_by(tx).withColumn("net_revenue", difference("_gross", "_refunds"))
     return (
-        _growth(per, "net_revenue", [])
+        with_growth(per, "net_revenue", [])
         .select(
             month_label("_month").alias("sales_month"),
             "net_revenue", "previous_net_revenue", "growth_pct",
@@ -329,7 +313,7 @@ def channel_growth(tx: DataFrame) -> DataFrame:
     """Net revenue per channel and month, with growth against the channel's previous month."""
     per = _net_by(tx, "channel").withColumn("net_revenue", difference("_gross", "_refunds"))
     return (
-        _growth(per, "net_revenue", ["channel"])
+        with_growth(per, "net_revenue", ["channel"])
         .select(
             "channel", month_label("_month").alias("sales_month"),
             "net_revenue", "previous_net_revenue", "growth_pct",

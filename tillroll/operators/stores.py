@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import is_eligible, money_sum, month_label, month_start, ratio
+from tillroll.functions.measures import is_eligible, money_sum, month_label, month_start, ratio, with_growth
 from tillroll.functions.ranking import top_k
-from tillroll.operators.revenue import _growth
 
 
 def _store_sums(tx: DataFrame, *keys) -> DataFrame:
@@ -101,7 +100,7 @@ def store_growth(stores: DataFrame, tx: DataFrame) -> DataFrame:
     per = _store_sums(dated, "_month").join(stores.select("store_id"), "store_id", "left_semi")
     per = per.withColumnRenamed("total_revenue", "gross_revenue")
     return (
-        _growth(per, "gross_revenue", ["store_id"])
+        with_growth(per, "gross_revenue", ["store_id"])
         .select(
             "store_id", month_label("_month").alias("sales_month"),
             "gross_revenue", "previous_gross_revenue", "growth_pct",
