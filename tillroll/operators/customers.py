@@ -26,8 +26,6 @@ from tillroll.functions.measures import (
 from tillroll.functions.ranking import top_k
 from tillroll.operators import rfm as rfm_ops
 
-CUSTOMER_COLUMNS = ["first_name", "last_name", "email", "city", "province"]
-
 # One row per customer id: the row that sorts first by its other columns,
 # NULL first, as Spark orders structs.
 DEDUPED_CUSTOMERS = """
@@ -41,7 +39,8 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
     """One row per customer id; a repeated id keeps one of its rows whole.
 
     The kept row is the smallest by its column values, so the choice is
-    deterministic and aggregates partially before the shuffle.
+    deterministic. Spark plans this as a sort-based aggregation (the values
+    are strings), which also combines rows before the shuffle.
     """
     cols = [c for c in customers.columns if c != "customer_id"]
     return (
@@ -51,14 +50,6 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def repeated_customer_ids(customers: DataFrame) -> DataFrame:
-    """Customer ids stored in more than one row, with their row counts."""
-    return (
-        customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-    )
-
-
 def _full_name(sep: str = ""):
     return F.concat_ws(sep, "first_name", "last_name")
 

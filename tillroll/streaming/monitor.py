@@ -22,11 +22,6 @@ from tillroll.functions.measures import difference, is_eligible, money_sum, mont
 from tillroll.operators.quality import clean_transactions
 from tillroll.sources.schemas import TRANSACTIONS
 
-RESULT_COLUMNS = [
-    "sales_month", "channel", "total_transactions", "gross_revenue", "total_refunds", "net_revenue",
-]
-
-
 def running_totals(tx: DataFrame) -> DataFrame:
     """Aggregation shared by the stream and its batch equivalent."""
     return (
