@@ -22,6 +22,7 @@ from tillroll.functions.measures import difference, is_eligible, money_sum, mont
 from tillroll.operators.quality import clean_transactions
 from tillroll.sources.schemas import TRANSACTIONS
 
+
 def running_totals(tx: DataFrame) -> DataFrame:
     """Aggregation shared by the stream and its batch equivalent."""
     return (
@@ -37,6 +38,7 @@ def running_totals(tx: DataFrame) -> DataFrame:
 
 
 def present(totals: DataFrame) -> DataFrame:
+    """The result table: month label, channel, counts, sums and net revenue."""
     return totals.select(
         month_label("_month").alias("sales_month"),
         "channel",
