@@ -238,8 +238,20 @@ def relationship_audit(tables: dict[str, DataFrame], relationships=RELATIONSHIPS
                 F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0)
             ).alias("orphan_rows"),
         )
-        # Both sides are single-row aggregates; pair them by a constant key.
-        report = sides.withColumn("_one", F.lit(1)).join(dup.withColumn("_one", F.lit(1)), "_one")
+        # Both are single-row aggregates: stack them and fold into one row.
+        report = (
+            sides.withColumn("duplicate_parent_keys", F.lit(None).cast("long"))
+            .unionByName(
+                dup.select(
+                    F.lit(None).cast("long").alias("child_rows"),
+                    F.lit(None).cast("long").alias("null_keys"),
+                    F.lit(None).cast("long").alias("orphan_rows"),
+                    "duplicate_parent_keys",
+                ),
+                allowMissingColumns=False,
+            )
+            .agg(*[F.max(c).alias(c) for c in ("child_rows", "null_keys", "orphan_rows", "duplicate_parent_keys")])
+        )
         reports.append(
             report.select(
                 F.lit(f"{child}.{ckey}->{parent}.{pkey}").alias("relationship"),
