@@ -227,30 +227,16 @@ def relationship_audit(tables: dict[str, DataFrame], relationships=RELATIONSHIPS
             tables[parent].filter(F.col(pkey).isNotNull())
             .groupBy(F.col(pkey).alias("k")).agg(F.count(F.lit(1)).alias("copies"))
         )
-        dup = parent_keys.agg(F.count_if(F.col("copies") > 1).alias("duplicate_parent_keys"))
-        found = child_keys.join(
-            parent_keys.select("k", F.lit(True).alias("found")), "k", "left"
-        )
-        sides = found.agg(
+        # A full join keeps parent keys no child uses, so the repeated parent
+        # keys are counted by the same single aggregation.
+        both = child_keys.join(parent_keys, "k", "full")
+        report = both.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows"),
             F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
             F.coalesce(
-                F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0)
+                F.sum(F.when(F.col("k").isNotNull() & F.col("copies").isNull(), F.col("n"))), F.lit(0)
             ).alias("orphan_rows"),
-        )
-        # Both are single-row aggregates: stack them and fold into one row.
-        report = (
-            sides.withColumn("duplicate_parent_keys", F.lit(None).cast("long"))
-            .unionByName(
-                dup.select(
-                    F.lit(None).cast("long").alias("child_rows"),
-                    F.lit(None).cast("long").alias("null_keys"),
-                    F.lit(None).cast("long").alias("orphan_rows"),
-                    "duplicate_parent_keys",
-                ),
-                allowMissingColumns=False,
-            )
-            .agg(*[F.max(c).alias(c) for c in ("child_rows", "null_keys", "orphan_rows", "duplicate_parent_keys")])
+            F.count_if(F.col("copies") > 1).alias("duplicate_parent_keys"),
         )
         reports.append(
             report.select(
