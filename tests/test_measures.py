@@ -59,3 +59,11 @@ def test_eligibility_folds_case_and_spaces(spark):
     df = spark.createDataFrame([(s,) for s in statuses], "payment_status string")
     kept = [r[0] for r in df.filter(is_eligible()).collect()]
     assert kept == ["Completed", "Refunded", "Pending", "Weird"]
+
+
+def test_excluded_statuses_can_be_changed(spark):
+    df = spark.createDataFrame([("Pending",), ("PENDING ",), ("Failed",), (None,)], "payment_status string")
+    kept = [r[0] for r in df.filter(is_eligible(excluded=("Failed", "Cancelled", "Pending"))).collect()]
+    assert kept == []
+    kept = [r[0] for r in df.filter(is_eligible(excluded=("Failed",))).collect()]
+    assert kept == ["Pending", "PENDING "]

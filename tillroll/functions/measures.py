@@ -41,10 +41,14 @@ def folded(c) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def is_eligible(status="payment_status") -> Column:
-    """True for payments that count as revenue; NULL status is not eligible."""
+def is_eligible(status="payment_status", excluded=EXCLUDED_STATUSES) -> Column:
+    """True for payments that count as revenue; NULL status is not eligible.
+
+    ``excluded`` lists the statuses that never count; they are compared
+    trimmed and lower-cased, so any spelling of them is excluded.
+    """
     s = _col(status)
-    return s.isNotNull() & ~folded(s).isin(*EXCLUDED_STATUSES)
+    return s.isNotNull() & ~folded(s).isin(*[e.strip().lower() for e in excluded])
 
 
 def is_failed_or_cancelled(status="payment_status") -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import clean_label, folded, is_eligible
+from tillroll.functions.measures import EXCLUDED_STATUSES, clean_label, folded, is_eligible
 
 TX_COLUMNS = [
     "transaction_id", "order_id", "customer_id", "store_id", "transaction_date",
@@ -29,13 +29,14 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
-def eligible_transactions(tx: DataFrame) -> DataFrame:
+def eligible_transactions(tx: DataFrame, excluded=EXCLUDED_STATUSES) -> DataFrame:
     """Cleaned payments that count as revenue.
 
-    Drops rows whose status is NULL or, trimmed and ignoring case, failed or
-    cancelled. Unknown statuses, repeated rows and bad amounts stay.
+    Drops rows whose status is NULL or, trimmed and ignoring case, one of
+    ``excluded`` (failed and cancelled by default). Unknown statuses,
+    repeated rows and bad amounts stay.
     """
-    return clean_transactions(tx).filter(is_eligible("payment_status"))
+    return clean_transactions(tx).filter(is_eligible("payment_status", excluded))
 
 
 ELIGIBLE_TRANSACTIONS_SQL = S.ELIGIBLE_TX
