@@ -16,7 +16,7 @@ from tillroll.functions.measures import days_between, difference, folded, is_eli
 ONLINE_CHANNELS = ("Mobile App", "Website", "Third-Party Delivery")
 
 
-def supplier_shipment_status(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+def supplier_shipment_status(suppliers: DataFrame, shipments: DataFrame) -> DataFrame:
     """Shipment rows per known supplier and exact delivery status spelling."""
     per = shipments.groupBy("supplier_id", "delivery_status").agg(F.count(F.lit(1)).alias("shipments"))
     return per.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id").select(

@@ -142,12 +142,17 @@ def rfm_customers_view(tx: DataFrame, as_of, name: str = "rfm_customers") -> Dat
 RFM_CUSTOMERS_VIEW_SQL = RFM_CUSTOMERS_SQL
 
 
-def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
+def rfm_segment_summary(rfm: DataFrame, as_of=None) -> DataFrame:
     """Per segment: identified customers, mean spend and truncated mean frequency.
 
+    ``rfm`` is the output of ``rfm_customers``; given ``as_of``, it is taken
+    to be payments and scored first.
+
     The NULL-customer row is not counted as a customer but enters both
     means; the mean frequency keeps only its integer part.
     """
+    if as_of is not None:
+        rfm = rfm_customers(rfm, as_of)
     return (
         rfm.groupBy("customer_segment")
         .agg(
@@ -174,8 +179,14 @@ FROM c GROUP BY customer_segment
 """
 
 
-def rfm_segment_distribution(rfm: DataFrame) -> DataFrame:
-    """Per segment over identified customers: size, share, true mean spend and frequency."""
+def rfm_segment_distribution(rfm: DataFrame, as_of=None) -> DataFrame:
+    """Per segment over identified customers: size, share, true mean spend and frequency.
+
+    ``rfm`` is the output of ``rfm_customers``; given ``as_of``, it is taken
+    to be payments and scored first.
+    """
+    if as_of is not None:
+        rfm = rfm_customers(rfm, as_of)
     per = (
         rfm.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_segment")

@@ -280,7 +280,7 @@ def regional_performance(spark, data_dir):
 
 def supplier_shipment_status(spark, data_dir):
     return logistics.supplier_shipment_status(
-        read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "suppliers")
+        read_table(spark, data_dir, "suppliers"), read_table(spark, data_dir, "shipments")
     )
 
 

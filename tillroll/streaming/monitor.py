@@ -24,7 +24,11 @@ from tillroll.sources.schemas import TRANSACTIONS
 
 
 def running_totals(tx: DataFrame) -> DataFrame:
-    """Aggregation shared by the stream and its batch equivalent."""
+    """Revenue state per (month, channel) over a payment stream or table.
+
+    Works unchanged on ``spark.readStream`` input (the monitor) and on a
+    batch table (its batch equivalent).
+    """
     return (
         clean_transactions(tx)
         .filter(is_eligible("payment_status"))
