@@ -34,3 +34,14 @@ def test_exact_ntile_needs_no_single_partition_window_over_rows(spark):
     out = exact_ntile(df, 5, [F.col("v").asc(), F.col("id").asc()], "t")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "ntile" not in plan.lower()
+
+
+def test_tiles_do_not_change_between_evaluations(spark):
+    # Many ties on the value: the tie-break by id must hold in every run.
+    df = spark.range(0, 5000).withColumn("v", (F.col("id") * 7919) % 3).repartition(9)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    tiled = exact_ntile(df, 5, order, "t")
+    first = sorted(tuple(r) for r in tiled.collect())
+    second = sorted(tuple(r) for r in tiled.collect())
+    again = sorted(tuple(r) for r in exact_ntile(df.repartition(3), 5, order, "t").collect())
+    assert first == second == again
