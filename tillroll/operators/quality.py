@@ -266,3 +266,34 @@ SELECT '{child}.{ckey}->{parent}.{pkey}' AS relationship,
 
 
 RELATIONSHIP_AUDIT_SQL = "\nUNION ALL".join(_relationship_sql(*r) for r in RELATIONSHIPS)
+
+
+def refund_status_consistency(tx: DataFrame) -> DataFrame:
+    """Refunds per payment status, to find statuses that contradict the refund amount.
+
+    All rows; the status is compared trimmed and lower-cased (NULL is one
+    group). rows; refund_rows: refund above zero; full_refund_rows: refund
+    above zero and equal to the amount; refund_total: sum of refunds (NULLs
+    skipped). A 'completed' payment with refunds or a 'refunded' one with
+    none points at a feed or cleaning problem.
+    """
+    refund, amount = F.col("refund_amount"), F.col("amount")
+    return (
+        tx.groupBy(folded("payment_status").alias("status"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(refund > 0).alias("refund_rows"),
+            F.count_if((refund > 0) & (refund == amount)).alias("full_refund_rows"),
+            F.sum(refund).cast("decimal(28,2)").alias("refund_total"),
+        )
+        .orderBy(F.col("status").asc_nulls_first())
+    )
+
+
+REFUND_STATUS_CONSISTENCY_SQL = """
+SELECT lower(trim(payment_status, ' ')) AS status, count(*) AS rows,
+       count(*) FILTER (WHERE refund_amount > 0) AS refund_rows,
+       count(*) FILTER (WHERE refund_amount > 0 AND refund_amount = amount) AS full_refund_rows,
+       CAST(sum(refund_amount) AS DECIMAL(28,2)) AS refund_total
+FROM transactions GROUP BY 1
+"""

@@ -366,3 +366,7 @@ def product_monthly_mix(spark, data_dir):
 
 def split_payment_profile(spark, data_dir):
     return revenue.split_payment_profile(_tx(spark, data_dir))
+
+
+def refund_status_consistency(spark, data_dir):
+    return quality.refund_status_consistency(_raw_tx(spark, data_dir))
