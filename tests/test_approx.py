@@ -59,3 +59,12 @@ def test_buyer_sketch_is_exact_for_small_counts(spark):
     ids = months.select("n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("c"))
     got = ids.groupBy("n").agg(F.hll_sketch_estimate(F.hll_sketch_agg("c", 14)).alias("e")).collect()
     assert all(r.e == r.n for r in got)
+
+
+def test_daily_sketches_merge_to_the_monthly_estimate(spark, data_root):
+    from tillroll.operators import revenue
+
+    tx = clean_transactions(read_table(spark, os.path.join(data_root, "sf0.01"), "transactions"))
+    merged = dict(revenue.approx_buyers_from_sketches(revenue.buyer_sketches(tx)).collect())
+    direct = dict(revenue.approx_monthly_buyers(tx).collect())
+    assert merged == direct

@@ -456,6 +456,31 @@ def approx_monthly_buyers(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
     ).select(month_label("_month").alias("sales_month"), "approx_buyers").orderBy("sales_month")
 
 
+def buyer_sketches(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HLL sketch of buying customers per day, to store and merge later.
+
+    Days already sketched never need to be read again: a refresh sketches
+    only the new days and ``approx_buyers_from_sketches`` unions the stored
+    sketches into any coarser period.
+    """
+    rows = _eligible(tx).filter(
+        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+    )
+    return rows.groupBy(F.col("transaction_date").cast("date").alias("sales_date")).agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("buyers_sketch")
+    )
+
+
+def approx_buyers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct buyers per month from stored daily sketches."""
+    return (
+        sketches.groupBy(month_start("sales_date").alias("_month"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch")).alias("approx_buyers"))
+        .select(month_label("_month").alias("sales_month"), "approx_buyers")
+        .orderBy("sales_month")
+    )
+
+
 def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per channel.
 
