@@ -68,7 +68,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def publish_reports(reports: dict[str, DataFrame], path: str, parallelism: int = 4) -> dict[str, int]:
+def publish_reports(reports: dict[str, DataFrame], path: str, parallelism: int = 8) -> dict[str, int]:
     """Write each report as its own Parquet table ``path``/<name>; return row counts.
 
     Row counts are gathered by the writing job itself (``observe``), so no
