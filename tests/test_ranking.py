@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import exact_ntile, tile_of
+from tillroll.functions.ranking import exact_ntile, running_max_before, tile_of
 
 
 @pytest.mark.parametrize("n,k", [(1, 5), (3, 5), (7, 5), (10, 3), (23, 5), (60, 10), (500, 5)])
@@ -45,3 +45,26 @@ def test_tiles_do_not_change_between_evaluations(spark):
     second = sorted(tuple(r) for r in tiled.collect())
     again = sorted(tuple(r) for r in exact_ntile(df.repartition(3), 5, order, "t").collect())
     assert first == second == again
+
+
+@pytest.mark.parametrize("n,parts", [(1, 1), (2, 3), (40, 5), (700, 9)])
+def test_running_max_before_matches_brute_force(spark, n, parts):
+    rnd = random.Random(n * 17 + parts)
+    rows = [(i, rnd.choice([None, rnd.randint(0, 50)])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, v int").repartition(parts)
+    got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id").asc()], "v", "m").collect()}
+    want, best = {}, None
+    for i, v in rows:
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
+
+
+def test_running_max_before_needs_no_single_partition_window_over_rows(spark):
+    df = spark.range(0, 2000).withColumn("v", (F.col("id") * 7919) % 101).repartition(6)
+    out = running_max_before(df, [F.col("id").asc()], "v", "m")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # The only unpartitioned window runs over one row per partition of the sorted rows.
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    assert out.count() == 2000

@@ -79,3 +79,30 @@ def exact_ntile(df: DataFrame, k: int, order: list[Column], out_col: str) -> Dat
     rn, n = f"__rn_{out_col}", f"__n_{out_col}"
     numbered = row_numbers(df, order, rn, total_col=n)
     return numbered.withColumn(out_col, tile_of(F.col(rn), F.col(n), k)).drop(rn, n)
+
+
+def running_max_before(df: DataFrame, order: list[Column], value: str, out_col: str) -> DataFrame:
+    """Add the largest ``value`` among all rows before each row in ``order``.
+
+    ``MAX(value) OVER (ORDER BY ... ROWS BETWEEN UNBOUNDED PRECEDING AND 1
+    PRECEDING)`` without a single-partition window. ``order`` must be a total
+    order. The result is NULL for the first row and wherever every earlier
+    value is NULL. As in ``row_numbers`` the range-sorted rows are
+    checkpointed; a table with one row per partition gives the largest
+    value of all earlier partitions (broadcast, bounded by the number of
+    partitions), and a running window inside each partition adds the
+    earlier rows of the same partition.
+    """
+    pos, part = "__pos", "__part"
+    sorted_rows = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
+    sorted_rows = sorted_rows.checkpoint(eager=True).withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS))
+    per_part = sorted_rows.groupBy(part).agg(F.max(value).alias("__part_max"))
+    earlier_parts = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before_part = per_part.select(part, F.max("__part_max").over(earlier_parts).alias("__before_part"))
+    earlier_rows = Window.partitionBy(part).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sorted_rows.withColumn("__before_row", F.max(value).over(earlier_rows))
+        .join(F.broadcast(before_part), part)
+        .withColumn(out_col, F.greatest("__before_part", "__before_row"))
+        .drop(pos, part, "__before_part", "__before_row")
+    )

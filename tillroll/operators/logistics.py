@@ -169,3 +169,72 @@ SELECT supplier_id, count(*) AS parcels, {S.ratio('sum(lead)', 'count(lead)')} A
        max(lead) AS max_lead_days, count(*) FILTER (WHERE lead < 0) AS shipped_before_payment
 FROM l GROUP BY supplier_id
 """
+
+
+def delivery_delay_by_region(stores: DataFrame, suppliers: DataFrame, tx: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Transit time and late or lost parcels per store region and supplier type.
+
+    A parcel's region is that of its order's store: the smallest known store
+    id among the order's payments (online orders carry the fulfilling
+    store). Parcels of orders with no known store, or of stores without a
+    region, fall under a NULL region; parcels of unknown suppliers under a
+    NULL supplier type. Per group: parcels (copies count once), delivered,
+    avg_transit_days (dispatch to delivery of delivered parcels), delayed,
+    lost, returned and late_or_lost_pct ((delayed + lost) / parcels * 100).
+    Parcels are first summed per (order, supplier) with map-side combining,
+    so an order with very many parcels reaches the order join as a few rows.
+    """
+    status = folded("delivery_status")
+    delivered = F.coalesce(status == "delivered", F.lit(False))
+    transit = F.when(delivered, days_between("ship_date", "delivery_date"))
+    per_order = (
+        shipments.distinct()
+        .groupBy("order_id", "supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("parcels"),
+            F.count_if(delivered).alias("delivered"),
+            F.sum(transit).alias("_days"),
+            F.count(transit).alias("_timed"),
+            F.count_if(F.coalesce(status == "delayed", F.lit(False))).alias("delayed"),
+            F.count_if(F.coalesce(status == "lost", F.lit(False))).alias("lost"),
+            F.count_if(F.coalesce(status == "returned", F.lit(False))).alias("returned"),
+        )
+    )
+    order_store = (
+        tx.filter(F.col("order_id").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("store_id").alias("store_id"))
+    )
+    grouped = (
+        per_order.join(order_store, "order_id", "left")
+        .join(stores.select("store_id", "region"), "store_id", "left")
+        .join(suppliers.select("supplier_id", "supplier_type"), "supplier_id", "left")
+        .groupBy("region", "supplier_type")
+        .agg(*[F.sum(c).alias(c) for c in ("parcels", "delivered", "_days", "_timed", "delayed", "lost", "returned")])
+    )
+    return grouped.select(
+        "region", "supplier_type", "parcels", "delivered",
+        ratio("_days", "_timed").alias("avg_transit_days"), "delayed", "lost", "returned",
+        ratio(F.col("delayed") + F.col("lost"), "parcels", factor=100).alias("late_or_lost_pct"),
+    ).orderBy(F.col("region").asc_nulls_last(), F.col("supplier_type").asc_nulls_last())
+
+
+DELIVERY_DELAY_BY_REGION_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM shipments),
+o AS (SELECT order_id, min(store_id) AS store_id FROM transactions
+      WHERE order_id IS NOT NULL AND store_id IS NOT NULL GROUP BY order_id),
+d AS (SELECT st.region, sp.supplier_type, lower(trim(p.delivery_status, ' ')) AS s,
+             CASE WHEN lower(trim(p.delivery_status, ' ')) = 'delivered'
+                  THEN date_diff('day', p.ship_date, p.delivery_date) END AS days
+      FROM p LEFT JOIN o ON o.order_id = p.order_id
+             LEFT JOIN stores st ON st.store_id = o.store_id
+             LEFT JOIN suppliers sp ON sp.supplier_id = p.supplier_id)
+SELECT region, supplier_type, count(*) AS parcels,
+       count(*) FILTER (WHERE s = 'delivered') AS delivered,
+       {S.ratio('sum(days)', 'count(days)')} AS avg_transit_days,
+       count(*) FILTER (WHERE s = 'delayed') AS delayed,
+       count(*) FILTER (WHERE s = 'lost') AS lost,
+       count(*) FILTER (WHERE s = 'returned') AS returned,
+       {S.ratio("count(*) FILTER (WHERE s IN ('delayed', 'lost'))", 'count(*)', 100)} AS late_or_lost_pct
+FROM d GROUP BY region, supplier_type
+"""

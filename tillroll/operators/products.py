@@ -172,6 +172,22 @@ ORDER BY total_refund_amount DESC, l.product_id LIMIT 10
 """
 
 
+def _refund_share(refund, line_total, order_total):
+    """A line's share of its order's refund, by its share of the order's line total, in cents."""
+    r, line, total = F.col(refund), F.col(line_total), F.col(order_total)
+    return F.when((r != 0) & line.isNotNull(), ratio(r * line, total))
+
+
+def _refund_share_sql(r: str, line: str, total: str) -> str:
+    return (
+        f"CASE WHEN {r} IS NULL OR {r} = 0 OR {line} IS NULL OR {total} IS NULL OR {total} = 0 THEN NULL\n"
+        f"     ELSE CAST(sign({r} * {line}) * sign({total})\n"
+        f"          * ((2 * abs(CAST({r} * 100 AS HUGEINT) * CAST({line} * 100 AS HUGEINT))\n"
+        f"              + abs(CAST({total} * 100 AS HUGEINT)))\n"
+        f"             // (2 * abs(CAST({total} * 100 AS HUGEINT)))) / 100.0 AS DECIMAL(18,2)) END"
+    )
+
+
 def allocated_refunds(products: DataFrame, lines: DataFrame, tx: DataFrame) -> DataFrame:
     """Refunds per product, each order's refund split by the lines' share of its total.
 
@@ -192,10 +208,7 @@ def allocated_refunds(products: DataFrame, lines: DataFrame, tx: DataFrame) -> D
         .join(refunds, "order_id", "left")
         .withColumn(
             "_alloc",
-            F.when(
-                (F.col("_r") != 0) & F.col("line_total").isNotNull(),
-                ratio(F.col("_r") * F.col("line_total"), F.col("_s")),
-            ),
+            _refund_share("_r", "line_total", "_s"),
         )
     )
     per = shares.groupBy("product_id").agg(
@@ -212,11 +225,7 @@ WITH r AS (SELECT order_id, sum(refund_amount) AS r FROM transactions
 s AS (SELECT order_id, sum(line_total) AS s FROM order_details GROUP BY order_id),
 a AS (
   SELECT l.product_id,
-         CASE WHEN r.r IS NULL OR r.r = 0 OR l.line_total IS NULL OR s.s IS NULL OR s.s = 0 THEN NULL
-              ELSE CAST(sign(r.r * l.line_total) * sign(s.s)
-                        * ((2 * abs(CAST(r.r * 100 AS HUGEINT) * CAST(l.line_total * 100 AS HUGEINT))
-                            + abs(CAST(s.s * 100 AS HUGEINT)))
-                           // (2 * abs(CAST(s.s * 100 AS HUGEINT)))) / 100.0 AS DECIMAL(18,2)) END AS alloc
+         {_refund_share_sql('r.r', 'l.line_total', 's.s')} AS alloc
   FROM order_details l JOIN s USING (order_id) LEFT JOIN r USING (order_id)
 )
 SELECT a.product_id, any_value(p.product_name) AS product_name,
@@ -278,3 +287,76 @@ WITH o AS (
 SELECT g.*, {S.ratio('g.total_units_sold', 'm.mu', 100)} AS unit_share_pct
 FROM g JOIN m USING (sales_month)
 """
+
+
+def product_relaunch_comparison(products: DataFrame, lines: DataFrame, tx: DataFrame) -> DataFrame:
+    """Products sold under a name that more than one product id carries, month by month.
+
+    When a product is relaunched under a new id its name stays, so the
+    versions can be set side by side: per (name, sales month, product id)
+    lines, units, gross revenue and allocated_refund (each order's refunds
+    over all its payments, split across its lines by their share of the
+    order's line total, as in ``allocated_refunds``), with each id's first
+    sales month. An order's sales month is the month of its earliest
+    eligible, dated payment; lines of orders never paid are left out.
+    Lines are cut down to the shared-name products before the order joins,
+    and orders are reduced to one row each.
+    """
+    shared = products.groupBy("product_name").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") > 1)
+    versions = products.select("product_id", "product_name").join(shared.select("product_name"), "product_name")
+    paid_month = F.when(
+        is_eligible("payment_status") & F.col("transaction_date").isNotNull(), month_start("transaction_date")
+    )
+    orders = (
+        tx.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min(paid_month).alias("_month"), F.sum("refund_amount").alias("_r"))
+        .filter(F.col("_month").isNotNull())
+    )
+    order_totals = lines.groupBy("order_id").agg(F.sum("line_total").alias("_s"))
+    per = (
+        lines.select("order_id", "product_id", "quantity", "line_total")
+        .join(versions, "product_id")
+        .join(orders, "order_id")
+        .join(order_totals, "order_id")
+        .groupBy("product_name", "_month", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            F.sum("quantity").cast("long").alias("total_units_sold"),
+            money_sum("line_total").alias("gross_revenue"),
+            F.coalesce(F.sum(_refund_share("_r", "line_total", "_s")), F.lit(0))
+            .cast("decimal(28,2)").alias("allocated_refund"),
+        )
+    )
+    # One row per product and month: a small result, so the window is cheap.
+    first = F.min("_month").over(Window.partitionBy("product_id"))
+    return per.select(
+        "product_name", month_label("_month").alias("sales_month"), "product_id",
+        month_label(first).alias("first_sales_month"),
+        "total_lines", "total_units_sold", "gross_revenue", "allocated_refund",
+    ).orderBy("product_name", "sales_month", "product_id")
+
+
+PRODUCT_RELAUNCH_COMPARISON_SQL = f"""
+WITH v AS (SELECT product_id, product_name FROM products WHERE product_name IN
+             (SELECT product_name FROM products GROUP BY product_name HAVING count(*) > 1)),
+o AS (SELECT order_id,
+             min(CASE WHEN {S.ELIGIBLE} AND transaction_date IS NOT NULL
+                      THEN date_trunc('month', transaction_date) END) AS m,
+             sum(refund_amount) AS r
+      FROM transactions WHERE order_id IS NOT NULL GROUP BY order_id),
+s AS (SELECT order_id, sum(line_total) AS s FROM order_details GROUP BY order_id),
+a AS (SELECT v.product_name, l.product_id, o.m, l.quantity, l.line_total,
+             {_refund_share_sql('o.r', 'l.line_total', 's.s')} AS alloc
+      FROM order_details l JOIN v ON v.product_id = l.product_id JOIN o ON o.order_id = l.order_id
+           JOIN s ON s.order_id = l.order_id
+      WHERE o.m IS NOT NULL),
+g AS (SELECT product_name, {S.month('m')} AS sales_month, product_id, count(*) AS total_lines,
+             CAST(sum(quantity) AS BIGINT) AS total_units_sold, {S.money('sum(line_total)')} AS gross_revenue,
+             {S.money('coalesce(sum(alloc), 0)')} AS allocated_refund
+      FROM a GROUP BY product_name, sales_month, product_id)
+SELECT product_name, sales_month, product_id,
+       min(sales_month) OVER (PARTITION BY product_id) AS first_sales_month,
+       total_lines, total_units_sold, gross_revenue, allocated_refund
+FROM g
+"""

@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import EXCLUDED_STATUSES, clean_label, folded, is_eligible
+from tillroll.functions.measures import (
+    EXCLUDED_STATUSES,
+    clean_label,
+    days_between,
+    folded,
+    is_eligible,
+    month_label,
+    month_start,
+    money_sum,
+    ratio,
+)
+from tillroll.functions.ranking import running_max_before
 
 TX_COLUMNS = [
     "transaction_id", "order_id", "customer_id", "store_id", "transaction_date",
@@ -297,3 +308,69 @@ SELECT lower(trim(payment_status, ' ')) AS status, count(*) AS rows,
        CAST(sum(refund_amount) AS DECIMAL(28,2)) AS refund_total
 FROM transactions GROUP BY 1
 """
+
+
+def late_arrival_profile(tx: DataFrame) -> DataFrame:
+    """Per payment month: payments that arrived after later-dated payments.
+
+    The feed numbers payments in arrival order, so a payment is late when a
+    payment with a smaller transaction id carries a later timestamp. For each
+    month of the payment's own date: payments (distinct dated rows),
+    late_payments, late_amount, avg_days_late and max_days_late (calendar
+    days from the payment's date to the latest date that arrived before
+    it), and restating_payments: late payments whose month had already
+    been passed by an earlier arrival, so a month report closed at that
+    point would have to be restated. Copies count once; rows without an id
+    or a date are left out. The running maximum over arrival order is
+    computed without a single-partition window.
+    """
+    payments = (
+        tx.filter(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .select("transaction_id", "transaction_date", "amount")
+        .distinct()
+    )
+    order = [F.col("transaction_id").asc(), F.col("transaction_date").asc(), F.col("amount").asc_nulls_first()]
+    arrived = running_max_before(payments, order, "transaction_date", "_latest_before")
+    late = F.coalesce(F.col("_latest_before") > F.col("transaction_date"), F.lit(False))
+    days = F.when(late, days_between(F.col("transaction_date").cast("date"), F.col("_latest_before").cast("date")))
+    restating = late & (month_start("_latest_before") > month_start("transaction_date"))
+    return (
+        arrived.groupBy(month_start("transaction_date").alias("_month"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_if(late).alias("late_payments"),
+            money_sum(F.when(late, F.col("amount"))).alias("late_amount"),
+            F.sum(days).alias("_days"),
+            F.count(days).alias("_late"),
+            F.max(days).alias("max_days_late"),
+            F.count_if(restating).alias("restating_payments"),
+        )
+        .select(
+            month_label("_month").alias("payment_month"), "payments", "late_payments", "late_amount",
+            ratio("_days", "_late").alias("avg_days_late"), "max_days_late", "restating_payments",
+        )
+        .orderBy("payment_month")
+    )
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH p AS (SELECT DISTINCT transaction_id, transaction_date, amount FROM transactions
+           WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL),
+r AS (SELECT *, max(transaction_date) OVER (
+        ORDER BY transaction_id, transaction_date, amount NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM p),
+l AS (SELECT *, coalesce(latest_before > transaction_date, false) AS late,
+             CASE WHEN latest_before > transaction_date
+                  THEN CAST(date_diff('day', CAST(transaction_date AS DATE), CAST(latest_before AS DATE)) AS INTEGER)
+             END AS days,
+             coalesce(latest_before > transaction_date
+                      AND date_trunc('month', latest_before) > date_trunc('month', transaction_date), false)
+               AS restating
+      FROM r)
+SELECT {S.month('transaction_date')} AS payment_month, count(*) AS payments,
+       count(*) FILTER (WHERE late) AS late_payments,
+       {S.money('sum(amount) FILTER (WHERE late)')} AS late_amount,
+       {S.ratio('sum(days)', 'count(days)')} AS avg_days_late, max(days) AS max_days_late,
+       count(*) FILTER (WHERE restating) AS restating_payments
+FROM l GROUP BY 1
+"""

@@ -370,3 +370,18 @@ def split_payment_profile(spark, data_dir):
 
 def refund_status_consistency(spark, data_dir):
     return quality.refund_status_consistency(_raw_tx(spark, data_dir))
+
+
+def late_arrival_profile(spark, data_dir):
+    return quality.late_arrival_profile(_raw_tx(spark, data_dir))
+
+
+def delivery_delay_by_region(spark, data_dir):
+    return logistics.delivery_delay_by_region(
+        read_table(spark, data_dir, "stores"), read_table(spark, data_dir, "suppliers"),
+        _raw_tx(spark, data_dir), read_table(spark, data_dir, "shipments"),
+    )
+
+
+def product_relaunch_comparison(spark, data_dir):
+    return products.product_relaunch_comparison(*_catalog(spark, data_dir), _tx(spark, data_dir))
