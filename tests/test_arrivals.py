@@ -1,4 +1,4 @@
-"""Worked answers for the late-arrival, delivery-delay and relaunch reports.
+"""Worked answers for the late-arrival, delivery-delay, relaunch and channel-mix reports.
 
 The shared test tables arrive in date order and carry one relaunched name,
 so these small hand-made tables also exercise late payments, restated
@@ -122,3 +122,37 @@ def test_relaunch_comparison(spark):
         ("Gift Box", "2026-01", 2, "2026-01", 1, 1, Decimal("15.00"), Decimal("15.00")),
         ("Gift Box", "2026-03", 2, "2026-01", 1, 4, Decimal("20.00"), Decimal("0.00")),
     ]
+
+
+def test_category_channel_mix(spark):
+    catalog = spark.createDataFrame(
+        [(1, "Gift Box", "Seasonal"), (2, "Cookie", "Cookies"), (3, "Tin", None)], PRODUCTS
+    )
+
+    def pay(i, order, d, channel, status="Completed"):
+        return (i, order, 1, 1, d, channel, "Cash", status, "10.00", "0.00")
+
+    tx = quality.clean_transactions(_tx(spark, [
+        # The failed in-store attempt does not count: the order is a website sale.
+        pay(1, 600, "2026-01-01 09:00", "In-Store", status="Failed"),
+        pay(2, 600, "2026-01-01 10:00", " Website "),
+        pay(2, 600, "2026-01-01 10:00", " Website "),
+        # Split across channels: the first eligible payment decides.
+        pay(3, 601, "2026-01-05 10:00", "In-Store"),
+        pay(4, 601, "2026-02-05 10:00", "Mobile App"),
+        pay(5, 602, "2026-01-07 10:00", "In-Store", status="Cancelled"),
+    ]))
+    lines = spark.createDataFrame([
+        (1, 600, 1, 2, Decimal("30.00")),
+        (2, 600, 2, 1, Decimal("10.00")),
+        (3, 601, 1, 1, Decimal("10.00")),
+        (4, 601, 3, 1, Decimal("4.00")),
+        (5, 602, 1, 9, Decimal("90.00")),
+    ], ORDER_DETAILS)
+    got = [tuple(r) for r in products.category_channel_mix(catalog, lines, tx).collect()]
+    assert got == [
+        ("2026-01", None, "In-Store", 1, 1, Decimal("4.00"), Decimal("100.00")),
+        ("2026-01", "Cookies", "Website", 1, 1, Decimal("10.00"), Decimal("100.00")),
+        ("2026-01", "Seasonal", "In-Store", 1, 1, Decimal("10.00"), Decimal("25.00")),
+        ("2026-01", "Seasonal", "Website", 1, 2, Decimal("30.00"), Decimal("75.00")),
+    ]

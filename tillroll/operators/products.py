@@ -360,3 +360,63 @@ SELECT product_name, sales_month, product_id,
        total_lines, total_units_sold, gross_revenue, allocated_refund
 FROM g
 """
+
+
+def category_channel_mix(products: DataFrame, lines: DataFrame, tx: DataFrame) -> DataFrame:
+    """Lines, units and gross line revenue per sales month, product category and channel.
+
+    An order's channel and month are those of its first eligible, dated
+    payment: the smallest transaction id, as ids are issued in arrival
+    order. channel_share_pct is the channel's share of the category's gross
+    line revenue that month, which shows which categories sell online.
+    Lines of orders never paid are left out; copies of a payment count once.
+    The first payment is found with two hash aggregations and a join on the
+    unique transaction id, so no aggregate has to carry a string buffer.
+    """
+    paid = tx.filter(
+        is_eligible("payment_status") & F.col("order_id").isNotNull() & F.col("transaction_date").isNotNull()
+    )
+    first = paid.groupBy("order_id").agg(F.min("transaction_id").alias("transaction_id"))
+    order_channel = (
+        paid.select("transaction_id", "order_id", "channel", month_start("transaction_date").alias("_month"))
+        .join(first, ["order_id", "transaction_id"])
+        .select("order_id", "channel", "_month")
+        .distinct()
+    )
+    per = (
+        lines.select("order_id", "product_id", "quantity", "line_total")
+        .join(order_channel, "order_id")
+        .join(products.select("product_id", "product_category"), "product_id")
+        .groupBy("_month", "product_category", "channel")
+        .agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            F.sum("quantity").cast("long").alias("total_units_sold"),
+            money_sum("line_total").alias("gross_revenue"),
+        )
+    )
+    # One row per (month, category, channel): a small result.
+    category_gross = F.sum("gross_revenue").over(Window.partitionBy("_month", "product_category"))
+    return (
+        per.withColumn("_category_gross", category_gross.cast("decimal(28,2)"))
+        .select(
+            month_label("_month").alias("sales_month"), "product_category", "channel",
+            "total_lines", "total_units_sold", "gross_revenue",
+            ratio("gross_revenue", "_category_gross", factor=100).alias("channel_share_pct"),
+        )
+        .orderBy("sales_month", F.col("product_category").asc_nulls_first(), "channel")
+    )
+
+
+CATEGORY_CHANNEL_MIX_SQL = f"""
+WITH e AS (SELECT * FROM ({S.ELIGIBLE_TX}) WHERE order_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT order_id, min(transaction_id) AS tid FROM e GROUP BY order_id),
+o AS (SELECT DISTINCT e.order_id, e.channel, date_trunc('month', e.transaction_date) AS m
+      FROM e JOIN f ON f.order_id = e.order_id AND f.tid = e.transaction_id),
+g AS (SELECT {S.month('o.m')} AS sales_month, p.product_category, o.channel, count(*) AS total_lines,
+             CAST(sum(l.quantity) AS BIGINT) AS total_units_sold, {S.money('sum(l.line_total)')} AS gross_revenue
+      FROM order_details l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+      GROUP BY 1, 2, 3)
+SELECT *, {S.ratio('gross_revenue', 'sum(gross_revenue) OVER (PARTITION BY sales_month, product_category)', 100)}
+       AS channel_share_pct
+FROM g
+"""

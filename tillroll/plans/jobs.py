@@ -385,3 +385,7 @@ def delivery_delay_by_region(spark, data_dir):
 
 def product_relaunch_comparison(spark, data_dir):
     return products.product_relaunch_comparison(*_catalog(spark, data_dir), _tx(spark, data_dir))
+
+
+def category_channel_mix(spark, data_dir):
+    return products.category_channel_mix(*_catalog(spark, data_dir), _tx(spark, data_dir))
