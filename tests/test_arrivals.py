@@ -16,7 +16,8 @@ from tillroll.sources.schemas import ORDER_DETAILS, PRODUCTS, SHIPMENTS, STORES,
 
 def _tx(spark, rows):
     return spark.createDataFrame(
-        [(i, o, c, s, ts(d) if d else None, ch, pm, st, money(a), money(r)) for i, o, c, s, d, ch, pm, st, a, r in rows],
+        [(i, o, c, s, ts(d) if d else None, ch, pm, st, money(a), money(r))
+         for i, o, c, s, d, ch, pm, st, a, r in rows],
         TRANSACTIONS,
     )
 
