@@ -68,3 +68,22 @@ def test_running_max_before_needs_no_single_partition_window_over_rows(spark):
     # The only unpartitioned window runs over one row per partition of the sorted rows.
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert out.count() == 2000
+
+
+def test_running_max_before_carries_across_arrow_batches(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, None, rnd.randint(-30, 30)])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, v int").repartition(3)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id").desc()], "v", "m").collect()}
+    finally:
+        spark.conf.set(key, old)
+    want, best = {}, None
+    for i, v in sorted(rows, key=lambda r: -r[0]):
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want

@@ -9,8 +9,13 @@ total row count, and the tile follows from the global row number.
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 # monotonically_increasing_id keeps the partition index above bit 33 and the
 # row's position inside its partition below it.
@@ -81,27 +86,57 @@ def exact_ntile(df: DataFrame, k: int, order: list[Column], out_col: str) -> Dat
     return numbered.withColumn(out_col, tile_of(F.col(rn), F.col(n), k)).drop(rn, n)
 
 
+def _running_max_scan(batches, value: str, pos: str, out: str):
+    """Largest earlier ``value`` for each row of one sorted partition.
+
+    The batches of a partition arrive in its row order; the running maximum
+    is carried from batch to batch. NULL values are skipped.
+    """
+    carry, last = None, -1
+    for pdf in batches:
+        positions = pdf[pos].to_numpy()
+        if len(positions) and (positions[0] <= last or (np.diff(positions) <= 0).any()):
+            raise RuntimeError("rows of a sorted partition arrived out of order")
+        if len(positions):
+            last = positions[-1]
+        seen = pdf[value].cummax().ffill()
+        before = seen.shift(1)
+        if carry is not None:
+            before = before.fillna(carry)
+            before = before.where(before >= carry, carry)
+        if len(seen) and pd.notna(seen.iloc[-1]):
+            carry = seen.iloc[-1] if carry is None else max(carry, seen.iloc[-1])
+        yield pdf.assign(**{out: before})
+
+
 def running_max_before(df: DataFrame, order: list[Column], value: str, out_col: str) -> DataFrame:
     """Add the largest ``value`` among all rows before each row in ``order``.
 
     ``MAX(value) OVER (ORDER BY ... ROWS BETWEEN UNBOUNDED PRECEDING AND 1
     PRECEDING)`` without a single-partition window. ``order`` must be a total
-    order. The result is NULL for the first row and wherever every earlier
-    value is NULL. As in ``row_numbers`` the range-sorted rows are
-    checkpointed; a table with one row per partition gives the largest
-    value of all earlier partitions (broadcast, bounded by the number of
-    partitions), and a running window inside each partition adds the
-    earlier rows of the same partition.
+    order and ``value`` a number, date or timestamp. The result is NULL for
+    the first row and wherever every earlier value is NULL. As in
+    ``row_numbers`` the range-sorted rows are checkpointed, which keeps each
+    partition's rows in order. One pass over each partition (Arrow batches,
+    no further shuffle) carries the running maximum inside the partition,
+    and a table with one row per partition gives the largest value of all
+    earlier partitions (broadcast, bounded by the number of partitions).
     """
     pos, part = "__pos", "__part"
     sorted_rows = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
-    sorted_rows = sorted_rows.checkpoint(eager=True).withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS))
-    per_part = sorted_rows.groupBy(part).agg(F.max(value).alias("__part_max"))
+    sorted_rows = sorted_rows.checkpoint(eager=True)
+    per_part = sorted_rows.groupBy(F.shiftright(F.col(pos), _POSITION_BITS).alias(part)).agg(
+        F.max(value).alias("__part_max")
+    )
     earlier_parts = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     before_part = per_part.select(part, F.max("__part_max").over(earlier_parts).alias("__before_part"))
-    earlier_rows = Window.partitionBy(part).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    out_schema = StructType(
+        sorted_rows.schema.fields + [StructField("__before_row", sorted_rows.schema[value].dataType, True)]
+    )
+    scan = functools.partial(_running_max_scan, value=value, pos=pos, out="__before_row")
     return (
-        sorted_rows.withColumn("__before_row", F.max(value).over(earlier_rows))
+        sorted_rows.mapInPandas(scan, out_schema)
+        .withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS))
         .join(F.broadcast(before_part), part)
         .withColumn(out_col, F.greatest("__before_part", "__before_row"))
         .drop(pos, part, "__before_part", "__before_row")
