@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -54,3 +55,24 @@ def test_top_k_keeps_only_k_rows_per_partition(spark, data, name):
 def test_rfm_tiles_use_no_global_window(spark, data):
     plan = plan_of(jobs.rfm_customers(spark, data)).lower()
     assert "ntile" not in plan
+
+
+def test_parcels_are_summed_per_order_before_the_order_join(spark, data):
+    plan = plan_of(jobs.delivery_delay_by_region(spark, data))
+    assert "partial_count" in plan
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_channel_mix_uses_hash_aggregation_only(spark, data):
+    plan = plan_of(jobs.category_channel_mix(spark, data))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
+        assert marker not in plan
+
+
+def test_late_arrivals_scan_sorted_partitions_without_reshuffling_rows(spark, data):
+    plan = plan_of(jobs.late_arrival_profile(spark, data))
+    assert "MapInPandas" in plan
+    # The rows reach the per-partition pass straight from the checkpoint: the
+    # only window is over one row per partition, and no row-level Window remains.
+    assert len(re.findall(r"^\(\d+\) Window$", plan, re.M)) == 1
