@@ -1,6 +1,8 @@
-"""Distributed NTILE equals a single-partition NTILE."""
+"""Distributed NTILE and running maximum equal their single-partition window forms."""
 
+import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -87,3 +89,34 @@ def test_running_max_before_carries_across_arrow_batches(spark):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == want
+
+
+def _typed_values(kind, rnd):
+    if kind == "decimal(18,2)":
+        return Decimal(rnd.randint(-99999, 99999)) / 100
+    if kind == "date":
+        return dt.date(2026, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))
+    if kind == "bigint":
+        # Beyond 2**53: a float conversion would merge these values.
+        return 2**60 + rnd.randint(0, 10)
+    return dt.datetime(2026, 1, 1) + dt.timedelta(microseconds=rnd.randint(0, 10**12))
+
+
+@pytest.mark.parametrize("kind", ["decimal(18,2)", "date", "bigint", "timestamp_ntz", "timestamp"])
+def test_running_max_before_is_exact_for_each_value_type(spark, kind):
+    rnd = random.Random(len(kind))
+    rows = [(i, rnd.choice([None, _typed_values(kind, rnd)])) for i in range(300)]
+    df = spark.createDataFrame(rows, f"id long, v {kind}").repartition(4)
+    got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id").asc()], "v", "m").collect()}
+    want, best = {}, None
+    for i, v in rows:
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
+
+
+def test_running_max_before_rejects_unordered_value_types(spark):
+    df = spark.createDataFrame([(1, "a")], "id long, v string")
+    with pytest.raises(TypeError):
+        running_max_before(df, [F.col("id").asc()], "v", "m")
