@@ -1,4 +1,4 @@
-"""Worked answers for the late-arrival, delivery-delay, relaunch and channel-mix reports.
+"""Worked answers for the late-arrival, delivery-delay, relaunch, channel-mix and basket reports.
 
 The shared test tables arrive in date order and carry one relaunched name,
 so these small hand-made tables also exercise late payments, restated
@@ -157,3 +157,31 @@ def test_category_channel_mix(spark):
         ("2026-01", "Seasonal", "In-Store", 1, 1, Decimal("10.00"), Decimal("25.00")),
         ("2026-01", "Seasonal", "Website", 1, 2, Decimal("30.00"), Decimal("75.00")),
     ]
+
+
+def test_basket_size_by_channel(spark):
+    def pay(i, order, d, channel, status="Completed"):
+        return (i, order, 1, 1, d, channel, "Cash", status, "10.00", "0.00")
+
+    tx = quality.clean_transactions(_tx(spark, [
+        pay(1, 600, "2026-01-01 09:00", "In-Store", status="Failed"),
+        pay(2, 600, "2026-01-01 10:00", " Website "),
+        pay(2, 600, "2026-01-01 10:00", " Website "),
+        pay(3, 601, "2026-01-05 10:00", "In-Store"),
+        pay(4, 601, "2026-02-05 10:00", "Mobile App"),
+        pay(5, 602, "2026-01-07 10:00", "In-Store", status="Cancelled"),
+        # Paid but without lines: no basket to measure.
+        pay(6, 603, "2026-01-08 10:00", "In-Store"),
+    ]))
+    lines = spark.createDataFrame([
+        (1, 600, 1, 2, Decimal("30.00")),
+        (2, 600, 2, 1, Decimal("10.00")),
+        (3, 601, 1, 1, Decimal("10.00")),
+        (4, 601, 3, 1, Decimal("4.00")),
+        (5, 602, 1, 9, Decimal("90.00")),
+    ], ORDER_DETAILS)
+    got = [tuple(r) for r in products.basket_size_by_channel(lines, tx).collect()]
+    assert got == [
+        ("In-Store", 1, 2, 2, Decimal("14.00"), Decimal("2.00"), Decimal("2.00"), Decimal("14.00")),
+        ("Website", 1, 2, 3, Decimal("40.00"), Decimal("2.00"), Decimal("3.00"), Decimal("40.00")),
+    ]

@@ -362,30 +362,38 @@ FROM g
 """
 
 
-def category_channel_mix(products: DataFrame, lines: DataFrame, tx: DataFrame) -> DataFrame:
-    """Lines, units and gross line revenue per sales month, product category and channel.
+def first_paid_channel(tx: DataFrame) -> DataFrame:
+    """One row per paid order: the channel and month (``_month``) of its first eligible payment.
 
-    An order's channel and month are those of its first eligible, dated
-    payment: the smallest transaction id, as ids are issued in arrival
-    order. channel_share_pct is the channel's share of the category's gross
-    line revenue that month, which shows which categories sell online.
-    Lines of orders never paid are left out; copies of a payment count once.
-    The first payment is found with two hash aggregations and a join on the
-    unique transaction id, so no aggregate has to carry a string buffer.
+    The first payment is the one with the smallest transaction id among the
+    order's eligible, dated payments (ids are issued in arrival order).
+    Found with two hash aggregations and a join on the unique transaction
+    id, so no aggregate has to carry a string buffer; copies count once.
     """
     paid = tx.filter(
         is_eligible("payment_status") & F.col("order_id").isNotNull() & F.col("transaction_date").isNotNull()
     )
     first = paid.groupBy("order_id").agg(F.min("transaction_id").alias("transaction_id"))
-    order_channel = (
+    return (
         paid.select("transaction_id", "order_id", "channel", month_start("transaction_date").alias("_month"))
         .join(first, ["order_id", "transaction_id"])
         .select("order_id", "channel", "_month")
         .distinct()
     )
+
+
+def category_channel_mix(products: DataFrame, lines: DataFrame, tx: DataFrame) -> DataFrame:
+    """Lines, units and gross line revenue per sales month, product category and channel.
+
+    An order's channel and month are those of its first eligible, dated
+    payment: the smallest transaction id, as ids are issued in arrival
+    order. channel_share_pct is the channel's share of the category's gross
+    line revenue that month, which shows which categories sell online.
+    Lines of orders never paid are left out; copies of a payment count once.
+    """
     per = (
         lines.select("order_id", "product_id", "quantity", "line_total")
-        .join(order_channel, "order_id")
+        .join(first_paid_channel(tx), "order_id")
         .join(products.select("product_id", "product_category"), "product_id")
         .groupBy("_month", "product_category", "channel")
         .agg(
@@ -420,3 +428,51 @@ SELECT *, {S.ratio('gross_revenue', 'sum(gross_revenue) OVER (PARTITION BY sales
        AS channel_share_pct
 FROM g
 """
+
+
+def basket_size_by_channel(lines: DataFrame, tx: DataFrame) -> DataFrame:
+    """Basket size per sales channel: lines, units and line value per paid order.
+
+    An order's channel is that of its first eligible payment
+    (``first_paid_channel``); orders without lines or never paid are left
+    out. Per channel: paid_orders, total_lines, total_units_sold,
+    gross_revenue (line totals), and per order avg_lines, avg_units and
+    avg_order_value. Lines are summed per order with map-side combining
+    before the join, so a very large order reaches it as one row.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_units"),
+        F.sum("line_total").alias("_value"),
+    )
+    per = (
+        per_order.join(first_paid_channel(tx).select("order_id", "channel"), "order_id")
+        .groupBy("channel")
+        .agg(
+            F.count(F.lit(1)).alias("paid_orders"),
+            F.sum("_lines").alias("total_lines"),
+            F.sum("_units").cast("long").alias("total_units_sold"),
+            money_sum("_value").alias("gross_revenue"),
+        )
+    )
+    return per.select(
+        "channel", "paid_orders", "total_lines", "total_units_sold", "gross_revenue",
+        ratio("total_lines", "paid_orders").alias("avg_lines"),
+        ratio("total_units_sold", "paid_orders").alias("avg_units"),
+        ratio("gross_revenue", "paid_orders").alias("avg_order_value"),
+    ).orderBy("channel")
+
+
+BASKET_SIZE_BY_CHANNEL_SQL = f"""
+WITH e AS (SELECT * FROM ({S.ELIGIBLE_TX}) WHERE order_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT order_id, min(transaction_id) AS tid FROM e GROUP BY order_id),
+o AS (SELECT DISTINCT e.order_id, e.channel FROM e JOIN f ON f.order_id = e.order_id AND f.tid = e.transaction_id),
+b AS (SELECT order_id, count(*) AS n, sum(quantity) AS u, sum(line_total) AS v FROM order_details GROUP BY order_id),
+g AS (SELECT o.channel, count(*) AS paid_orders, CAST(sum(b.n) AS BIGINT) AS total_lines,
+             CAST(sum(b.u) AS BIGINT) AS total_units_sold, {S.money('sum(b.v)')} AS gross_revenue
+      FROM b JOIN o ON o.order_id = b.order_id GROUP BY o.channel)
+SELECT *, {S.ratio('total_lines', 'paid_orders')} AS avg_lines,
+       {S.ratio('total_units_sold', 'paid_orders')} AS avg_units,
+       {S.ratio('gross_revenue', 'paid_orders')} AS avg_order_value
+FROM g
+"""

@@ -389,3 +389,7 @@ def product_relaunch_comparison(spark, data_dir):
 
 def category_channel_mix(spark, data_dir):
     return products.category_channel_mix(*_catalog(spark, data_dir), _tx(spark, data_dir))
+
+
+def basket_size_by_channel(spark, data_dir):
+    return products.basket_size_by_channel(read_table(spark, data_dir, "order_details"), _tx(spark, data_dir))
