@@ -16,6 +16,7 @@ REPORTS = [
     "customer_lifetime_value", "churn_risk", "cohort_retention_rate", "top_products_by_revenue",
     "refund_hotspots", "allocated_refunds", "store_benchmark", "store_growth",
     "delivery_performance", "order_payment_reconciliation", "relationship_audit",
+    "delivery_delay_by_region", "product_relaunch_comparison", "category_channel_mix", "basket_size_by_channel",
 ]
 
 
