@@ -64,8 +64,13 @@ def test_parcels_are_summed_per_order_before_the_order_join(spark, data):
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
-def test_channel_mix_uses_hash_aggregation_only(spark, data):
-    plan = plan_of(jobs.category_channel_mix(spark, data))
+@pytest.mark.parametrize(
+    "name",
+    ["late_arrival_profile", "delivery_delay_by_region", "product_relaunch_comparison",
+     "category_channel_mix", "basket_size_by_channel"],
+)
+def test_order_level_reports_use_hash_aggregation_only(spark, data, name):
+    plan = plan_of(getattr(jobs, name)(spark, data))
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert marker not in plan
