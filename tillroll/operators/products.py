@@ -390,16 +390,22 @@ def category_channel_mix(products: DataFrame, lines: DataFrame, tx: DataFrame) -
     order. channel_share_pct is the channel's share of the category's gross
     line revenue that month, which shows which categories sell online.
     Lines of orders never paid are left out; copies of a payment count once.
+    Lines are first summed per (order, product) with map-side combining, so
+    a very large order reaches the order join as one row per product.
     """
+    per_product = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_units"),
+        F.sum("line_total").alias("_value"),
+    )
     per = (
-        lines.select("order_id", "product_id", "quantity", "line_total")
-        .join(first_paid_channel(tx), "order_id")
+        per_product.join(first_paid_channel(tx), "order_id")
         .join(products.select("product_id", "product_category"), "product_id")
         .groupBy("_month", "product_category", "channel")
         .agg(
-            F.count(F.lit(1)).alias("total_lines"),
-            F.sum("quantity").cast("long").alias("total_units_sold"),
-            money_sum("line_total").alias("gross_revenue"),
+            F.sum("_lines").alias("total_lines"),
+            F.sum("_units").cast("long").alias("total_units_sold"),
+            money_sum("_value").alias("gross_revenue"),
         )
     )
     # One row per (month, category, channel): a small result.
