@@ -21,7 +21,7 @@ MODULES = [quality, revenue, rfm, customers, cohorts, products, stores, logistic
            stream_ingest, monitor]
 
 
-def _checks():
+def _check_statements():
     found = {}
     for mod in MODULES:
         for attr in dir(mod):
@@ -32,7 +32,7 @@ def _checks():
     return found
 
 
-CHECKS = _checks()
+CHECKS = _check_statements()
 # The write pipelines are slower; they run on the odd-rows tables only.
 PIPELINES = {"ingest_transactions", "ingest_customers", "upsert_transactions", "current_shipments",
              "stream_ingest_transactions", "revenue_monitor", "publish_dashboard_tables"}
