@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.fingerprints import exact_duplicates
 from tillroll.llm.ngram_join import near_duplicates
+from tillroll.llm.sharding import shard_manifest
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,3 +16,13 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, similarity of 85 % or more."""
     return near_duplicates(_read(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def consistent_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards, and its shard if there were 17."""
+    return shard_manifest(_read(spark, data_dir, "documents"), shards=16)
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that differ in white space at most, and the one of each that stays."""
+    return exact_duplicates(_read(spark, data_dir, "documents"))

@@ -31,7 +31,7 @@ BLOCK_ROWS = 512
 SKETCH_BYTES = 64
 
 
-def matching(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
     """Rows whose key is listed. ``keys`` must be stored (checkpointed), as it is counted.
 
     A short list goes to every executor, so large rows need not move; a
