@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.fingerprints import exact_duplicates
 from tillroll.llm.ngram_join import near_duplicates
+from tillroll.llm.secret_scan import secret_report
 from tillroll.llm.sharding import shard_manifest
 
 
@@ -26,3 +28,13 @@ def consistent_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that differ in white space at most, and the one of each that stays."""
     return exact_duplicates(_read(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies inside 13-word windows of the benchmark."""
+    return contamination_report(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials in every document."""
+    return secret_report(_read(spark, data_dir, "documents"))

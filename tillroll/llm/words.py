@@ -84,12 +84,17 @@ def hash_words(texts: list[bytes | None], word_class: np.ndarray) -> tuple[np.nd
     return hashes, np.concatenate(([0], np.searchsorted(starts, ends_of_text)))
 
 
+def extend_windows(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``longest``, a value for every run of so many words; pass it to mix()."""
+    out = np.zeros(len(words) + 1, dtype=np.uint64)
+    for n in range(1, min(longest, len(words)) + 1):
+        out = out[:-1] * _BASE + words[n - 1 :]
+        yield n, out
+
+
 def hash_windows(words: np.ndarray, n: int) -> np.ndarray:
     """A hash for every run of ``n`` consecutive words; empty if there are fewer."""
-    count = len(words) - n + 1
-    if count <= 0:
-        return np.empty(0, dtype=np.uint64)
-    out = np.zeros(count, dtype=np.uint64)
-    for i in range(n):
-        out = out * _BASE + words[i : i + count]
-    return mix(out)
+    for length, windows in extend_windows(words, n):
+        if length == n:
+            return mix(windows)
+    return np.empty(0, dtype=np.uint64)
