@@ -57,7 +57,7 @@ def branches(messages: DataFrame) -> DataFrame:
     A message whose parent is missing is a root. Messages that answer each
     other in a circle have no leaf, or no root above it, and are on no path.
     """
-    nodes = messages.select("tree", "message", "parent")
+    nodes = messages.select("tree", "message", "parent").checkpoint()
     known = nodes.select("tree", F.col("message").alias("parent"))
     linked = nodes.where("parent IS NOT NULL").join(known, ["tree", "parent"], "left_semi")
     steps = [linked.select("tree", "message", F.col("parent").alias("above")).checkpoint()]

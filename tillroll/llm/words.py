@@ -57,6 +57,14 @@ def groups_of(texts: list[bytes | None], size: int = _BLOCK) -> Iterator[tuple[i
         yield start, len(texts)
 
 
+def word_edges(data: np.ndarray, word_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a byte array start and end."""
+    inside = np.zeros(len(data) + 2, dtype=np.int8)
+    inside[1:-1] = word_class[data]
+    edges = np.diff(inside)
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
 def hash_words(texts: list[bytes | None], word_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start and end.
 
@@ -65,10 +73,7 @@ def hash_words(texts: list[bytes | None], word_class: np.ndarray) -> tuple[np.nd
     """
     data = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)
     ends_of_text = np.cumsum([len(t or b"") + 1 for t in texts])
-    inside = np.zeros(len(data) + 1, dtype=np.int8)
-    inside[1:] = word_class[data]
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    starts, ends = word_edges(data, word_class)
     hashes = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):  # blocks of whole words keep the 8-byte temporaries small
