@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.fingerprints import exact_duplicates
+from tillroll.llm.line_quality import quality_scores
 from tillroll.llm.ngram_join import near_duplicates
 from tillroll.llm.secret_scan import secret_report
 from tillroll.llm.sharding import shard_manifest
@@ -38,3 +39,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of credentials in every document."""
     return secret_report(_read(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    return quality_scores(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
