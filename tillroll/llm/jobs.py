@@ -8,6 +8,7 @@ from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.fingerprints import exact_duplicates
 from tillroll.llm.line_quality import quality_scores
 from tillroll.llm.ngram_join import near_duplicates
+from tillroll.llm.pieces import encode, load_vocabulary
 from tillroll.llm.secret_scan import secret_report
 from tillroll.llm.sharding import shard_manifest
 
@@ -44,3 +45,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones."""
     return quality_scores(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, its three next best segmentations, and whether decoding restores the text."""
+    encoded = encode(_read(spark, data_dir, "documents"), load_vocabulary(), nbest=4)
+    return encoded.select("doc.doc_id", "ids", "score", "others", "restored")

@@ -44,7 +44,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def groups_of(texts: list[bytes | None], size: int = _BLOCK) -> Iterator[tuple[int, int]]:
+def groups_of(texts: list[bytes | str | None], size: int = _BLOCK) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``size`` bytes each; a longer text stands alone."""
     start = total = 0
     for i, text in enumerate(texts):
@@ -89,11 +89,16 @@ def hash_words(texts: list[bytes | None], word_class: np.ndarray) -> tuple[np.nd
     return hashes, np.concatenate(([0], np.searchsorted(starts, ends_of_text)))
 
 
+def extend_run(run: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The value of a run of items with one more item."""
+    return run * _BASE + more
+
+
 def extend_windows(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each length up to ``longest``, a value for every run of so many words; pass it to mix()."""
     out = np.zeros(len(words) + 1, dtype=np.uint64)
     for n in range(1, min(longest, len(words)) + 1):
-        out = out[:-1] * _BASE + words[n - 1 :]
+        out = extend_run(out[:-1], words[n - 1 :])
         yield n, out
 
 
