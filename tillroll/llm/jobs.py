@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.fingerprints import exact_duplicates
+from tillroll.llm.html_blocks import extract_pages
 from tillroll.llm.line_quality import quality_scores
 from tillroll.llm.ngram_join import near_duplicates
 from tillroll.llm.pieces import encode, load_vocabulary
@@ -51,3 +52,8 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, its three next best segmentations, and whether decoding restores the text."""
     encoded = encode(_read(spark, data_dir, "documents"), load_vocabulary(), nbest=4)
     return encoded.select("doc.doc_id", "ids", "score", "others", "restored")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_pages(_read(spark, data_dir, "pages"))
