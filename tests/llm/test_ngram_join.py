@@ -84,5 +84,5 @@ def test_sketches_never_differ_more_than_the_sets():
     for _ in range(50):
         a = np.unique(r.integers(0, 2**63, 200).astype(np.uint64))
         b = np.unique(np.concatenate([a[r.integers(0, 20) :], r.integers(0, 2**63, 9).astype(np.uint64)]))
-        bits = [np.frombuffer(linking.parity_sketch(x), np.uint64) for x in (a, b)]
+        bits = [np.array(linking.parity_sketch(x)).view(np.uint64) for x in (a, b)]
         assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))

@@ -1,15 +1,15 @@
 """Group similar rows without ever listing all pairs of a group.
 
-Similarity joins here run in three steps. Rows that may be similar share a
-signature. Rows under one signature are compared by small parity sketches
-inside the tasks, which rules out most pairs exactly. What is left is
+Rows that may be similar share a signature. Two rows can only be linked if
+their parity sketches are close, which is cheap to test. What is left is
 verified on the full rows by the caller.
 
-Groups of near copies can be huge, so the first pass proposes for each row
-only its closest earlier companion. Once those links are verified and joined
-into components, the second pass proposes every pair that still lies across
-two components. No link between different components is missed, and pairs
-inside one component never matter.
+Groups of near copies can be huge, so the first pass compares each row only
+with the first row of each of its signatures, and keeps the closest. Once
+those links are verified and joined into components, the second pass looks
+only at signatures that still span several components, and proposes every
+close pair across them. No link between different components is missed, and
+pairs inside one component never matter.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ BROADCAST_ROWS = 1_000_000
 #: Rows of one signature that are compared in one piece; more are split into blocks.
 BLOCK_ROWS = 512
 
-#: Bytes of a parity sketch.
-SKETCH_BYTES = 64
+#: 64-bit words of a parity sketch.
+WORDS = 8
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
@@ -66,17 +66,17 @@ def components(links: DataFrame) -> DataFrame:
         edges = small.union(lowest).distinct().checkpoint()
 
 
-def parity_sketch(hashes: np.ndarray) -> bytes:
+def parity_sketch(hashes: np.ndarray) -> list[int]:
     """One bit per bucket: whether an odd number of the hashes fall into it.
 
     Two sketches differ in at most as many bits as the sets differ in elements.
     """
-    counts = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=SKETCH_BYTES * 8)
-    return np.packbits((counts & 1).astype(bool)).tobytes()
+    counts = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=WORDS * 64)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64).tolist()
 
 
-def _close_pairs(allowed: Callable, all_pairs: bool) -> Callable:
-    """Compare the members of each row's group; see link_groups."""
+def _close_pairs(unit: int) -> Callable:
+    """Close pairs across components among the members of each row's group; see link_groups."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,11 +84,11 @@ def _close_pairs(allowed: Callable, all_pairs: bool) -> Callable:
             ends = groups.offsets.to_numpy() - groups.offsets[0].as_py()
             members = groups.flatten()
             field = {f.name: members.field(i) for i, f in enumerate(members.type)}
-            ids, sizes, comps, side = (field[n].to_numpy() for n in ("id", "size", "component", "block"))
+            ids, reach, comps, side = (field[n].to_numpy() for n in ("id", "reach", "component", "block"))
             crossed = np.repeat(batch.column("crossed").to_numpy(zero_copy_only=False), np.diff(ends))
-            bits = np.frombuffer(b"".join(field["sketch"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            bits = field["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
             end = np.repeat(ends[1:], np.diff(ends))
-            found = []
+            found = [np.empty((0, 2), dtype=np.int64)]
             a, step = np.arange(len(ids)), 1
             while len(a := a[a + step < end[a]]):
                 b = a + step
@@ -96,51 +96,59 @@ def _close_pairs(allowed: Callable, all_pairs: bool) -> Callable:
                 x, y = a[keep], b[keep]
                 for lo in range(0, len(x), 1 << 16):
                     p, q = x[lo : lo + (1 << 16)], y[lo : lo + (1 << 16)]
-                    apart = np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1)
-                    near = apart <= allowed(sizes[p], sizes[q])
-                    found.append((p[near], q[near], apart[near]))
+                    near = unit * np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= reach[p] + reach[q]
+                    found.append(np.sort(np.stack([ids[p[near]], ids[q[near]]], axis=1), axis=1))
                 step += 1
-            p, q, apart = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.empty(0, int)] * 3
-            if not all_pairs:
-                order = np.lexsort((apart, q))
-                first = order[np.concatenate(([True], np.diff(q[order]) != 0))] if len(order) else order
-                p, q = p[first], q[first]
-            a, b = np.minimum(ids[p], ids[q]), np.maximum(ids[p], ids[q])
-            pairs = np.unique(np.stack([a, b], axis=1), axis=0)
+            pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return compare
 
 
 def link_groups(
-    members: DataFrame, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray], verify: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    verify: Callable[[DataFrame], DataFrame],
+    unit: int = 1,
 ) -> DataFrame:
     """Components of the rows that ``verify`` links, as id and component.
 
-    ``members`` has signature, id, size and sketch, one row per signature and
-    id. ``allowed(sizes, sizes)`` says by how many sketch bits a linked pair
-    may differ. ``verify`` gets candidate pairs (a, b) and returns the true
-    links among them. Rows without a link are not in the result.
+    ``members`` has signature and id. ``describe`` gets a stored table of ids
+    and returns id, sketch and reach for them: two rows can only be linked if
+    ``unit`` times the differing bits are no more than both reaches together.
+    ``verify`` gets candidate pairs (a, b) and returns the true links among
+    them. Rows without a link are not in the result.
     """
-    counts = members.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    members = matching(members, counts, "signature", "inner")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    members = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).checkpoint()
-
-    def pairs(rows: DataFrame, all_pairs: bool) -> DataFrame:
-        packed = rows.groupBy("signature", "block").agg(
-            F.collect_list(F.struct("id", "size", "sketch", "component", "block")).alias("members"),
-            F.first("n").alias("n"),
-        )
-        alone = packed.where("size(members) > 1").select("members", F.lit(False).alias("crossed"))
-        split = packed.where(F.col("n") > BLOCK_ROWS)
-        other = split.select("signature", F.col("block").alias("other"), F.col("members").alias("more"))
-        across = split.join(other, "signature").where("block < other")
-        across = across.select(F.concat("members", "more").alias("members"), F.lit(True).alias("crossed"))
-        found = alone.union(across).mapInArrow(_close_pairs(allowed, all_pairs), "a long, b long")
-        return found.distinct().checkpoint()
-
-    links = verify(pairs(members.withColumn("component", F.col("id")), False)).checkpoint()
+    groups = members.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    groups = groups.where("low < high").select("signature", "low").checkpoint()
+    members = matching(members, groups, "signature", "inner").checkpoint()
+    items = describe(members.select("id").distinct().checkpoint()).checkpoint()
+
+    one, two = (items.select(F.col("id").alias(n), F.col("sketch").alias(f"s{n}"), F.col("reach").alias(f"r{n}")) for n in "ab")
+    stars = members.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    stars = stars.join(one, "a").join(two, "b")
+    bits = sum((F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(WORDS)), F.lit(0))
+    stars = stars.withColumn("apart", bits).where(F.col("apart") * unit <= F.col("ra") + F.col("rb"))
+    closest = stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+    links = verify(closest.checkpoint()).checkpoint()
+
     joined = components(links).checkpoint()
-    labelled = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return components(links.union(verify(pairs(labelled, True))))
+    labelled = members.select("signature", "id").join(joined, "id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    spread = labelled.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+    )
+    spread = spread.where("low < high").select("signature", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    rest = matching(labelled, spread.checkpoint(), "signature", "inner").join(items, "id")
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    packed = rest.groupBy("signature", "block").agg(
+        F.collect_list(F.struct("id", "reach", "sketch", "component", "block")).alias("members"),
+        F.first("blocks").alias("blocks"),
+    ).checkpoint()
+    alone = packed.where("size(members) > 1").select("members", F.lit(False).alias("crossed"))
+    split = packed.where("blocks > 1")
+    other = split.select("signature", F.col("block").alias("other"), F.col("members").alias("more"))
+    across = split.join(other, "signature").where("block < other")
+    across = across.select(F.concat("members", "more").alias("members"), F.lit(True).alias("crossed"))
+    found = alone.union(across).mapInArrow(_close_pairs(unit), "a long, b long").distinct().checkpoint()
+    return components(links.union(verify(found)))

@@ -34,25 +34,31 @@ def shingle_sets(texts: list[bytes | None], words: int) -> Iterator[np.ndarray]:
             yield np.unique(hash_windows(own, max(1, min(words, len(own)))))
 
 
-def band_starts(percent: int, largest: int) -> list[int]:
-    """First size of each band; sets in a band and the next cover every similar pair."""
+def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
+    """Bands of a set of this size: their numbers, and the largest set in each.
+
+    Each band starts half as high again as the one before. A set also belongs
+    to the band below if a smaller one there could be similar to it, so every
+    similar pair has a band in common.
+    """
     starts = [1]
-    while starts[-1] <= largest:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return starts
+    while starts[-1] <= size:
+        starts.append(starts[-1] * 3 // 2 + 1)
+    return [
+        (band, (end - 1) * 100 // percent)
+        for band, end in enumerate(starts[1:])
+        if starts[band] <= size < end or end <= size <= (end - 1) * 100 // percent
+    ]
 
 
 def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of one set, for its own size band and the next."""
+    """PartEnum signatures of one set, for all its bands."""
     if not len(hashes):
         return np.empty(0, dtype=np.int64)
-    starts = band_starts(percent, len(hashes) * 200 // percent + 2)
-    band = int(np.searchsorted(starts, len(hashes), side="right")) - 1
     out = []
-    for tag in (band, band + 1):
-        largest = starts[tag + 1] - 1
+    for tag, largest in size_bands(len(hashes), percent):
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        parts = differ + 1 + differ // 3
+        parts = differ + 1 + differ // 8
         spread = mix(hashes + np.uint64(tag))
         part = ((spread >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
         full = np.bincount(part, minlength=parts) >= 2
@@ -83,7 +89,7 @@ def _describe(words: int, percent: int) -> Callable:
                     pa.array(size, pa.int64()),
                     pa.array(one, pa.int64()),
                     pa.array(two, pa.int64()),
-                    pa.array(sketch, pa.binary()),
+                    pa.array(sketch, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
                 names=["id", "size", "one", "two", "sketch", "signatures"],
@@ -120,16 +126,17 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = rows.mapInArrow(
         _describe(words, percent),
-        "id long, size long, one long, two long, sketch binary, signatures array<long>",
+        "id long, size long, one long, two long, sketch array<long>, signatures array<long>",
     ).checkpoint()
     key = ["size", "one", "two"]
     classes = described.where("size > 0").groupBy(key).agg(F.min("id").alias("first")).checkpoint()
     # One row stands for each class; its signatures are those of all its copies.
-    standing = described.join(classes.select(F.col("first").alias("id"), *key), ["id", *key]).dropDuplicates(["id", *key])
-    members = standing.select(F.explode("signatures").alias("signature"), "id", "size", "sketch")
+    standing = matching(described, classes.select(F.col("first").alias("id"), "one").checkpoint(), ["id", "one"])
+    members = standing.select(F.explode("signatures").alias("signature"), "id")
 
-    def allowed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return (a + b) * (100 - percent) // (100 + percent)
+    def describe(ids: DataFrame) -> DataFrame:
+        wanted = matching(described, ids, "id").dropDuplicates(["id"])
+        return wanted.select("id", "sketch", (F.col("size") * (100 - percent)).alias("reach"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
@@ -142,7 +149,7 @@ def near_duplicates(
         union = F.size("s") + F.size("t") - shared
         return both.where(100 * shared >= percent * union).select("a", "b")
 
-    joined = link_groups(members, allowed, verify).withColumnRenamed("id", "first")
+    joined = link_groups(members, describe, verify, unit=100 + percent).withColumnRenamed("id", "first")
     reached = classes.join(joined, "first", "left")
     reached = reached.select(*key, F.coalesce("component", "first").alias("component")).checkpoint()
     return (
