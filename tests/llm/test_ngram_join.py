@@ -79,10 +79,14 @@ def test_components_follow_long_chains(spark):
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
-def test_sketches_never_differ_more_than_the_sets():
+def test_sketches_never_differ_more_than_the_sets(spark):
     r = np.random.default_rng(0)
-    for _ in range(50):
-        a = np.unique(r.integers(0, 2**63, 200).astype(np.uint64))
+    rows, most = [], []
+    for n in range(40):
+        a = np.unique(r.integers(0, 2**63, 60 + 40 * n).astype(np.uint64))
         b = np.unique(np.concatenate([a[r.integers(0, 20) :], r.integers(0, 2**63, 9).astype(np.uint64)]))
-        bits = [np.array(linking.parity_sketch(x)).view(np.uint64) for x in (a, b)]
-        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))
+        rows.append((n, linking.parity_sketch(a).tolist(), linking.parity_sketch(b).tolist()))
+        most.append(len(np.setxor1d(a, b)))
+    frame = spark.createDataFrame(rows, "n int, a array<long>, b array<long>")
+    for row in frame.select("n", linking._apart(frame.a, frame.b).alias("apart")).collect():
+        assert most[row.n] - 12 <= row.apart <= most[row.n]

@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Most rows of a key list that is sent to every executor (about 32 MB of long keys).
@@ -27,8 +27,8 @@ BROADCAST_ROWS = 1_000_000
 #: Rows of one signature that are compared in one piece; more are split into blocks.
 BLOCK_ROWS = 512
 
-#: 64-bit words of a parity sketch.
-WORDS = 8
+#: Bits of the sketch of a small set.
+LEAST_BITS = 512
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
@@ -66,39 +66,64 @@ def components(links: DataFrame) -> DataFrame:
         edges = small.union(lowest).distinct().checkpoint()
 
 
-def parity_sketch(hashes: np.ndarray) -> list[int]:
-    """One bit per bucket: whether an odd number of the hashes fall into it.
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit per bucket, in 64-bit words: whether an odd number of the hashes fall into it.
 
     Two sketches differ in at most as many bits as the sets differ in elements.
+    A larger set has more buckets; half a sketch xor the other half is the
+    sketch with half as many.
     """
-    counts = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=WORDS * 64)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64).tolist()
+    buckets = max(LEAST_BITS, 1 << len(hashes).bit_length())
+    counts = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
+def _apart(one: Column, two: Column) -> Column:
+    """In how many bits two sketches differ."""
+
+    def folded(own: Column, other: Column) -> Column:
+        half = F.floor(F.size(own) / 2).cast("int")
+        halves = F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(own) > F.size(other), halves).otherwise(own)
+
+    differ = F.zip_with(folded(one, two), folded(two, one), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
 
 
 def _close_pairs(unit: int) -> Callable:
     """Close pairs across components among the members of each row's group; see link_groups."""
 
+    def pairs_of(members: pa.StructArray, sizes: np.ndarray, crossed: np.ndarray, words: int) -> Iterator[np.ndarray]:
+        """Pairs inside groups of these sizes, by the first ``words`` words that their sketches fold to."""
+        ids, reach, comps, side = (members.field(n).to_numpy() for n in ("id", "reach", "component", "block"))
+        bits = np.empty((len(ids), words), dtype=np.uint64)
+        for k, sketch in enumerate(members.field("sketch")):
+            own = sketch.values.to_numpy().view(np.uint64)
+            while len(own) > words:
+                own = own[: len(own) // 2] ^ own[len(own) // 2 :]
+            bits[k] = own
+        end, crossed = np.repeat(np.cumsum(sizes), sizes), np.repeat(crossed, sizes)
+        a, step = np.arange(len(ids)), 1
+        while len(a := a[a + step < end[a]]):
+            b = a + step
+            keep = (comps[a] != comps[b]) & (~crossed[a] | (side[a] != side[b]))
+            x, y = a[keep], b[keep]
+            for lo in range(0, len(x), 1 << 14):
+                p, q = x[lo : lo + (1 << 14)], y[lo : lo + (1 << 14)]
+                near = unit * np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= reach[p] + reach[q]
+                yield np.sort(np.stack([ids[p[near]], ids[q[near]]], axis=1), axis=1)
+            step += 1
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.column("members")
-            ends = groups.offsets.to_numpy() - groups.offsets[0].as_py()
-            members = groups.flatten()
-            field = {f.name: members.field(i) for i, f in enumerate(members.type)}
-            ids, reach, comps, side = (field[n].to_numpy() for n in ("id", "reach", "component", "block"))
-            crossed = np.repeat(batch.column("crossed").to_numpy(zero_copy_only=False), np.diff(ends))
-            bits = field["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-            end = np.repeat(ends[1:], np.diff(ends))
-            found = [np.empty((0, 2), dtype=np.int64)]
-            a, step = np.arange(len(ids)), 1
-            while len(a := a[a + step < end[a]]):
-                b = a + step
-                keep = (comps[a] != comps[b]) & (~crossed[a] | (side[a] != side[b]))
-                x, y = a[keep], b[keep]
-                for lo in range(0, len(x), 1 << 16):
-                    p, q = x[lo : lo + (1 << 16)], y[lo : lo + (1 << 16)]
-                    near = unit * np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= reach[p] + reach[q]
-                    found.append(np.sort(np.stack([ids[p[near]], ids[q[near]]], axis=1), axis=1))
-                step += 1
+            groups, found = batch.column("members"), [np.empty((0, 2), dtype=np.int64)]
+            sizes = np.diff(groups.offsets.to_numpy())
+            members, crossed = groups.flatten(), batch.column("crossed").to_numpy(zero_copy_only=False)
+            words = np.diff(members.field("sketch").offsets.to_numpy())
+            least = np.minimum.reduceat(words, np.cumsum(sizes) - sizes) if len(sizes) else sizes
+            for n in np.unique(least):
+                own = least == n
+                found += pairs_of(members.filter(pa.array(np.repeat(own, sizes))), sizes[own], crossed[own], int(n))
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -122,13 +147,17 @@ def link_groups(
     groups = members.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     groups = groups.where("low < high").select("signature", "low").checkpoint()
     members = matching(members, groups, "signature", "inner").checkpoint()
+    # Near copies share many signatures; groups of the very same rows are needed once.
+    marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
+    kinds = members.groupBy("signature").agg(F.count("*").alias("n"), *marks)
+    kinds = kinds.groupBy("n", "mark0", "mark1").agg(F.min("signature").alias("signature")).select("signature").checkpoint()
+    members = matching(members, kinds, "signature").checkpoint()
     items = describe(members.select("id").distinct().checkpoint()).checkpoint()
 
     one, two = (items.select(F.col("id").alias(n), F.col("sketch").alias(f"s{n}"), F.col("reach").alias(f"r{n}")) for n in "ab")
     stars = members.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(one, "a").join(two, "b")
-    bits = sum((F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(WORDS)), F.lit(0))
-    stars = stars.withColumn("apart", bits).where(F.col("apart") * unit <= F.col("ra") + F.col("rb"))
+    stars = stars.withColumn("apart", _apart(F.col("sa"), F.col("sb"))).where(F.col("apart") * unit <= F.col("ra") + F.col("rb"))
     closest = stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = verify(closest.checkpoint()).checkpoint()
 
