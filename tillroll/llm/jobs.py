@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.fingerprints import exact_duplicates
 from tillroll.llm.html_blocks import extract_pages
+from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.line_quality import quality_scores
 from tillroll.llm.ngram_join import near_duplicates
 from tillroll.llm.pieces import encode, load_vocabulary
@@ -57,3 +58,8 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return extract_pages(_read(spark, data_dir, "pages"))
+
+
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with one occurrence left of every line of 40 characters or more."""
+    return drop_repeated_lines(_read(spark, data_dir, "documents"))

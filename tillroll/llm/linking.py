@@ -133,7 +133,7 @@ def _close_pairs(unit: int) -> Callable:
 def link_groups(
     members: DataFrame,
     describe: Callable[[DataFrame], DataFrame],
-    verify: Callable[[DataFrame], DataFrame],
+    verify: Callable[[DataFrame, DataFrame], DataFrame],
     unit: int = 1,
 ) -> DataFrame:
     """Components of the rows that ``verify`` links, as id and component.
@@ -141,17 +141,16 @@ def link_groups(
     ``members`` has signature and id. ``describe`` gets a stored table of ids
     and returns id, sketch and reach for them: two rows can only be linked if
     ``unit`` times the differing bits are no more than both reaches together.
-    ``verify`` gets candidate pairs (a, b) and returns the true links among
-    them. Rows without a link are not in the result.
+    ``verify`` gets candidate pairs (a, b) and what ``describe`` returned, and
+    returns the true links among the pairs. Rows without a link are not in the result.
     """
-    groups = members.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    groups = groups.where("low < high").select("signature", "low").checkpoint()
-    members = matching(members, groups, "signature", "inner").checkpoint()
+    groups = members.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature").checkpoint()
+    members = matching(members, groups, "signature").checkpoint()
     # Near copies share many signatures; groups of the very same rows are needed once.
     marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
-    kinds = members.groupBy("signature").agg(F.count("*").alias("n"), *marks)
-    kinds = kinds.groupBy("n", "mark0", "mark1").agg(F.min("signature").alias("signature")).select("signature").checkpoint()
-    members = matching(members, kinds, "signature").checkpoint()
+    kinds = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("low"), *marks)
+    kinds = kinds.groupBy("n", "low", "mark0", "mark1").agg(F.min("signature").alias("signature"))
+    members = matching(members, kinds.select("signature", "low").checkpoint(), "signature", "inner").checkpoint()
     items = describe(members.select("id").distinct().checkpoint()).checkpoint()
 
     one, two = (items.select(F.col("id").alias(n), F.col("sketch").alias(f"s{n}"), F.col("reach").alias(f"r{n}")) for n in "ab")
@@ -159,7 +158,7 @@ def link_groups(
     stars = stars.join(one, "a").join(two, "b")
     stars = stars.withColumn("apart", _apart(F.col("sa"), F.col("sb"))).where(F.col("apart") * unit <= F.col("ra") + F.col("rb"))
     closest = stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
-    links = verify(closest.checkpoint()).checkpoint()
+    links = verify(closest.checkpoint(), items).checkpoint()
 
     joined = components(links).checkpoint()
     labelled = members.select("signature", "id").join(joined, "id", "left")
@@ -180,4 +179,4 @@ def link_groups(
     across = split.join(other, "signature").where("block < other")
     across = across.select(F.concat("members", "more").alias("members"), F.lit(True).alias("crossed"))
     found = alone.union(across).mapInArrow(_close_pairs(unit), "a long, b long").distinct().checkpoint()
-    return components(links.union(verify(found)))
+    return components(links.union(verify(found, items)))

@@ -4,8 +4,8 @@ Candidates come from PartEnum signatures. Sets of similar size fall into one
 or two shared size bands. Within a band, two sets that are similar enough
 differ in at most k elements, so if the domain of n-grams is hashed into more
 than k parts, they agree on some whole parts: the hash of a part is a
-signature. Parts that hold fewer than two n-grams say little; a set leaves
-them out where enough other parts must still agree. The result is exact: no
+signature. Parts that hold few n-grams say little, so each set only uses its
+fullest k + 1 parts and those as full. The result is exact: no
 similar pair lacks a common signature, and every candidate is verified on
 the full sets.
 """
@@ -61,9 +61,9 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         parts = differ + 1 + differ // 8
         spread = mix(hashes + np.uint64(tag))
         part = ((spread >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
-        full = np.bincount(part, minlength=parts) >= 2
-        if full.sum() <= differ:  # parts left out might be the only ones that agree
-            full[:] = True
+        held = np.bincount(part, minlength=parts)
+        # Of two similar sets, the one with the higher limit has a full part that both agree on.
+        full = held >= np.partition(held, parts - differ - 1)[parts - differ - 1]
         total = np.bincount(part, weights=(spread & _MASK).astype(np.float64), minlength=parts)
         which = np.arange(parts, dtype=np.uint64) + (np.uint64(tag) << np.uint64(40))
         out.append(mix(total.astype(np.uint64) * np.uint64(1_000_003) + mix(which))[full])
@@ -138,7 +138,7 @@ def near_duplicates(
         wanted = matching(described, ids, "id").dropDuplicates(["id"])
         return wanted.select("id", "sketch", (F.col("size") * (100 - percent)).alias("reach"))
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def verify(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
         sets = matching(rows, ids, "id").mapInArrow(_sets(words), "id long, shingles array<long>")
         sets = sets.checkpoint()
