@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,28 +116,28 @@ def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Cal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            texts = batch.column("text").to_pylist()
-            for a, b in groups_of(texts):
-                lines = Lines(texts[a:b])
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+            for a, b in groups_of([range(n) for n in sizes]):
+                part = batch.slice(a, b - a)
+                lines = Lines(part.column("text").to_pylist())
                 size = lines.ends - lines.starts
                 long = np.flatnonzero(size >= least)
                 line = lines.hashes(lines.starts[long], size[long]).view(np.int64)
                 if "at" in columns:
                     firsts = np.cumsum(lines.counts) - lines.counts
                     owner = np.repeat(np.arange(b - a), lines.counts)
-                    part = batch.slice(done, b - a).take(pa.array(owner[long]))
-                    arrays = [part.column("id"), part.column("mark"), pa.array(long - firsts[owner[long]]), pa.array(line)]
+                    owners = part.select(["id", "mark"]).take(pa.array(owner[long]))
+                    arrays = [*owners.columns, pa.array(long - firsts[owner[long]]), pa.array(line)]
                 else:
                     line, first = np.unique(line, return_index=True)
                     if edits is None:
                         chosen = long[first]
-                        flat = [lines.codes[s:e].tobytes().decode("utf-32-le") for s, e in zip(lines.starts[chosen], lines.ends[chosen], strict=True)]
+                        spans = zip(lines.starts[chosen], lines.ends[chosen], strict=True)
+                        flat = [lines.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans]
                     else:
                         flat = list(segment_keys(lines, long[first], edits))
                     arrays = [pa.array(line), pa.array(flat, columns["held"])]
                 yield pa.RecordBatch.from_arrays(arrays, list(columns))
-                done = b - a + done
 
     return run
 

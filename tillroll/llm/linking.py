@@ -145,7 +145,7 @@ def link_groups(
     returns the true links among the pairs. Rows without a link are not in the result.
     """
     groups = members.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature").checkpoint()
-    members = matching(members, groups, "signature").checkpoint()
+    members = members.join(groups, "signature", "left_semi").checkpoint()
     # Near copies share many signatures; groups of the very same rows are needed once.
     marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
     kinds = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("low"), *marks)

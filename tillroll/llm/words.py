@@ -9,7 +9,7 @@ all other characters alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence, Sized
 
 import numpy as np
 
@@ -44,7 +44,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def groups_of(texts: list[bytes | str | None], size: int = _BLOCK) -> Iterator[tuple[int, int]]:
+def groups_of(texts: Sequence[Sized | None], size: int = _BLOCK) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``size`` bytes each; a longer text stands alone."""
     start = total = 0
     for i, text in enumerate(texts):
