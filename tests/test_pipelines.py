@@ -4,11 +4,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import clean_transactions
-from tillroll.plans import dashboard, ingest
-from tillroll.sources.merge import merge_batch, read_current
+from tillroll.plans import dashboard, ingest, jobs
+from tillroll.sources.merge import current_version, merge_batch, read_current
 from tillroll.sources.schemas import SHIPMENTS, TRANSACTIONS
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest as stream_ingest
@@ -47,6 +48,26 @@ def test_merge_resumes_without_repeating_a_batch(spark, scratch):
     assert read_current(spark, table, SHIPMENTS).count() == 5
 
 
+def test_a_grown_feed_reaches_an_existing_table(spark, scratch):
+    feed, table = os.path.join(scratch, "feed"), os.path.join(scratch, "table")
+    os.makedirs(feed)
+    target = os.path.join(feed, "transactions.parquet")
+    spark.createDataFrame(_tx_rows([1, 2]), TRANSACTIONS).write.parquet(target)
+    assert jobs.upsert_transactions(spark, feed, table).count() == 2
+    before = current_version(spark, table)
+    assert jobs.upsert_transactions(spark, feed, table).count() == 2
+    assert current_version(spark, table) == before  # a rerun changes nothing
+    spark.createDataFrame(_tx_rows([2, 3]), TRANSACTIONS).write.mode("append").parquet(target)
+    assert sorted(r[0] for r in jobs.upsert_transactions(spark, feed, table).collect()) == [1, 2, 3]
+
+
+def test_a_merge_keeps_the_bucket_width(spark, scratch):
+    batch = spark.createDataFrame(_tx_rows([1]), TRANSACTIONS)
+    merge_batch(spark, os.path.join(scratch, "t"), batch, "transaction_id", "a", bucket_width=10)
+    with pytest.raises(ValueError, match="buckets of 10"):
+        merge_batch(spark, os.path.join(scratch, "t"), batch, "transaction_id", "b", bucket_width=20)
+
+
 def test_stream_ingest_survives_restart(spark, scratch):
     source = os.path.join(scratch, "feed")
     for part, ids in enumerate([[1, 2], [2, 3]]):  # id 2 is re-sent

@@ -26,9 +26,6 @@ from tillroll.functions.measures import (
 from tillroll.functions.ranking import top_k
 from tillroll.operators import rfm as rfm_ops
 
-# Largest top-k list whose ids are broadcast to the dimension lookup.
-BROADCAST_LIMIT_ROWS = 100_000
-
 # One row per customer id: the row that sorts first by its other columns,
 # NULL first, as Spark orders structs.
 DEDUPED_CUSTOMERS = """
@@ -69,11 +66,7 @@ def _top_known_customers(per: DataFrame, customers: DataFrame, n: int | None, or
     if n is None:
         return known.join(dedupe_customers(customers).select("customer_id", *labels), "customer_id").orderBy(*order)
     top = top_k(known, n, *order)
-    winners = top.select("customer_id")
-    # The winners are at most n rows: broadcast them when n is small.
-    if n <= BROADCAST_LIMIT_ROWS:
-        winners = F.broadcast(winners)
-    rows = customers.join(winners, "customer_id")
+    rows = customers.join(top.select("customer_id"), "customer_id")
     return top.join(dedupe_customers(rows).select("customer_id", *labels), "customer_id").orderBy(*order)
 
 

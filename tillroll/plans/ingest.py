@@ -66,7 +66,10 @@ def ingest_customers(spark: SparkSession, raw_dir: str, out_dir: str) -> tuple[D
     dim = dim.join(per_id, "customer_id").observe(repeated, F.count_if(F.col("_rows") > 1).alias("n"))
     target = os.path.join(out_dir, "customers")
     dim.drop("_rows").write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target), int(repeated.get["n"])
+    count = int(repeated.get["n"])
+    report = spark.createDataFrame([(count,)], "repeated_customer_ids long")
+    report.write.mode("errorifexists").parquet(os.path.join(out_dir, "customers_audit"))
+    return spark.read.parquet(target), count
 
 
 def upsert_transactions(spark: SparkSession, table_dir: str, batches) -> DataFrame:
@@ -90,14 +93,20 @@ def current_shipments(spark: SparkSession, table_dir: str, batches) -> DataFrame
 def yearly_batches(df: DataFrame, date_col: str):
     """Split a feed into batches by calendar year of ``date_col`` (NULL dates last).
 
-    The split covers every row exactly once; batch ids name the year.
+    The split covers every row exactly once. A batch id names the year and
+    what was delivered for it (the number of rows and two checksums over
+    them), so a year that has grown since is merged again.
     """
-    years = [r[0] for r in df.select(F.year(date_col).alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), *df.columns)).alias(f"mark{seed}") for seed in (0, 1)]
+    years = df.groupBy(F.year(date_col).alias("y")).agg(F.count(F.lit(1)).alias("n"), *marks).orderBy(F.col("y").asc_nulls_last())
+    for y, n, *delivered in years.collect():
+        batch_id = f"year={y} rows={n} marks={delivered[0]},{delivered[1]}"
+        day = F.col(date_col)
         if y is None:
-            yield "year=null", df.filter(F.col(date_col).isNull())
+            yield batch_id, df.filter(day.isNull())
         else:
-            yield f"year={y}", df.filter(F.year(date_col) == y)
+            start, end = (F.lit(f"{of}-01-01").cast(df.schema[date_col].dataType) for of in (y, y + 1))
+            yield batch_id, df.filter((day >= start) & (day < end))
 
 
 # DuckDB statements of what each pipeline leaves in its output table.

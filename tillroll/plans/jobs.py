@@ -66,7 +66,10 @@ def eligible_transactions(spark, data_dir):
 
 
 def quarantine_invalid_transactions(spark, data_dir):
-    return quality.quarantine_invalid_transactions(_raw_tx(spark, data_dir))
+    """Write the offending payments to a table of their own; the payments stay as they are."""
+    out = f"{new_output_dir(spark, 'quarantine')}/quarantined_transactions"
+    quality.quarantine_invalid_transactions(_raw_tx(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def duplicate_transaction_report(spark, data_dir):
@@ -312,16 +315,19 @@ def ingest_customers(spark, data_dir):
     return dim
 
 
-def upsert_transactions(spark, data_dir):
-    """Merge the payment feed year by year into a current-state table."""
-    table = new_output_dir(spark, "upsert_transactions")
+def upsert_transactions(spark, data_dir, table_dir=None):
+    """Merge the payment feed year by year into a current-state table; a new one if ``table_dir`` is None.
+
+    Run again with the same folder after a stop, or when the feed has grown.
+    """
+    table = table_dir or new_output_dir(spark, "upsert_transactions")
     feed = _raw_tx(spark, data_dir)
     return ingest.upsert_transactions(spark, table, ingest.yearly_batches(feed, "transaction_date"))
 
 
-def current_shipments(spark, data_dir):
-    """Merge the shipment feed year by year into one current row per parcel."""
-    table = new_output_dir(spark, "current_shipments")
+def current_shipments(spark, data_dir, table_dir=None):
+    """Merge the shipment feed year by year into one current row per parcel; see upsert_transactions."""
+    table = table_dir or new_output_dir(spark, "current_shipments")
     feed = read_table(spark, data_dir, "shipments")
     return ingest.current_shipments(spark, table, ingest.yearly_batches(feed, "ship_date"))
 

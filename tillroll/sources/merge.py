@@ -7,7 +7,7 @@ buckets and nothing else. The table folder holds::
 
     <table>/data/v=<n>/bucket=<b>/   rows of bucket b as rewritten by merge n
     <table>/manifest/v=<n>/          (bucket, version): where each bucket lives after merge n
-    <table>/commits/v=<n>/           (version, batch_id): written last
+    <table>/commits/v=<n>/           (version, batch_id, bucket_width): written last
 
 A merge writes its buckets and its manifest first and its commit row last.
 Readers follow the manifest of the highest committed version, so a merge
@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_COMMIT_SCHEMA = StructType([StructField("version", LongType()), StructField("batch_id", StringType())])
+_COMMIT_SCHEMA = StructType(
+    [StructField("version", LongType()), StructField("batch_id", StringType()), StructField("bucket_width", LongType())]
+)
 _MANIFEST_SCHEMA = StructType([StructField("bucket", LongType()), StructField("version", LongType())])
 DEFAULT_BUCKET_WIDTH = 1_000_000
 # Bucket of rows whose key is NULL: below every key range.
@@ -86,8 +88,13 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str, batch_id: str,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> bool:
-    """Merge one batch into the table by ``key``; False if it was already merged."""
+    """Merge one batch into the table by ``key``; False if it was already merged.
+
+    A table keeps the bucket width of its first merge; another one is refused.
+    """
     commits = _commits(spark, table_dir)
+    if commits and commits[-1]["bucket_width"] != bucket_width:
+        raise ValueError(f"the table has buckets of {commits[-1]['bucket_width']} keys, not {bucket_width}")
     if any(c["batch_id"] == batch_id for c in commits):
         return False
     last = commits[-1]["version"] if commits else None
@@ -102,6 +109,8 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
     if current_paths:
         rows = spark.read.schema(batch.schema).parquet(*current_paths).unionByName(batch)
     merged = one_row_per_key(rows, key).withColumn("bucket", bucket)
+    # Rows of a bucket meet before the write, so files follow the data and not the number of tasks.
+    merged = merged.hint("rebalance", "bucket")
     merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table_dir, "data", f"v={version}"))
 
     new_manifest = dict(manifest)
@@ -109,7 +118,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
     spark.createDataFrame(sorted(new_manifest.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode(
         "overwrite"
     ).parquet(os.path.join(table_dir, "manifest", f"v={version}"))
-    spark.createDataFrame([(version, batch_id)], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(version, batch_id, bucket_width)], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         os.path.join(table_dir, "commits", f"v={version}")
     )
     return True
