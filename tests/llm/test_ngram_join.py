@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from tillroll.llm import linking
-from tillroll.llm.ngram_join import near_duplicates
+from tillroll.llm.ngram_join import drop_near_duplicates, near_duplicates
 
 
 def brute_force(rows, words, percent):
@@ -73,6 +73,23 @@ def test_empty_table_and_extra_columns(spark):
     assert [tuple(r) for r in got] == [(1, 2, 1), (1, 2, 1), (None, 1, None), (None, 2, 1)]
 
 
+def test_rows_that_repeat_an_id_are_compared_by_their_own_text(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "xyz"]
+    rows = [(3, texts[0] + " end"), (5, texts[0]), (5, texts[1]), (9, texts[1] + " end"), (7, texts[2])]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 5), (7, 7), (9, 5)]
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b = (" ".join(f"{name}{k}" for k in range(60)) for name in "xy")
+    rows = [(3, a, 1), (5, a + " end", 2), (5, b, 3), (5, b, 3), (None, b, 4), (8, None, 5), (9, None, 6), (4, "", 7), (4, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    got = drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(r["row"] for r in got.collect()) == [1, 3, 5, 6, 7, 7]
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101)], "a long, b long")
     got = {r.id: r.component for r in linking.components(links).collect()}

@@ -86,13 +86,14 @@ def _describe(words: int, percent: int) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
+                    batch.column("doc_id"),
                     pa.array(size, pa.int64()),
                     pa.array(one, pa.int64()),
                     pa.array(two, pa.int64()),
                     pa.array(sketch, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                names=["id", "size", "one", "two", "sketch", "signatures"],
+                names=["id", "doc_id", "size", "one", "two", "sketch", "signatures"],
             )
 
     return run
@@ -109,27 +110,20 @@ def _sets(words: int) -> Callable:
     return run
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
+def _linked(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """What ``near_duplicates`` returns, by ``id`` and ``row``, a hash of id and text, with each row's ``group``.
 
-    Returns one row per input row: the id, ``n_shingles`` (size of its set)
-    and ``component_id``, the smallest id reachable over links. Words are
-    runs of non-blank characters with A to Z lower-cased. A text with fewer
-    words than ``words`` is one n-gram. Null, empty and blank texts have no
-    n-grams and are linked with nothing. Equal sets form one class before
-    anything is compared, so exact copies cost nothing. Rows that repeat an
-    id count as linked; a row with a null id has a null component unless it
-    equals a row with one. Other columns are ignored.
+    Links run between rows, not ids, so rows that repeat an id with another text are compared like all others.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    own_id = F.col(id_col).cast("long")
+    rows = docs.select(F.xxhash64(own_id, text_col).alias("id"), own_id.alias("doc_id"), F.col(text_col).alias("text"))
     described = rows.mapInArrow(
         _describe(words, percent),
-        "id long, size long, one long, two long, sketch array<long>, signatures array<long>",
+        "id long, doc_id long, size long, one long, two long, sketch array<long>, signatures array<long>",
     ).checkpoint()
     key = ["size", "one", "two"]
-    classes = described.where("size > 0").groupBy(key).agg(F.min("id").alias("first")).checkpoint()
+    classes = described.where("size > 0").groupBy(key).agg(F.min("id").alias("first"), F.min("doc_id").alias("least"))
+    classes = classes.checkpoint()
     # One row stands for each class; its signatures are those of all its copies.
     standing = matching(described, classes.select(F.col("first").alias("id"), "one").checkpoint(), ["id", "one"])
     members = standing.select(F.explode("signatures").alias("signature"), "id")
@@ -140,7 +134,7 @@ def near_duplicates(
 
     def verify(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-        sets = matching(rows, ids, "id").mapInArrow(_sets(words), "id long, shingles array<long>")
+        sets = matching(rows.select("id", "text"), ids, "id").mapInArrow(_sets(words), "id long, shingles array<long>")
         sets = sets.checkpoint()
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a").join(
             sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b"
@@ -150,14 +144,56 @@ def near_duplicates(
         return both.where(100 * shared >= percent * union).select("a", "b")
 
     joined = link_groups(members, describe, verify, unit=100 + percent).withColumnRenamed("id", "first")
-    reached = classes.join(joined, "first", "left")
-    reached = reached.select(*key, F.coalesce("component", "first").alias("component")).checkpoint()
-    return (
-        described.select("id", *key)
-        .join(reached, key, "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.col("size").alias("n_shingles"),
-            F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
-        )
+    joined = joined.join(classes.select("first", "least"), "first").checkpoint()
+    lowest = joined.groupBy("component").agg(F.min("least").alias("lowest")).checkpoint()
+    joined = matching(joined.select("first", "component"), lowest, "component", "inner")
+    reached = classes.join(joined, "first", "left").select(
+        *key, F.coalesce("component", "first").alias("group"), F.coalesce("lowest", "least").alias("lowest")
+    )
+    return described.select("id", "doc_id", *key).join(reached.checkpoint(), key, "left").select(
+        F.col("doc_id").alias("id"),
+        F.col("id").alias("row"),
+        F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"),
+        "group",
     )
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per input row: the id, ``n_shingles`` (size of its set)
+    and ``component_id``, the smallest id reachable over links. Words are
+    runs of non-blank characters with A to Z lower-cased. A text with fewer
+    words than ``words`` is one n-gram. Null, empty and blank texts have no
+    n-grams and are linked with nothing. Equal sets form one class before
+    anything is compared, so exact copies cost nothing. Rows that repeat an
+    id are linked only if their texts are similar. A row with a null id has a
+    null component unless it is linked with a row that has one. Other columns
+    are ignored.
+    """
+    linked = _linked(docs, id_col, text_col, words, percent)
+    return linked.select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Keep one document of each group that ``near_duplicates`` links, with all its columns.
+
+    The one with the smallest id stays (null ids come last). Of rows that
+    repeat both id and text one stays. Texts without words all stay.
+    """
+    linked = _linked(docs, id_col, text_col, words, percent).where("n_shingles > 0").checkpoint()
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    stays = linked.groupBy("group").agg(F.min(order).getField("row").alias("stays"), F.count("*").alias("n"))
+    stays = stays.where("n > 1").select("group", "stays").checkpoint()
+    copies = matching(linked.select("row", "group"), stays, "group", "inner")
+    gone = copies.where("row != stays").select("row").distinct().checkpoint()
+    again = copies.where("row = stays").groupBy("row").count().where("count > 1").select("row").checkpoint()
+
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col).cast("long"), text_col).alias("row"))
+    once = matching(rows, again, "row").dropDuplicates(["row"])
+    return matching(rows, gone.union(again).checkpoint(), "row", "left_anti").union(once).select("doc.*")
