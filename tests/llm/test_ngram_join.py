@@ -62,9 +62,22 @@ def test_groups_match_brute_force(spark):
 def test_groups_larger_than_a_block_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
     monkeypatch.setattr(linking, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(linking, "PAIRS_EACH", 1)
     check(spark, varied_copies(2, 2, 90, [120]), 5, 80)
 
 
+def test_few_pairs_give_every_row_a_partner():
+    r = np.random.default_rng(3)
+    for rows in (2, 9, 60):
+        a, b = np.triu_indices(rows, 1)
+        some = r.random(len(a)) < 0.4
+        some[0] = True
+        a, b = a[some], b[some]
+        chosen = linking._stars(a, b, rows)
+        assert len(chosen) < rows
+        assert set(a[chosen]) | set(b[chosen]) == set(a) | set(b)
+
+
 def test_empty_table_and_extra_columns(spark):
     schema = "doc_id long, text string, id int, size int, component string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -6,10 +6,12 @@ verified on the full rows by the caller.
 
 Groups of near copies can be huge, so the first pass compares each row only
 with the first row of each of its signatures, and keeps the closest. Once
-those links are verified and joined into components, the second pass looks
-only at signatures that still span several components, and proposes every
-close pair across them. No link between different components is missed, and
-pairs inside one component never matter.
+those links are verified and joined into components, later passes look only at
+signatures that still span several components, and propose close pairs across
+them. A group with very many such pairs is first joined through a few of its
+rows, so that few pairs are left when the last pass proposes every one. No link
+between different components is missed, and pairs inside one component never
+matter.
 """
 
 from __future__ import annotations
@@ -27,6 +29,12 @@ BROADCAST_ROWS = 1_000_000
 #: Rows of one signature that are compared in one piece; more are split into blocks.
 BLOCK_ROWS = 512
 
+#: Close pairs per row that are proposed at once, before the last pass.
+PAIRS_EACH = 8
+
+#: Passes over groups that still span several components. The last one proposes every close pair.
+PASSES = 3
+
 #: Bits of the sketch of a small set.
 LEAST_BITS = 512
 
@@ -90,20 +98,40 @@ def _apart(one: Column, two: Column) -> Column:
     return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
 
 
-def _close_pairs(unit: int) -> Callable:
-    """Close pairs across components among the members of each row's group; see link_groups."""
+def _stars(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
+    """Of the pairs (a, b) among so many rows, the places of a few that give each row a partner.
+
+    The row with most partners takes them all, then the one with most of the remaining rows, and so on.
+    """
+    at = np.full((rows, rows), -1, dtype=np.int64)
+    at[a, b] = at[b, a] = np.arange(len(a))
+    near, chosen = at >= 0, []
+    alone = near.any(axis=1)
+    while alone.any():
+        hub = near[:, alone].sum(axis=1).argmax()
+        chosen.append(at[hub, near[hub] & alone])
+        alone &= ~near[hub]
+        alone[hub] = False
+    return np.concatenate(chosen)
+
+
+def _close_pairs(unit: int, most: int | None) -> Callable:
+    """Close pairs across components among the members of each row's group; see link_groups.
+
+    Groups with more than ``most`` pairs per member give only some, and their signature in a row without a pair.
+    """
 
-    def pairs_of(members: pa.StructArray, sizes: np.ndarray, crossed: np.ndarray, words: int) -> Iterator[np.ndarray]:
-        """Pairs inside groups of these sizes, by the first ``words`` words that their sketches fold to."""
-        ids, reach, comps, side = (members.field(n).to_numpy() for n in ("id", "reach", "component", "block"))
-        bits = np.empty((len(ids), words), dtype=np.uint64)
+    def pairs_of(members: pa.StructArray, sizes: np.ndarray, crossed: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of close pairs inside groups of these sizes, by the first ``words`` words that their sketches fold to."""
+        reach, comps, side = (members.field(n).to_numpy() for n in ("reach", "component", "block"))
+        bits = np.empty((len(reach), words), dtype=np.uint64)
         for k, sketch in enumerate(members.field("sketch")):
             own = sketch.values.to_numpy().view(np.uint64)
             while len(own) > words:
                 own = own[: len(own) // 2] ^ own[len(own) // 2 :]
             bits[k] = own
         end, crossed = np.repeat(np.cumsum(sizes), sizes), np.repeat(crossed, sizes)
-        a, step = np.arange(len(ids)), 1
+        a, step, found = np.arange(len(reach)), 1, [np.empty((2, 0), dtype=np.int64)]
         while len(a := a[a + step < end[a]]):
             b = a + step
             keep = (comps[a] != comps[b]) & (~crossed[a] | (side[a] != side[b]))
@@ -111,21 +139,41 @@ def _close_pairs(unit: int) -> Callable:
             for lo in range(0, len(x), 1 << 14):
                 p, q = x[lo : lo + (1 << 14)], y[lo : lo + (1 << 14)]
                 near = unit * np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= reach[p] + reach[q]
-                yield np.sort(np.stack([ids[p[near]], ids[q[near]]], axis=1), axis=1)
+                found.append(np.stack([p[near], q[near]]))
             step += 1
+        x, y = np.concatenate(found, axis=1)
+        return x, y
+
+    def fewer(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs to propose now, and which groups have more."""
+        group, first = np.repeat(np.arange(len(sizes)), sizes)[x], np.cumsum(sizes) - sizes
+        many = np.bincount(group, minlength=len(sizes)) > most * sizes
+        keep = ~many[group]
+        for g in np.flatnonzero(many):
+            own = np.flatnonzero(group == g)
+            keep[own[_stars(x[own] - first[g], y[own] - first[g], int(sizes[g]))]] = True
+        return keep, many
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, found = batch.column("members"), [np.empty((0, 2), dtype=np.int64)]
-            sizes = np.diff(groups.offsets.to_numpy())
+            groups, found, left = batch.column("members"), [np.empty((0, 2), dtype=np.int64)], []
+            sizes, signatures = np.diff(groups.offsets.to_numpy()), batch.column("signature").to_numpy()
             members, crossed = groups.flatten(), batch.column("crossed").to_numpy(zero_copy_only=False)
             words = np.diff(members.field("sketch").offsets.to_numpy())
             least = np.minimum.reduceat(words, np.cumsum(sizes) - sizes) if len(sizes) else sizes
             for n in np.unique(least):
                 own = least == n
-                found += pairs_of(members.filter(pa.array(np.repeat(own, sizes))), sizes[own], crossed[own], int(n))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                part = members.filter(pa.array(np.repeat(own, sizes)))
+                x, y = pairs_of(part, sizes[own], crossed[own], int(n))
+                if most is not None:
+                    keep, many = fewer(x, y, sizes[own])
+                    x, y = x[keep], y[keep]
+                    left += signatures[own][many].tolist()
+                ids = part.field("id").to_numpy()
+                found.append(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1))
+            pairs, none = np.unique(np.concatenate(found), axis=0), [None] * len(left)
+            columns = ([*pairs[:, 0].tolist(), *none], [*pairs[:, 1].tolist(), *none], [None] * len(pairs) + left)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "signature"])
 
     return compare
 
@@ -160,23 +208,32 @@ def link_groups(
     closest = stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = verify(closest.checkpoint(), items).checkpoint()
 
-    joined = components(links).checkpoint()
-    labelled = members.select("signature", "id").join(joined, "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    spread = labelled.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
-    )
-    spread = spread.where("low < high").select("signature", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rest = matching(labelled, spread.checkpoint(), "signature", "inner").join(items, "id")
-    rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    packed = rest.groupBy("signature", "block").agg(
-        F.collect_list(F.struct("id", "reach", "sketch", "component", "block")).alias("members"),
-        F.first("blocks").alias("blocks"),
-    ).checkpoint()
-    alone = packed.where("size(members) > 1").select("members", F.lit(False).alias("crossed"))
-    split = packed.where("blocks > 1")
-    other = split.select("signature", F.col("block").alias("other"), F.col("members").alias("more"))
-    across = split.join(other, "signature").where("block < other")
-    across = across.select(F.concat("members", "more").alias("members"), F.lit(True).alias("crossed"))
-    found = alone.union(across).mapInArrow(_close_pairs(unit), "a long, b long").distinct().checkpoint()
-    return components(links.union(verify(found, items)))
+    members = members.select("signature", "id")
+    for turn in range(1, PASSES + 1):
+        last = turn == PASSES
+        labelled = members.join(components(links).checkpoint(), "id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+        spread = labelled.groupBy("signature").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+        )
+        spread = spread.where("low < high").select("signature", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+        rest = matching(labelled, spread.checkpoint(), "signature", "inner").join(items, "id")
+        rest = rest.withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), "blocks").cast("int"))
+        packed = rest.groupBy("signature", "block").agg(
+            F.collect_list(F.struct("id", "reach", "sketch", "component", "block")).alias("members"),
+            F.first("blocks").alias("blocks"),
+        ).checkpoint()
+        split = packed.where("blocks > 1")
+        compared = packed.where("size(members) > 1").select("signature", "members", F.lit(False).alias("crossed"))
+        if last:
+            other = split.select("signature", F.col("block").alias("other"), F.col("members").alias("more"))
+            across = split.join(other, "signature").where("block < other")
+            compared = compared.union(across.select("signature", F.concat("members", "more"), F.lit(True)))
+        found = compared.mapInArrow(_close_pairs(unit, None if last else PAIRS_EACH), "a long, b long, signature long")
+        found = found.distinct().checkpoint()
+        links = links.union(verify(found.where("a IS NOT NULL").select("a", "b"), items)).checkpoint()
+        left = found.where("a IS NULL").select("signature").union(split.select("signature")).distinct().checkpoint()
+        if left.isEmpty():
+            break
+        members = matching(members, left, "signature")
+    return components(links)
