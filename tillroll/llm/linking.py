@@ -7,11 +7,11 @@ verified on the full rows by the caller.
 Groups of near copies can be huge, so the first pass compares each row only
 with the first row of each of its signatures, and keeps the closest. Once
 those links are verified and joined into components, later passes look only at
-signatures that still span several components, and propose close pairs across
-them. A group with very many such pairs is first joined through a few of its
-rows, so that few pairs are left when the last pass proposes every one. No link
-between different components is missed, and pairs inside one component never
-matter.
+signatures that still span several components. At first each row enters just
+the largest of its groups, and a group with very many close pairs is joined
+through a few of its rows. Little is left when the last pass takes all those
+signatures and proposes every close pair across components. No link between
+different components is missed, and pairs inside one component never matter.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def _stars(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
 def _close_pairs(unit: int, most: int | None) -> Callable:
     """Close pairs across components among the members of each row's group; see link_groups.
 
-    Groups with more than ``most`` pairs per member give only some, and their signature in a row without a pair.
+    Groups with more than ``most`` pairs per member give only a few of them.
     """
 
     def pairs_of(members: pa.StructArray, sizes: np.ndarray, crossed: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,20 +144,20 @@ def _close_pairs(unit: int, most: int | None) -> Callable:
         x, y = np.concatenate(found, axis=1)
         return x, y
 
-    def fewer(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs to propose now, and which groups have more."""
+    def fewer(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which pairs to propose now."""
         group, first = np.repeat(np.arange(len(sizes)), sizes)[x], np.cumsum(sizes) - sizes
         many = np.bincount(group, minlength=len(sizes)) > most * sizes
         keep = ~many[group]
         for g in np.flatnonzero(many):
             own = np.flatnonzero(group == g)
             keep[own[_stars(x[own] - first[g], y[own] - first[g], int(sizes[g]))]] = True
-        return keep, many
+        return keep
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, found, left = batch.column("members"), [np.empty((0, 2), dtype=np.int64)], []
-            sizes, signatures = np.diff(groups.offsets.to_numpy()), batch.column("signature").to_numpy()
+            groups, found = batch.column("members"), [np.empty((0, 2), dtype=np.int64)]
+            sizes = np.diff(groups.offsets.to_numpy())
             members, crossed = groups.flatten(), batch.column("crossed").to_numpy(zero_copy_only=False)
             words = np.diff(members.field("sketch").offsets.to_numpy())
             least = np.minimum.reduceat(words, np.cumsum(sizes) - sizes) if len(sizes) else sizes
@@ -166,14 +166,12 @@ def _close_pairs(unit: int, most: int | None) -> Callable:
                 part = members.filter(pa.array(np.repeat(own, sizes)))
                 x, y = pairs_of(part, sizes[own], crossed[own], int(n))
                 if most is not None:
-                    keep, many = fewer(x, y, sizes[own])
+                    keep = fewer(x, y, sizes[own])
                     x, y = x[keep], y[keep]
-                    left += signatures[own][many].tolist()
                 ids = part.field("id").to_numpy()
                 found.append(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1))
-            pairs, none = np.unique(np.concatenate(found), axis=0), [None] * len(left)
-            columns = ([*pairs[:, 0].tolist(), *none], [*pairs[:, 1].tolist(), *none], [None] * len(pairs) + left)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "signature"])
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return compare
 
@@ -208,32 +206,31 @@ def link_groups(
     closest = stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = verify(closest.checkpoint(), items).checkpoint()
 
-    members = members.select("signature", "id")
     for turn in range(1, PASSES + 1):
         last = turn == PASSES
-        labelled = members.join(components(links).checkpoint(), "id", "left")
+        labelled = members.select("signature", "id").join(components(links).checkpoint(), "id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "id"))
         spread = labelled.groupBy("signature").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
         )
-        spread = spread.where("low < high").select("signature", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-        rest = matching(labelled, spread.checkpoint(), "signature", "inner").join(items, "id")
+        spread = spread.where("low < high").select("signature", "n").checkpoint()
+        rest = matching(labelled, spread, "signature", "inner")
+        if not last:
+            rest = rest.groupBy("id", "component").agg(F.max(F.struct("n", "signature")).alias("largest"))
+            rest = rest.select("id", "component", "largest.*")
+        blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+        rest = rest.join(items, "id").withColumn("blocks", blocks)
         rest = rest.withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), "blocks").cast("int"))
         packed = rest.groupBy("signature", "block").agg(
             F.collect_list(F.struct("id", "reach", "sketch", "component", "block")).alias("members"),
             F.first("blocks").alias("blocks"),
-        ).checkpoint()
-        split = packed.where("blocks > 1")
-        compared = packed.where("size(members) > 1").select("signature", "members", F.lit(False).alias("crossed"))
+        )
+        compared = packed.where("size(members) > 1").select("members", F.lit(False).alias("crossed"))
         if last:
+            split = packed.where("blocks > 1")
             other = split.select("signature", F.col("block").alias("other"), F.col("members").alias("more"))
             across = split.join(other, "signature").where("block < other")
-            compared = compared.union(across.select("signature", F.concat("members", "more"), F.lit(True)))
-        found = compared.mapInArrow(_close_pairs(unit, None if last else PAIRS_EACH), "a long, b long, signature long")
-        found = found.distinct().checkpoint()
-        links = links.union(verify(found.where("a IS NOT NULL").select("a", "b"), items)).checkpoint()
-        left = found.where("a IS NULL").select("signature").union(split.select("signature")).distinct().checkpoint()
-        if left.isEmpty():
-            break
-        members = matching(members, left, "signature")
+            compared = compared.union(across.select(F.concat("members", "more"), F.lit(True)))
+        found = compared.mapInArrow(_close_pairs(unit, None if last else PAIRS_EACH), "a long, b long")
+        links = links.union(verify(found.distinct().checkpoint(), items)).checkpoint()
     return components(links)
