@@ -11,13 +11,14 @@ import os
 import duckdb
 import pytest
 
-from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stores
+from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stock, stores
 from tillroll.plans import dashboard, ingest, jobs
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import monitor
 
-TABLES = ["transactions", "order_details", "customers", "products", "stores", "suppliers", "shipments"]
-MODULES = [quality, revenue, rfm, customers, cohorts, products, stores, logistics, ingest, dashboard,
+TABLES = ["transactions", "order_details", "customers", "products", "stores", "suppliers", "shipments",
+          "payment_receipts", "shipment_terms", "stock_lots", "stock_movements"]
+MODULES = [quality, revenue, rfm, customers, cohorts, products, stores, stock, logistics, ingest, dashboard,
            stream_ingest, monitor]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import days_between, difference, folded, is_eligible, money_sum, ratio
+from tillroll.functions.measures import date_literal, days_between, difference, folded, is_eligible, money_sum, ratio
 
 # Channels whose orders are shipped to the customer.
 ONLINE_CHANNELS = ("Mobile App", "Website", "Third-Party Delivery")
@@ -238,3 +238,36 @@ SELECT region, supplier_type, count(*) AS parcels,
        {S.ratio("count(*) FILTER (WHERE s IN ('delayed', 'lost'))", 'count(*)', 100)} AS late_or_lost_pct
 FROM d GROUP BY region, supplier_type
 """
+
+
+def on_time_delivery(shipments: DataFrame, terms: DataFrame, as_of) -> DataFrame:
+    """Per supplier: parcels due before ``as_of``, how many arrived by the promised date, and shipping cost.
+
+    Due parcels that are lost, returned or still on their way are not on time. Re-sent rows count once.
+    """
+    parcels = shipments.dropDuplicates(["shipment_id"]).join(terms, "shipment_id", "left")
+    due = F.col("promised_date") < date_literal(as_of)
+    arrived = (folded("delivery_status") == "delivered") & (F.col("delivery_date") <= F.col("promised_date"))
+    per = parcels.groupBy("supplier_id").agg(
+        F.count_if(due).alias("due_parcels"),
+        F.count_if(due & arrived).alias("on_time_parcels"),
+        money_sum("shipping_cost").alias("shipping_cost"),
+        F.count("shipping_cost").alias("_charged"),
+    )
+    return per.select(
+        "supplier_id", "due_parcels", "on_time_parcels",
+        ratio("on_time_parcels", "due_parcels", factor=100).alias("on_time_pct"),
+        "shipping_cost", ratio("shipping_cost", "_charged").alias("cost_per_parcel"),
+    )
+
+
+ON_TIME_DELIVERY_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (shipment_id) * FROM shipments),
+g AS (SELECT supplier_id, count(*) FILTER (WHERE promised_date < DATE '2027-01-01') AS due,
+             count(*) FILTER (WHERE promised_date < DATE '2027-01-01' AND delivery_date <= promised_date
+                              AND lower(trim(delivery_status, ' ')) = 'delivered') AS on_time,
+             {S.money('sum(shipping_cost)')} AS cost, count(shipping_cost) AS charged
+      FROM s LEFT JOIN shipment_terms t ON t.shipment_id = s.shipment_id GROUP BY supplier_id)
+SELECT supplier_id, due, on_time, {S.ratio('on_time', 'due', 100)} AS on_time_pct, cost,
+       {S.ratio('cost', 'charged')} AS cost_per_parcel FROM g
+"""

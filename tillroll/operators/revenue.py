@@ -585,3 +585,36 @@ SELECT n AS payments_per_order, count(*) AS orders,
        count(*) FILTER (WHERE methods >= 2) AS multi_method_orders, {S.money('sum(paid)')} AS paid_amount
 FROM o GROUP BY n
 """
+
+
+def month_end_restatement(tx: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Net revenue per month as known when the month ended, and with the payments received later.
+
+    Copies of a payment count once. A payment without a known time of receipt counts as received in time.
+    """
+    paid = tx.filter(is_eligible("payment_status") & F.col("transaction_date").isNotNull())
+    paid = paid.select("transaction_id", "transaction_date", "amount", "refund_amount").dropDuplicates(["transaction_id"])
+    month = month_start("transaction_date")
+    late = F.coalesce(F.col("received_at") >= F.add_months(month, 1).cast("timestamp_ntz"), F.lit(False))
+    net = F.coalesce("amount", F.lit(0)) - F.coalesce("refund_amount", F.lit(0))
+    per = paid.join(receipts, "transaction_id", "left").groupBy(month.alias("_month")).agg(
+        money_sum(F.when(late, 0).otherwise(net)).alias("reported_net_revenue"),
+        F.count_if(late).alias("late_payments"),
+        money_sum(net).alias("final_net_revenue"),
+    )
+    change = difference("final_net_revenue", "reported_net_revenue")
+    return per.select(
+        month_label("_month").alias("sales_month"), "reported_net_revenue", "late_payments", "final_net_revenue",
+        ratio(change, "reported_net_revenue", factor=100).cast("decimal(28,2)").alias("restated_pct"),
+    )
+
+
+MONTH_END_RESTATEMENT_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (transaction_id) * FROM ({S.ELIGIBLE_TX}) WHERE transaction_date IS NOT NULL),
+n AS (SELECT {S.month('transaction_date')} AS sales_month, coalesce(amount, 0) - coalesce(refund_amount, 0) AS net,
+             coalesce({S.month('received_at')} > {S.month('transaction_date')}, false) AS late
+      FROM p LEFT JOIN payment_receipts r ON r.transaction_id = p.transaction_id),
+g AS (SELECT sales_month, {S.money('coalesce(sum(net) FILTER (WHERE NOT late), 0)')} AS reported,
+             count(*) FILTER (WHERE late) AS late_payments, {S.money('sum(net)')} AS final FROM n GROUP BY 1)
+SELECT sales_month, reported, late_payments, final, {S.ratio('final - reported', 'reported', 100)} AS restated_pct FROM g
+"""

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stores
+from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stock, stores
 from tillroll.plans import dashboard, ingest
 from tillroll.sources.tables import new_output_dir, read_table, table_glob
 from tillroll.streaming import ingest as stream_ingest
@@ -399,3 +399,32 @@ def category_channel_mix(spark, data_dir):
 
 def basket_size_by_channel(spark, data_dir):
     return products.basket_size_by_channel(read_table(spark, data_dir, "order_details"), _tx(spark, data_dir))
+
+
+def month_end_restatement(spark, data_dir):
+    return revenue.month_end_restatement(_raw_tx(spark, data_dir), read_table(spark, data_dir, "payment_receipts"))
+
+
+def on_time_delivery(spark, data_dir, as_of=ANALYSIS_DATE):
+    return logistics.on_time_delivery(
+        read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "shipment_terms"), as_of
+    )
+
+
+# Stock rooms
+
+
+def _stock(spark, data_dir):
+    return read_table(spark, data_dir, "stock_lots"), read_table(spark, data_dir, "stock_movements")
+
+
+def stock_on_hand(spark, data_dir, as_of=ANALYSIS_DATE):
+    return stock.stock_on_hand(*_stock(spark, data_dir), as_of)
+
+
+def stock_count_variance(spark, data_dir, as_of=ANALYSIS_DATE):
+    return stock.stock_count_variance(*_stock(spark, data_dir), as_of)
+
+
+def product_waste(spark, data_dir):
+    return stock.product_waste(read_table(spark, data_dir, "products"), *_stock(spark, data_dir))

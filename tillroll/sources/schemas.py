@@ -83,6 +83,29 @@ SHIPMENTS = _schema(
     ("delivery_status", StringType()),
 )
 
+PAYMENT_RECEIPTS = _schema(("transaction_id", LongType()), ("received_at", TimestampNTZType()))
+
+SHIPMENT_TERMS = _schema(("shipment_id", LongType()), ("promised_date", DateType()), ("shipping_cost", MONEY))
+
+STOCK_LOTS = _schema(
+    ("lot_id", LongType()),
+    ("store_id", LongType()),
+    ("product_id", LongType()),
+    ("supplier_id", LongType()),
+    ("received_date", DateType()),
+    ("best_before", DateType()),
+    ("units_received", IntegerType()),
+    ("unit_cost", MONEY),
+)
+
+STOCK_MOVEMENTS = _schema(
+    ("movement_id", LongType()),
+    ("lot_id", LongType()),
+    ("moved_at", TimestampNTZType()),
+    ("movement_type", StringType()),
+    ("units", IntegerType()),
+)
+
 SCHEMAS = {
     "transactions": TRANSACTIONS,
     "order_details": ORDER_DETAILS,
@@ -91,4 +114,8 @@ SCHEMAS = {
     "stores": STORES,
     "suppliers": SUPPLIERS,
     "shipments": SHIPMENTS,
+    "payment_receipts": PAYMENT_RECEIPTS,
+    "shipment_terms": SHIPMENT_TERMS,
+    "stock_lots": STOCK_LOTS,
+    "stock_movements": STOCK_MOVEMENTS,
 }
