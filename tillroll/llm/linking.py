@@ -33,7 +33,7 @@ BLOCK_ROWS = 512
 PAIRS_EACH = 8
 
 #: Passes over groups that still span several components. The last one proposes every close pair.
-PASSES = 3
+PASSES = 2
 
 #: Bits of the sketch of a small set.
 LEAST_BITS = 512
@@ -68,7 +68,6 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("v"), F.col("u")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = small.union(lowest).distinct().checkpoint()
