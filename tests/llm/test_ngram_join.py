@@ -66,6 +66,14 @@ def test_groups_larger_than_a_block_match_brute_force(spark, monkeypatch):
     check(spark, varied_copies(2, 2, 90, [120]), 5, 80)
 
 
+def test_rows_stored_twice_match_brute_force(spark):
+    rows = varied_copies(8, 150, 4, [40, 60], vocabulary=5000)
+    df = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    got = near_duplicates(df, words=4, percent=80).collect()
+    assert len(got) == 2 * len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, 4, 80)
+
+
 def test_few_pairs_give_every_row_a_partner():
     r = np.random.default_rng(3)
     for rows in (2, 9, 60):

@@ -126,6 +126,10 @@ def _linked(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     classes = classes.checkpoint()
     # One row stands for each class; its signatures are those of all its copies.
     standing = matching(described, classes.select(F.col("first").alias("id"), "one").checkpoint(), ["id", "one"])
+    # Rows that repeat id and text count once, or a group's signatures could look like those of another group.
+    again = standing.groupBy("id").count().where("count > 1").select("id").checkpoint()
+    once = matching(standing, again, "id").select("id", "signatures").dropDuplicates(["id"])
+    standing = matching(standing, again, "id", "left_anti").select("id", "signatures").union(once)
     members = standing.select(F.explode("signatures").alias("signature"), "id")
 
     def describe(ids: DataFrame) -> DataFrame:
