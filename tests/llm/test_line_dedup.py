@@ -32,7 +32,7 @@ def test_banded_distance_matches_the_full_table():
 
 
 def brute_force(docs, least, edits):
-    places = [(i, k, line) for i, text in docs for k, line in enumerate((text or "").split("\n")) if len(line) >= least]
+    places = [(i, k, line) for i, text in docs for k, line in enumerate((text or "").split("\n")) if line.strip()]
     lines = sorted({line for *_, line in places})
     group = {line: line for line in lines}
 
@@ -43,7 +43,7 @@ def brute_force(docs, least, edits):
 
     for n, a in enumerate(lines):
         for b in lines[n + 1 :]:
-            if abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
+            if min(len(a), len(b)) >= least and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
                 group[find(a)] = find(b)
     first = {}
     for i, k, line in sorted(places):
@@ -68,7 +68,9 @@ def test_documents_match_brute_force(spark):
 
 def test_odd_rows_and_empty_table(spark):
     line = "A line that is long enough to be looked at twice."
-    frame = spark.createDataFrame([(None, line), (5, line), (5, line), (4, "short"), (6, "short")], "doc_id long, text string")
+    blank = " \u3000\n\n \u3000"
+    rows = [(None, line), (5, line), (5, line), (4, "short"), (6, "short"), (7, blank)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(((r.doc_id, r.text) for r in drop_repeated_lines(frame).collect()), key=str)
-    assert got == sorted([(None, ""), (5, line), (5, line), (4, "short"), (6, "short")], key=str)
+    assert got == sorted([(None, ""), (5, line), (5, line), (4, "short"), (6, ""), (7, blank)], key=str)
     assert drop_repeated_lines(frame.limit(0)).count() == 0

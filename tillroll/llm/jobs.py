@@ -61,5 +61,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, with one occurrence left of every line of 40 characters or more."""
+    """All documents, with one occurrence left of every line that is not blank."""
     return drop_repeated_lines(_read(spark, data_dir, "documents"))

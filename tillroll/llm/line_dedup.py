@@ -24,6 +24,7 @@ from tillroll.llm.words import groups_of, mix
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_WHITE = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint32)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -45,6 +46,11 @@ class Lines:
         self.sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(terms, dtype=np.uint64)))
         self.back = _powers(_INVERSE, len(codes) + 1)
 
+    def written(self) -> np.ndarray:
+        """Which lines hold more than white space."""
+        shown = np.concatenate(([0], np.cumsum(~np.isin(self.codes, _WHITE))))
+        return shown[self.ends] > shown[self.starts]
+
     def hashes(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         return mix((self.sums[start + size] - self.sums[start]) * self.back[start] + size.astype(np.uint64))
 
@@ -112,7 +118,7 @@ def within(one: str, two: str, edits: int) -> bool:
 
 
 def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Callable:
-    """Lines of ``least`` characters or more: their places, or each once with its keys or its text."""
+    """The places of all lines that are not blank, or each of ``least`` characters or more once with its keys or its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +127,7 @@ def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Cal
                 part = batch.slice(a, b - a)
                 lines = Lines(part.column("text").to_pylist())
                 size = lines.ends - lines.starts
-                long = np.flatnonzero(size >= least)
+                long = np.flatnonzero(lines.written() if "at" in columns else size >= least)
                 line = lines.hashes(lines.starts[long], size[long]).view(np.int64)
                 if "at" in columns:
                     firsts = np.cumsum(lines.counts) - lines.counts
@@ -192,12 +198,13 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
 def drop_repeated_lines(
     docs: DataFrame, least: int = 40, edits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one occurrence of every line of ``least`` characters or more, and drop its copies and near copies.
+    """Keep one occurrence of every line that is not blank, and drop its copies.
 
-    Lines linked through others count as copies too. The occurrence in the
+    Near copies are dropped too among lines of ``least`` characters or more;
+    lines linked through others count as copies. The occurrence in the
     document with the smallest id stays (null ids come last), and the first in
     it. Returns all documents with all columns; only the text changes, and may
-    become empty. Lines end at a newline; shorter ones such as headings stay.
+    become empty. Lines end at a newline; blank ones stay.
     Rows with the same id and text are treated alike. Null texts stay null.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
