@@ -43,7 +43,8 @@ def brute_force(docs, least, edits):
 
     for n, a in enumerate(lines):
         for b in lines[n + 1 :]:
-            if min(len(a), len(b)) >= least and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
+            most = max(edits, max(len(a), len(b)) // 20)
+            if min(len(a), len(b)) >= least and abs(len(a) - len(b)) <= most and distance(a, b) <= most:
                 group[find(a)] = find(b)
     first = {}
     for i, k, line in sorted(places):
@@ -66,6 +67,22 @@ def test_documents_match_brute_force(spark):
     assert {row.doc_id: row.text for row in got.collect()} == brute_force(docs, 10, 2)
 
 
+def test_edits_grow_with_the_line(spark):
+    r = random.Random(4)
+    docs = []
+    for size in [58, 62, 79, 81, 98, 103, 119, 150, 230, 420]:
+        base = "".join(r.choices("abcdefgh ", k=size)).replace("  ", "ab")
+        docs.append(base)
+        for edits in (size // 20, size // 20 + 3):  # evenly spread, so that only short runs stay
+            line = list(base)
+            for k in range(edits):
+                line[(2 * k + 1) * size // (2 * edits)] = r.choice(["", "X", "Xé"])
+            docs.append("".join(line))
+    docs = list(enumerate(docs))
+    got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {row.doc_id: row.text for row in got.collect()} == brute_force(docs, 40, 2)
+
+
 def test_odd_rows_and_empty_table(spark):
     line = "A line that is long enough to be looked at twice."
     blank = " \u3000\n\n \u3000"

@@ -1,11 +1,20 @@
 """Remove lines that occur elsewhere, word for word or with a few edits.
 
-Near copies are found by a segment-partition join. A line is cut into one
-segment more than edits are allowed, so a line within reach holds at least one
-segment unchanged, near its old place. Each line is filed under its segments
-and looks up the few substrings that could match a segment of a line of its
-own length or slightly shorter. Candidates are verified with a bit-parallel
-edit distance that only computes a band around the diagonal.
+How many edits near copies may be apart grows with the longer line. Near copies
+are found by a segment-partition join. A line is cut into one segment more than
+edits are allowed, so a line within reach holds at least one segment unchanged,
+near its old place. Each line is filed under its segments and looks up the few
+substrings that could match a segment of a line of its own length or slightly
+shorter.
+
+The substrings to look up grow with the cube of the edits, so longer lines are
+filed under some of their 14-character windows instead. Lines within reach have
+a known least number of windows in common. Each window is taken or left by its
+hash, at a rate that leaves 16 common ones on average in the worst case; that
+none is left has a chance of about one in ten million there.
+
+Candidates are verified with a bit-parallel edit distance that only computes a
+band around the diagonal.
 """
 
 from __future__ import annotations
@@ -26,6 +35,25 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _WHITE = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint32)
 
+#: Near copies may differ by one edit for so many characters of the longer line.
+SPACING = 20
+
+#: Most edits for which lines are cut into segments.
+SEGMENT_EDITS = 4
+
+#: Characters of a window, and how many common windows lines within reach are filed under on average, at least.
+WINDOW, COMMON = 14, 16
+
+
+def allowed(size: np.ndarray | int, edits: int) -> np.ndarray:
+    """How many edits two lines may be apart, by the length of the longer one; ``edits`` are always allowed."""
+    return np.maximum(edits, size // SPACING)
+
+
+def allowed_above(size: np.ndarray | int, edits: int) -> np.ndarray:
+    """The same for the longest line that a line of this length can be a near copy of."""
+    return allowed(size * SPACING // (SPACING - 1), edits)
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
@@ -70,16 +98,60 @@ def lookups(edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def segment_keys(lines: Lines, which: np.ndarray, edits: int) -> np.ndarray:
-    """One row of signatures for each chosen line."""
+def segment_keys(lines: Lines, which: np.ndarray, edits: int, looks: bool) -> np.ndarray:
+    """One row of signatures for each chosen line: its own segments, and what it looks up if it ``looks``."""
     start, size = lines.starts[which], (lines.ends - lines.starts)[which]
     keys = []
-    for shorter, k, shift in lookups(edits):
+    for shorter, k, shift in lookups(edits) if looks else [(0, k, 0) for k in range(edits + 1)]:
         length = size - shorter
         first, last = k * length // (edits + 1), (k + 1) * length // (edits + 1)
-        tag = mix(length.astype(np.uint64) * np.uint64(edits + 1) + np.uint64(k))
+        tag = mix((length.astype(np.uint64) << np.uint64(32)) + np.uint64((edits << 16) + k))
         keys.append(mix(lines.hashes(start + first + shift, last - first) ^ tag))
-    return np.stack(keys, axis=1).view(np.int64)
+    return np.stack(keys, axis=1)
+
+
+def window_keys(lines: Lines, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of long lines, and for each the place of its line in ``which``."""
+    start, size = lines.starts[which], (lines.ends - lines.starts)[which]
+    count = size - WINDOW + 1
+    owner = np.repeat(np.arange(len(which)), count)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + start[owner]
+    keys = lines.hashes(at, np.int64(WINDOW)) ^ mix(owner.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    # A window that a line holds several times counts as often: the first, the second and so on are told apart.
+    fresh = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
+    nth = np.arange(len(keys)) - np.repeat(fresh, np.diff(np.append(fresh, len(keys))))
+    keys = mix((keys ^ mix(owner.astype(np.uint64) + np.uint64(1))) + mix(nth.astype(np.uint64)))
+    shared = size * (1 - WINDOW / SPACING) - (WINDOW - 1)
+    taken = (keys >> np.uint64(11)) * 2.0**-53 < (COMMON / shared)[owner]
+    keys, owner = keys[taken], owner[taken]
+    # Lines of very different length are kept apart; one just below the next band is in both.
+    band, above = (np.floor(np.log(n) / np.log(1.5)).astype(np.uint64) for n in (size, size * SPACING // (SPACING - 1)))
+    both = (band != above)[owner]
+    tagged = [mix(keys ^ mix(band[owner] + np.uint64(1))), mix(keys ^ mix(above[owner] + np.uint64(1)))[both]]
+    return np.concatenate([owner, owner[both]]), np.concatenate(tagged)
+
+
+def signatures(lines: Lines, which: np.ndarray, edits: int) -> pa.ListArray:
+    """The distinct signatures of each chosen line; lines within reach have one in common."""
+    size = (lines.ends - lines.starts)[which]
+    own, above, most = allowed(size, edits), allowed_above(size, edits), max(edits, SEGMENT_EDITS)
+    long = np.flatnonzero(above > most)
+    owner, keys = window_keys(lines, which[long])
+    owners, found = [long[owner]], [keys]
+    for n in range(edits, most + 1):
+        for looks, rows in ((True, np.flatnonzero(own == n)), (False, np.flatnonzero((own < n) & (above >= n)))):
+            keys = segment_keys(lines, which[rows], n, looks)
+            owners.append(np.repeat(rows, keys.shape[1]))
+            found.append(keys.ravel())
+    owner, keys = np.concatenate(owners), np.concatenate(found)
+    order = np.lexsort((keys, owner))
+    owner, keys = owner[order], keys[order]
+    fresh = np.ones(len(keys), dtype=bool)
+    fresh[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    ends = np.concatenate(([0], np.cumsum(np.bincount(owner[fresh], minlength=len(which)))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[fresh].view(np.int64)))
 
 
 def within(one: str, two: str, edits: int) -> bool:
@@ -95,16 +167,16 @@ def within(one: str, two: str, edits: int) -> bool:
     one, two, spare = one[same:], two[same:], spare - same
     while spare > 0 and one[-1] == two[-1]:
         one, two, spare = one[:-1], two[:-1], spare - 1
+    codes = np.frombuffer(one.encode("utf-32-le"), dtype=np.uint32)
+    places = {c: int.from_bytes(np.packbits(codes == ord(c), bitorder="little").tobytes(), "little") for c in set(one) & set(two)}
     width = 2 * edits + 2
     full = (1 << width) - 1
     up, down = full ^ ((1 << (width - edits - 1)) - 1), 0  # rows 0 to edits of the first column
     apart, bottom = edits, width - 1
     for j, letter in enumerate(two, 1):
         top = j + edits - width  # the band's first row, as an index into one
-        match = 0
-        for r in range(max(0, -top), min(width, len(one) - top)):
-            if one[top + r] == letter:
-                match |= 1 << r
+        match = places.get(letter, 0)
+        match = (match >> top if top > 0 else match << -top) & full
         flat = ((((match & up) + up) ^ up) | match | down) & full
         right_up, right_down = down | (full & ~(flat | up)), flat & up
         if j + edits <= len(one):
@@ -141,33 +213,35 @@ def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Cal
                         spans = zip(lines.starts[chosen], lines.ends[chosen], strict=True)
                         flat = [lines.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans]
                     else:
-                        flat = list(segment_keys(lines, long[first], edits))
-                    arrays = [pa.array(line), pa.array(flat, columns["held"])]
+                        flat = signatures(lines, long[first], edits)
+                    arrays = [pa.array(line), flat if edits is not None else pa.array(flat, columns["held"])]
                 yield pa.RecordBatch.from_arrays(arrays, list(columns))
 
     return run
 
 
 def similar_lines(rows: DataFrame, least: int, edits: int) -> DataFrame:
-    """Components of lines linked by at most ``edits`` edits: id (the line's hash) and component."""
+    """Components of lines linked by as many edits as their length allows: id (the line's hash) and component."""
     keyed = rows.mapInArrow(_scan(least, edits, {"id": pa.int64(), "held": pa.list_(pa.int64())}), "id long, held array<long>")
-    members = keyed.dropDuplicates(["id"]).select(F.explode("held").alias("signature"), "id").distinct()
+    members = keyed.dropDuplicates(["id"]).checkpoint().select(F.explode("held").alias("signature"), "id")
 
     def describe(ids: DataFrame) -> DataFrame:
         found = rows.mapInArrow(_scan(least, None, {"id": pa.int64(), "held": pa.string()}), "id long, held string")
 
         def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sketches = []
+                sketches, reach = [], []
                 for line in batch.column("held").to_pylist():
                     codes = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-                    sketches.append(parity_sketch(mix(codes[:-1] << np.uint64(32) | codes[1:])))
-                sketches = pa.array(sketches, pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, sketches], ["id", "held", "sketch"])
+                    pairs = mix(codes[:-1] << np.uint64(32) | codes[1:])
+                    sketches.append(parity_sketch(mix(pairs[:-2] + mix(pairs[2:]))))
+                    reach.append(4 * int(allowed_above(len(line), edits)))
+                more = [pa.array(sketches, pa.list_(pa.int64())), pa.array(reach, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *more], ["id", "held", "sketch", "reach"])
 
-        # An edit changes at most four pairs of neighbouring characters; each side answers for half.
+        # An edit changes at most eight runs of four characters; each side answers for half.
         once = matching(found, ids, "id").dropDuplicates(["id"])
-        return once.mapInArrow(sketched, "id long, held string, sketch array<long>").withColumn("reach", F.lit(2 * edits))
+        return once.mapInArrow(sketched, "id long, held string, sketch array<long>, reach long")
 
     def verify(pairs: DataFrame, items: DataFrame) -> DataFrame:
         one, two = (items.select(F.col("id").alias(n), F.col("held").alias(f"line_{n}")) for n in "ab")
@@ -175,7 +249,7 @@ def similar_lines(rows: DataFrame, least: int, edits: int) -> DataFrame:
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), strict=True)
-                near = pa.array([within(x, y, edits) for x, y in texts], pa.bool_())
+                near = pa.array([within(x, y, int(allowed(max(len(x), len(y)), edits))) for x, y in texts], pa.bool_())
                 yield batch.select(["a", "b"]).filter(near)
 
         both = pairs.join(one, "a").join(two, "b").select("a", "b", "line_a", "line_b")
@@ -200,8 +274,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Keep one occurrence of every line that is not blank, and drop its copies.
 
-    Near copies are dropped too among lines of ``least`` characters or more;
-    lines linked through others count as copies. The occurrence in the
+    Near copies are dropped too among lines of ``least`` characters or more:
+    lines that are apart by one edit for 20 characters of the longer one, or by
+    ``edits`` if that is more. Lines linked through others count as copies. The occurrence in the
     document with the smallest id stays (null ids come last), and the first in
     it. Returns all documents with all columns; only the text changes, and may
     become empty. Lines end at a newline; blank ones stay.
