@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.centroids import cluster_vectors
+from tillroll.llm.collocations import collocations
 from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.fingerprints import exact_duplicates
 from tillroll.llm.html_blocks import extract_pages
+from tillroll.llm.language_id import predict_languages
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.line_quality import quality_scores
 from tillroll.llm.ngram_join import near_duplicates
@@ -63,3 +66,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with one occurrence left of every line that is not blank."""
     return drop_repeated_lines(_read(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose parts occur apart most rarely."""
+    return collocations(_read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the others."""
+    return predict_languages(_read(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embedding vectors, after ten rounds."""
+    return cluster_vectors(_read(spark, data_dir, "embeddings"))
