@@ -11,14 +11,16 @@ import os
 import duckdb
 import pytest
 
-from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stock, stores
-from tillroll.plans import dashboard, ingest, jobs
+from tillroll.operators import (
+    baskets, cohorts, customers, logistics, products, quality, revenue, rfm, sales, stock, stores,
+)
+from tillroll.plans import dashboard, ingest, jobs, warehouse
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import monitor
 
 TABLES = ["transactions", "order_details", "customers", "products", "stores", "suppliers", "shipments",
           "payment_receipts", "shipment_terms", "stock_lots", "stock_movements"]
-MODULES = [quality, revenue, rfm, customers, cohorts, products, stores, stock, logistics, ingest, dashboard,
+MODULES = [baskets, sales, warehouse, quality, revenue, rfm, customers, cohorts, products, stores, stock, logistics, ingest, dashboard,
            stream_ingest, monitor]
 
 
@@ -36,7 +38,7 @@ def _check_statements():
 CHECKS = _check_statements()
 # The write pipelines are slower; they run on the odd-rows tables only.
 PIPELINES = {"ingest_transactions", "ingest_customers", "upsert_transactions", "current_shipments",
-             "stream_ingest_transactions", "revenue_monitor", "publish_dashboard_tables"}
+             "stream_ingest_transactions", "revenue_monitor", "publish_dashboard_tables", "publish_warehouse"}
 
 
 def _norm(v):

@@ -14,6 +14,7 @@ from tillroll.sources.schemas import SHIPMENTS, TRANSACTIONS
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import monitor
+from tillroll.streaming.runs import run_with_restart
 
 
 def _tx_rows(ids, channel=" Website "):
@@ -137,3 +138,15 @@ def test_merge_rewrites_only_touched_key_ranges(spark, scratch):
     merge_batch(spark, table, newer, "transaction_id", "c", bucket_width=1_000_000)
     assert _manifest(spark, table, 2) == {0: 1, 5: 2}
     assert sorted(r[0] for r in read_current(spark, table, TRANSACTIONS).collect()) == [1, 2, 5_000_001, 5_000_002]
+
+
+def test_a_run_is_stopped_and_continues_from_its_checkpoint(spark, scratch, golden):
+    source = os.path.join(scratch, "feed")
+    golden["tx"].repartition(5).write.parquet(source)
+    target, ckpt = os.path.join(scratch, "clean"), os.path.join(scratch, "ckpt")
+    first, second = run_with_restart(lambda files: stream_ingest.start_ingest(spark, source, target, ckpt, files))
+    assert first.id == second.id and first.runId != second.runId
+    assert sum(p["numInputRows"] for p in second.recentProgress) < 13
+    assert _bag(spark.read.schema(TRANSACTIONS).parquet(target)) == _bag(clean_transactions(golden["tx"]))
+    got = monitor.restarted_revenue_monitor(spark, source, os.path.join(scratch, "mon"), os.path.join(scratch, "ckpt2"))
+    assert _bag(got) == _bag(monitor.present(monitor.running_totals(golden["tx"])))

@@ -246,3 +246,53 @@ CUSTOMER_360_SQL = rfm_ops.RFM_SCORES_CTE + f"""
 )
 SELECT p.*, c.rfm_total_score, c.customer_segment FROM p JOIN c USING (customer_id)
 """
+
+
+def winback_audience(customers: DataFrame, products: DataFrame, lines: DataFrame, tx: DataFrame, as_of, inactive_days: int = 90) -> DataFrame:
+    """Every usable address of customers whose last purchase is over ``inactive_days`` before ``as_of``.
+
+    An address is trimmed and lower-cased; it needs one ``@`` with something on
+    both sides. The favourite product has the most units in orders that the
+    customer paid for (ties: the smallest id). Lines are only read for inactive
+    customers, so busy accounts such as the guests' drop out before any join.
+    """
+    paid = tx.filter(is_eligible("payment_status") & F.col("customer_id").isNotNull())
+    away = (
+        paid.groupBy("customer_id")
+        .agg(F.max("transaction_date").cast("date").alias("_last"), money_sum("amount").alias("historical_spend"))
+        .withColumn("days_since_last_order", days_between("_last", date_literal(as_of)))
+        .filter(F.col("days_since_last_order") > inactive_days)
+    )
+    email = F.lower(F.trim("email"))
+    addresses = customers.select("customer_id", email.alias("email")).filter(F.col("email").rlike(r"\A[^@]+@[^@]+\z")).distinct()
+    reachable = addresses.join(away, "customer_id")
+
+    orders = paid.join(reachable.select("customer_id").distinct(), "customer_id").select("customer_id", "order_id").distinct()
+    units = (
+        lines.join(products.select("product_id").distinct(), "product_id")
+        .join(orders, "order_id")
+        .groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("_units"))
+    )
+    best = F.max(F.struct("_units", (-F.col("product_id")).alias("_id")))
+    favourite = units.groupBy("customer_id").agg(best.alias("_best"))
+    return reachable.join(favourite, "customer_id", "left").select(
+        "customer_id", "email", "days_since_last_order", "historical_spend",
+        (-F.col("_best._id")).alias("favourite_product_id"),
+    )
+
+
+WINBACK_AUDIENCE_SQL = f"""
+WITH e AS (SELECT * FROM ({S.ELIGIBLE_TX}) WHERE customer_id IS NOT NULL),
+a AS (SELECT customer_id, {S.money('sum(amount)')} AS historical_spend,
+             CAST(date_diff('day', CAST(max(transaction_date) AS DATE), DATE '2027-01-01') AS INTEGER) AS days
+      FROM e GROUP BY customer_id HAVING days > 90),
+m AS (SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS email FROM customers
+      WHERE length(email) - length(replace(email, '@', '')) = 1
+        AND length(split_part(trim(email, ' '), '@', 1)) > 0 AND length(split_part(trim(email, ' '), '@', 2)) > 0),
+u AS (SELECT o.customer_id, l.product_id, sum(l.quantity) AS units
+      FROM (SELECT DISTINCT customer_id, order_id FROM e) o JOIN order_details l ON l.order_id = o.order_id
+      WHERE l.product_id IN (SELECT product_id FROM products) GROUP BY ALL),
+f AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY units DESC, product_id) = 1)
+SELECT m.customer_id, m.email, a.days AS days_since_last_order, a.historical_spend, f.product_id AS favourite_product_id
+FROM m JOIN a ON a.customer_id = m.customer_id LEFT JOIN f ON f.customer_id = m.customer_id
+"""

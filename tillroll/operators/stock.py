@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
 from tillroll.functions.measures import MONEY_SUM, date_literal, folded, money_sum, ratio
+from tillroll.operators.demand import sold_orders
 
 OUTGOING = ("issue", "waste", "return")
 
@@ -149,3 +150,42 @@ SELECT p.product_id, p.product_name, CAST(received AS BIGINT) AS units_received,
        {S.ratio('coalesce(wasted, 0)', 'received', 100)} AS waste_pct, {S.money('coalesce(cost, 0)')} AS waste_cost
 FROM r JOIN products p ON p.product_id = r.product_id LEFT JOIN w ON w.product_id = r.product_id
 """
+
+
+def stock_cover(products: DataFrame, lots: DataFrame, movements: DataFrame, lines: DataFrame, tx: DataFrame, as_of, window: int = 28) -> DataFrame:
+    """Per product: usable units in all stock rooms, units sold in the last ``window`` days, and how long the stock lasts.
+
+    Lots past their date at ``as_of`` are not usable. An order is sold on the
+    day of its earliest eligible payment. Every product of the catalog has a
+    row; without sales the cover is NULL.
+    """
+    start = F.date_sub(date_literal(as_of), window)
+    held = stock_on_hand(lots, movements, as_of).groupBy("product_id").agg(
+        F.sum(F.col("units_on_hand") - F.col("expired_units")).alias("_usable")
+    )
+    day = F.col("sold_at").cast("date")
+    recent = sold_orders(tx).filter((day >= start) & (day < date_literal(as_of)))
+    sold = lines.join(recent, "order_id").groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
+    rows = products.select("product_id", "product_name").join(held, "product_id", "left").join(sold, "product_id", "left")
+    return rows.select(
+        "product_id", "product_name",
+        F.coalesce("_usable", F.lit(0)).cast("long").alias("usable_units"),
+        F.coalesce("_sold", F.lit(0)).cast("long").alias("units_sold"),
+    ).withColumn(
+        "days_of_cover", F.when(F.col("units_sold") > 0, ratio("usable_units", "units_sold", factor=window)).cast(MONEY_SUM)
+    )
+
+
+STOCK_COVER_SQL = f"""
+WITH {_MOVES},
+h AS (SELECT l.product_id, sum(coalesce((SELECT max_by(final, era) FROM b WHERE b.lot_id = l.lot_id), l.units_received)) AS usable
+      FROM stock_lots l WHERE l.received_date < DATE '2027-01-01' AND coalesce(l.best_before >= DATE '2027-01-01', true)
+      GROUP BY l.product_id),
+o AS (SELECT order_id FROM ({S.ELIGIBLE_TX}) GROUP BY order_id
+      HAVING CAST(min(transaction_date) AS DATE) BETWEEN DATE '2026-12-04' AND DATE '2026-12-31'),
+s AS (SELECT product_id, sum(quantity) AS sold FROM order_details WHERE order_id IN (SELECT order_id FROM o) GROUP BY product_id)
+SELECT p.product_id, p.product_name, CAST(coalesce(usable, 0) AS BIGINT) AS usable_units,
+       CAST(coalesce(sold, 0) AS BIGINT) AS units_sold,
+       CASE WHEN sold > 0 THEN {S.ratio('coalesce(usable, 0)', 'sold', 28)} END AS days_of_cover
+FROM products p LEFT JOIN h ON h.product_id = p.product_id LEFT JOIN s ON s.product_id = p.product_id
+"""

@@ -11,8 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cohorts, customers, logistics, products, quality, revenue, rfm, stock, stores
-from tillroll.plans import dashboard, ingest
+from tillroll.operators import (
+    baskets, churn, cohorts, customers, demand, logistics, products, quality, revenue, rfm, sales, stock, stores,
+)
+from tillroll.plans import dashboard, ingest, warehouse
 from tillroll.sources.tables import new_output_dir, read_table, table_glob
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import monitor
@@ -20,6 +22,8 @@ from tillroll.streaming import monitor
 ANALYSIS_DATE = dt.date(2027, 1, 1)
 # The RFM migration and reactivation window: the year before the analysis date.
 WINDOW_START = dt.date(2026, 1, 1)
+# Forecasts and churn scores know the payments before this date; the quarter after it shows how good they are.
+FORECAST_CUTOFF = dt.date(2026, 10, 1)
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,18 +338,22 @@ def current_shipments(spark, data_dir, table_dir=None):
 
 def stream_ingest_transactions(spark, data_dir):
     out = new_output_dir(spark, "stream_ingest_transactions")
-    return stream_ingest.stream_ingest_transactions(
+    return stream_ingest.restarted_stream_ingest(
         spark, table_glob(data_dir, "transactions"), f"{out}/table", f"{out}/checkpoint"
     )
 
 
 def revenue_monitor(spark, data_dir):
     out = new_output_dir(spark, "revenue_monitor")
-    return monitor.revenue_monitor(
+    return monitor.restarted_revenue_monitor(
         spark, table_glob(data_dir, "transactions"), f"{out}/result", f"{out}/checkpoint"
     )
 
 
+def publish_warehouse(spark, data_dir, database="tillroll", as_of=ANALYSIS_DATE):
+    return warehouse.publish_warehouse(spark, data_dir, database, as_of)
+
+
 def publish_dashboard_tables(spark, data_dir, as_of=ANALYSIS_DATE):
     root = new_output_dir(spark, "dashboard")
     return dashboard.publish_dashboard_tables(spark, data_dir, root, as_of)
@@ -428,3 +436,58 @@ def stock_count_variance(spark, data_dir, as_of=ANALYSIS_DATE):
 
 def product_waste(spark, data_dir):
     return stock.product_waste(read_table(spark, data_dir, "products"), *_stock(spark, data_dir))
+
+
+def stock_cover(spark, data_dir, as_of=ANALYSIS_DATE, window=28):
+    return stock.stock_cover(
+        read_table(spark, data_dir, "products"), *_stock(spark, data_dir), read_table(spark, data_dir, "order_details"),
+        _raw_tx(spark, data_dir), as_of, window,
+    )
+
+
+# Sales, baskets and forecasts
+
+
+def _stored(spark, df, out, name):
+    """Write a table under a job's output folder and return it."""
+    df.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{name}")
+
+
+def sales_fact(spark, data_dir):
+    """Write the line-level sales table to a new folder."""
+    rows = sales.sales_fact(*_catalog(spark, data_dir), _raw_tx(spark, data_dir))
+    return _stored(spark, rows, new_output_dir(spark, "sales"), "sales_fact")
+
+
+def product_refund_trend(spark, data_dir):
+    return sales.product_refund_trend(*_catalog(spark, data_dir), _raw_tx(spark, data_dir))
+
+
+def products_bought_together(spark, data_dir):
+    return baskets.products_bought_together(*_catalog(spark, data_dir))
+
+
+def winback_audience(spark, data_dir, as_of=ANALYSIS_DATE, inactive_days=90):
+    """Write the mailing list of the win-back campaign as a table of its own."""
+    rows = customers.winback_audience(
+        read_table(spark, data_dir, "customers"), *_catalog(spark, data_dir), _raw_tx(spark, data_dir), as_of, inactive_days
+    )
+    return _stored(spark, rows, new_output_dir(spark, "winback"), "winback_audience")
+
+
+def demand_forecast(spark, data_dir, cutoff=FORECAST_CUTOFF, months=3):
+    """Forecast the holiday quarter; ``forecast_errors`` beside the result compares it with last year's figures."""
+    out = new_output_dir(spark, "forecast")
+    units = _stored(spark, demand.monthly_units(*_catalog(spark, data_dir), _raw_tx(spark, data_dir)), out, "monthly_units")
+    forecast = _stored(spark, demand.demand_forecast(read_table(spark, data_dir, "products"), units, cutoff, months), out, "demand_forecast")
+    _stored(spark, demand.forecast_errors(forecast, units), out, "forecast_errors")
+    return forecast
+
+
+def churn_prediction(spark, data_dir, cutoff=FORECAST_CUTOFF, end=ANALYSIS_DATE):
+    """Score all customers at ``cutoff``; ``churn_quality`` beside the result tells how well the scores did until ``end``."""
+    out = new_output_dir(spark, "churn")
+    scored = _stored(spark, churn.churn_prediction(_raw_tx(spark, data_dir), cutoff, end), out, "churn_prediction")
+    _stored(spark, churn.churn_quality(scored), out, "churn_quality")
+    return scored.select("customer_id", "churn_score", "returned")

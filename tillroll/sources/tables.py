@@ -42,21 +42,59 @@ def load_tables(spark: SparkSession, data_dir: str, names=None, fmt: str = "parq
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str | None = None) -> None:
     """Expose tables to SQL under their names.
 
-    Without a database the tables become session views. With one, the
-    database is created if needed and selected, and the tables become views
-    that resolve inside it.
+    Without a database the tables become views of this session. With one, they
+    are stored in it (see ``save_tables``), and it is selected.
     """
-    if database is not None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if database is None:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+    else:
+        save_tables(spark, tables, database)
         spark.catalog.setCurrentDatabase(database)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a query as a named view and return what reading the view gives."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def _new_database_folder(spark: SparkSession, database: str, name: str) -> str:
+    """An unused folder for one object of a database, which is created if needed."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex}"
+
+
+def save_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> None:
+    """Store tables in a database of the catalog, where other sessions find them by name.
+
+    A table is written to a new folder, and its name points there once it is
+    complete. So a rerun adds nothing twice, and a run that fails leaves the
+    tables as they were. The folders of earlier runs stay, as queries may still
+    read them; delete them when no query does.
+    """
+    for name, df in tables.items():
+        folder, full = _new_database_folder(spark, database, name), f"`{database}`.`{name}`"
+        df.write.parquet(folder)
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            if spark.table(full).dtypes == df.dtypes:
+                spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+                spark.catalog.refreshTable(full)
+                continue
+            spark.sql(f"DROP TABLE {full}")  # only the name: its files are not the catalog's
+        spark.catalog.createTable(full, path=folder, source="parquet")
+
+
+def publish_view(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Publish a query as a named view and return what reading the view gives.
+
+    Without a database the view belongs to the session, and every read runs
+    the query. With one it outlives the session: the result is stored and the
+    view reads that, so a dashboard never repeats the work. Publish it again
+    to bring it up to date.
+    """
+    spark = df.sparkSession
+    if database is None:
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    folder, full = _new_database_folder(spark, database, name), f"`{database}`.`{name}`"
+    df.write.parquet(folder)
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{folder}`")
+    return spark.table(full)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:

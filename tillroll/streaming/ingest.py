@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions import sql_text as S
 from tillroll.operators.quality import clean_transactions
 from tillroll.sources.schemas import TRANSACTIONS
+from tillroll.streaming.runs import run_with_restart
 
 
 def start_ingest(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -37,5 +38,11 @@ def stream_ingest_transactions(spark: SparkSession, source: str, target: str, ch
     return spark.read.schema(TRANSACTIONS).parquet(target)
 
 
+def restarted_stream_ingest(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+    """The same, but the stream is stopped after its first micro-batch and restarted from its checkpoint."""
+    run_with_restart(lambda files: start_ingest(spark, source, target, checkpoint, files))
+    return spark.read.schema(TRANSACTIONS).parquet(target)
+
+
 # DuckDB statement of the cleaned table once the stream has consumed all input.
 STREAM_INGEST_TRANSACTIONS_SQL = S.CLEAN_TX

@@ -21,6 +21,7 @@ from tillroll.functions import sql_text as S
 from tillroll.functions.measures import difference, is_eligible, money_sum, month_label, month_start
 from tillroll.operators.quality import clean_transactions
 from tillroll.sources.schemas import TRANSACTIONS
+from tillroll.streaming.runs import run_with_restart
 
 
 def running_totals(tx: DataFrame) -> DataFrame:
@@ -91,6 +92,12 @@ def revenue_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
     return latest_result(spark, out)
 
 
+def restarted_revenue_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """The same, but the stream is stopped after its first micro-batch and restarted from its checkpoint."""
+    run_with_restart(lambda files: start_monitor(spark, source, out, checkpoint, files))
+    return latest_result(spark, out)
+
+
 # DuckDB statement of the monitor's result once it has caught up.
 REVENUE_MONITOR_SQL = f"""
 SELECT {S.month('transaction_date')} AS sales_month, channel,
