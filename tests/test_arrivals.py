@@ -1,8 +1,7 @@
 """Worked answers for the late-arrival, delivery-delay, relaunch, channel-mix and basket reports.
 
-The shared test tables arrive in date order and carry one relaunched name,
-so these small hand-made tables also exercise late payments, restated
-months, missing stores and regions, unknown suppliers and unpaid orders.
+The shared test tables carry one relaunched name, so these small hand-made
+tables also exercise late payments, restated months, missing stores and regions, unknown suppliers and unpaid orders.
 """
 
 import datetime as dt
@@ -11,7 +10,7 @@ from decimal import Decimal
 from conftest import money, ts
 
 from tillroll.operators import logistics, products, quality
-from tillroll.sources.schemas import ORDER_DETAILS, PRODUCTS, SHIPMENTS, STORES, SUPPLIERS, TRANSACTIONS
+from tillroll.sources.schemas import ORDER_DETAILS, PAYMENT_RECEIPTS, PRODUCTS, SHIPMENTS, STORES, SUPPLIERS, TRANSACTIONS
 
 
 def _tx(spark, rows):
@@ -27,32 +26,24 @@ def _payment(i, d, amount, order=1, status="Completed", store=1, refund="0.00"):
 
 
 def test_late_arrivals_per_month(spark):
-    rows = [
+    tx = _tx(spark, [
         _payment(1, "2026-01-10 10:00", "10.00"),
-        _payment(2, "2026-02-03 09:00", "20.00"),
-        # Arrives after a February payment: late by 4 days, restates January.
-        _payment(3, "2026-01-30 12:00", "5.00"),
-        _payment(3, "2026-01-30 12:00", "5.00"),
-        # Same day, earlier hour: late by 0 days, same month.
+        _payment(2, "2026-01-30 12:00", "5.00"),
+        _payment(2, "2026-01-30 12:00", "5.00"),
+        _payment(3, "2026-01-05 00:00", None),
         _payment(4, "2026-02-03 08:00", "7.00"),
         _payment(5, None, "1.00"),
-        _payment(None, "2026-01-01 00:00", "1.00"),
-        _payment(6, "2026-02-10 00:00", None),
-        _payment(7, "2026-01-05 00:00", "3.00"),
-    ]
-    got = [tuple(r) for r in quality.late_arrival_profile(_tx(spark, rows)).collect()]
+        _payment(6, "2026-02-10 00:00", "2.00"),
+    ])
+    arrived = [(1, "2026-01-10 23:59"), (2, "2026-02-03 09:00"), (3, "2026-01-06 00:00"), (4, None), (5, "2026-02-01 00:00")]
+    receipts = spark.createDataFrame([(i, when and ts(when)) for i, when in arrived], PAYMENT_RECEIPTS)
+    got = [tuple(r) for r in quality.late_arrival_profile(tx, receipts).collect()]
     assert got == [
-        ("2026-01", 3, 2, Decimal("8.00"), Decimal("20.00"), 36, 2),
-        ("2026-02", 3, 1, Decimal("7.00"), Decimal("0.00"), 0, 0),
+        ("2026-01", 3, 2, Decimal("5.00"), Decimal("2.50"), 4, 1),
+        ("2026-02", 2, 0, None, None, None, 0),
     ]
 
 
-def test_in_order_feed_has_no_late_payments(spark):
-    rows = [_payment(i, f"2026-03-{i:02d} 00:00", "1.00") for i in range(1, 20)]
-    got = [tuple(r) for r in quality.late_arrival_profile(_tx(spark, rows).repartition(4)).collect()]
-    assert got == [("2026-03", 19, 0, None, None, None, 0)]
-
-
 def test_delivery_delay_by_region(spark):
     opened = dt.date(2020, 1, 1)
     stores = spark.createDataFrame(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.quality import clean_transactions
 from tillroll.plans import dashboard, ingest, jobs
-from tillroll.sources.merge import current_version, merge_batch, read_current
-from tillroll.sources.schemas import SHIPMENTS, TRANSACTIONS
+from tillroll.sources.merge import merge_batch, read_current
+from tillroll.sources.schemas import TRANSACTIONS
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import monitor
@@ -29,44 +30,56 @@ def _bag(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_upsert_is_idempotent_and_order_free(spark, scratch):
+@pytest.fixture()
+def database():
+    return f"shop_{uuid.uuid4().hex}"
+
+
+def test_upsert_is_idempotent_and_order_free(spark, database):
     a = spark.createDataFrame(_tx_rows([1, 2, 3]), TRANSACTIONS)
     b = spark.createDataFrame(_tx_rows([3, 4]), TRANSACTIONS)  # 3 is re-sent
-    first = ingest.upsert_transactions(spark, os.path.join(scratch, "t1"), [("a", a), ("b", b)])
-    again = ingest.upsert_transactions(spark, os.path.join(scratch, "t1"), [("a", a), ("b", b)])
-    other = ingest.upsert_transactions(spark, os.path.join(scratch, "t2"), [("b", b), ("a", a)])
-    assert _bag(first) == _bag(again) == _bag(other)
-    assert sorted(r[0] for r in first.collect()) == [1, 2, 3, 4]
-    assert {r["channel"] for r in first.collect()} == {"Website"}
-
-
-def test_merge_resumes_without_repeating_a_batch(spark, scratch):
-    table = os.path.join(scratch, "ships")
-    rows = [(i, 10 + i, 1, dt.date(2026, 1, 1), None, "In Transit") for i in range(5)]
-    batch = spark.createDataFrame(rows, SHIPMENTS)
-    assert merge_batch(spark, table, batch, "shipment_id", "day-1")
-    assert not merge_batch(spark, table, batch, "shipment_id", "day-1")
-    assert read_current(spark, table, SHIPMENTS).count() == 5
-
-
-def test_a_grown_feed_reaches_an_existing_table(spark, scratch):
-    feed, table = os.path.join(scratch, "feed"), os.path.join(scratch, "table")
-    os.makedirs(feed)
-    target = os.path.join(feed, "transactions.parquet")
+    first = _bag(ingest.upsert_transactions(spark, database, "t1", [a, b]))
+    again = _bag(ingest.upsert_transactions(spark, database, "t1", [a, b]))
+    other = ingest.upsert_transactions(spark, database, "t2", [b, a])
+    assert first == again == _bag(other)
+    assert [r[0] for r in first] == [1, 2, 3, 4]
+    assert {r["channel"] for r in other.collect()} == {"Website"}
+
+
+def test_a_grown_feed_reaches_an_existing_table(spark, scratch, database):
+    target = os.path.join(scratch, "transactions.parquet")
     spark.createDataFrame(_tx_rows([1, 2]), TRANSACTIONS).write.parquet(target)
-    assert jobs.upsert_transactions(spark, feed, table).count() == 2
-    before = current_version(spark, table)
-    assert jobs.upsert_transactions(spark, feed, table).count() == 2
-    assert current_version(spark, table) == before  # a rerun changes nothing
+    assert jobs.upsert_transactions(spark, scratch, database, "t").count() == 2
+    assert jobs.upsert_transactions(spark, scratch, database, "t").count() == 2
     spark.createDataFrame(_tx_rows([2, 3]), TRANSACTIONS).write.mode("append").parquet(target)
-    assert sorted(r[0] for r in jobs.upsert_transactions(spark, feed, table).collect()) == [1, 2, 3]
+    assert sorted(r[0] for r in jobs.upsert_transactions(spark, scratch, database, "t").collect()) == [1, 2, 3]
+
+
+def test_a_merge_that_stopped_half_way_is_repeated(spark, database, monkeypatch):
+    old, new = (spark.createDataFrame(_tx_rows(ids), TRANSACTIONS) for ids in ([1, 11, 21], [1, 2, 12, 22]))
+    merge_batch(spark, database, "t", old, "transaction_id", width=10)
+    real, seen = type(spark).sql, []
+
+    def fails(self, query, *args, **more):
+        seen.extend([query] if "SET LOCATION" in query else [])
+        if len(seen) == 2:  # one range points at its new rows, two don't
+            raise RuntimeError("stopped")
+        return real(self, query, *args, **more)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(type(spark), "sql", fails)
+        merge_batch(spark, database, "t", new, "transaction_id", width=10)
+    spark.catalog.refreshTable(f"{database}.t")
+    assert {1, 11, 21} <= {r[0] for r in read_current(spark, database, "t").collect()}
+    merge_batch(spark, database, "t", new, "transaction_id", width=10)
+    assert sorted(r[0] for r in read_current(spark, database, "t").collect()) == [1, 2, 11, 12, 21, 22]
 
 
-def test_a_merge_keeps_the_bucket_width(spark, scratch):
+def test_a_merge_keeps_the_width_of_ranges(spark, database):
     batch = spark.createDataFrame(_tx_rows([1]), TRANSACTIONS)
-    merge_batch(spark, os.path.join(scratch, "t"), batch, "transaction_id", "a", bucket_width=10)
-    with pytest.raises(ValueError, match="buckets of 10"):
-        merge_batch(spark, os.path.join(scratch, "t"), batch, "transaction_id", "b", bucket_width=20)
+    merge_batch(spark, database, "t", batch, "transaction_id", width=10)
+    with pytest.raises(ValueError, match="another width"):
+        merge_batch(spark, database, "t", batch, "transaction_id", width=20)
 
 
 def test_stream_ingest_survives_restart(spark, scratch):
@@ -125,19 +138,14 @@ def test_dashboard_refresh_commits_after_all_reports(spark, scratch, data_root):
         assert spark.read.parquet(os.path.join(current, name)).count() == n
 
 
-def test_merge_rewrites_only_touched_key_ranges(spark, scratch):
-    from tillroll.sources.merge import _manifest
+def test_merge_rewrites_only_touched_key_ranges(spark, database):
+    def files():
+        return {r[0] for r in read_current(spark, database, "t").select("_metadata.file_path").distinct().collect()}
 
-    table = os.path.join(scratch, "ranges")
-    old = spark.createDataFrame(_tx_rows([1, 2]), TRANSACTIONS)
-    new = spark.createDataFrame(_tx_rows([5_000_001, 2]), TRANSACTIONS)  # a new range and a re-sent id
-    merge_batch(spark, table, old, "transaction_id", "a", bucket_width=1_000_000)
-    merge_batch(spark, table, new, "transaction_id", "b", bucket_width=1_000_000)
-    assert _manifest(spark, table, 1) == {0: 1, 5: 1}
-    newer = spark.createDataFrame(_tx_rows([5_000_002]), TRANSACTIONS)
-    merge_batch(spark, table, newer, "transaction_id", "c", bucket_width=1_000_000)
-    assert _manifest(spark, table, 2) == {0: 1, 5: 2}
-    assert sorted(r[0] for r in read_current(spark, table, TRANSACTIONS).collect()) == [1, 2, 5_000_001, 5_000_002]
+    merge_batch(spark, database, "t", spark.createDataFrame(_tx_rows([1, 2]), TRANSACTIONS), "transaction_id", width=10)
+    before = files()
+    merge_batch(spark, database, "t", spark.createDataFrame(_tx_rows([51, 52]), TRANSACTIONS), "transaction_id", width=10)
+    assert before < files()
 
 
 def test_a_run_is_stopped_and_continues_from_its_checkpoint(spark, scratch, golden):

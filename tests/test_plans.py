@@ -3,7 +3,6 @@
 import contextlib
 import io
 import os
-import re
 
 import pytest
 
@@ -74,11 +73,3 @@ def test_order_level_reports_use_hash_aggregation_only(spark, data, name):
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert marker not in plan
-
-
-def test_late_arrivals_scan_sorted_partitions_without_reshuffling_rows(spark, data):
-    plan = plan_of(jobs.late_arrival_profile(spark, data))
-    assert "MapInPandas" in plan
-    # The rows reach the per-partition pass straight from the checkpoint: the
-    # only window is over one row per partition, and no row-level Window remains.
-    assert len(re.findall(r"^\(\d+\) Window$", plan, re.M)) == 1

@@ -1,14 +1,12 @@
-"""Distributed NTILE and running maximum equal their single-partition window forms."""
+"""Distributed NTILE equals its single-partition window form."""
 
-import datetime as dt
 import random
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import exact_ntile, running_max_before, tile_of
+from tillroll.functions.ranking import exact_ntile, tile_of
 
 
 @pytest.mark.parametrize("n,k", [(1, 5), (3, 5), (7, 5), (10, 3), (23, 5), (60, 10), (500, 5)])
@@ -47,76 +45,3 @@ def test_tiles_do_not_change_between_evaluations(spark):
     second = sorted(tuple(r) for r in tiled.collect())
     again = sorted(tuple(r) for r in exact_ntile(df.repartition(3), 5, order, "t").collect())
     assert first == second == again
-
-
-@pytest.mark.parametrize("n,parts", [(1, 1), (2, 3), (40, 5), (700, 9)])
-def test_running_max_before_matches_brute_force(spark, n, parts):
-    rnd = random.Random(n * 17 + parts)
-    rows = [(i, rnd.choice([None, rnd.randint(0, 50)])) for i in range(n)]
-    df = spark.createDataFrame(rows, "id long, v int").repartition(parts)
-    got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id").asc()], "v", "m").collect()}
-    want, best = {}, None
-    for i, v in rows:
-        want[i] = best
-        if v is not None:
-            best = v if best is None else max(best, v)
-    assert got == want
-
-
-def test_running_max_before_needs_no_single_partition_window_over_rows(spark):
-    df = spark.range(0, 2000).withColumn("v", (F.col("id") * 7919) % 101).repartition(6)
-    out = running_max_before(df, [F.col("id").asc()], "v", "m")
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    # The only unpartitioned window runs over one row per partition of the sorted rows.
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
-    assert out.count() == 2000
-
-
-def test_running_max_before_carries_across_arrow_batches(spark):
-    rnd = random.Random(5)
-    rows = [(i, rnd.choice([None, None, rnd.randint(-30, 30)])) for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, v int").repartition(3)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "7")
-    try:
-        got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id").desc()], "v", "m").collect()}
-    finally:
-        spark.conf.set(key, old)
-    want, best = {}, None
-    for i, v in sorted(rows, key=lambda r: -r[0]):
-        want[i] = best
-        if v is not None:
-            best = v if best is None else max(best, v)
-    assert got == want
-
-
-def _typed_values(kind, rnd):
-    if kind == "decimal(18,2)":
-        return Decimal(rnd.randint(-99999, 99999)) / 100
-    if kind == "date":
-        return dt.date(2026, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))
-    if kind == "bigint":
-        # Beyond 2**53: a float conversion would merge these values.
-        return 2**60 + rnd.randint(0, 10)
-    return dt.datetime(2026, 1, 1) + dt.timedelta(microseconds=rnd.randint(0, 10**12))
-
-
-@pytest.mark.parametrize("kind", ["decimal(18,2)", "date", "bigint", "timestamp_ntz", "timestamp"])
-def test_running_max_before_is_exact_for_each_value_type(spark, kind):
-    rnd = random.Random(len(kind))
-    rows = [(i, rnd.choice([None, _typed_values(kind, rnd)])) for i in range(300)]
-    df = spark.createDataFrame(rows, f"id long, v {kind}").repartition(4)
-    got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id").asc()], "v", "m").collect()}
-    want, best = {}, None
-    for i, v in rows:
-        want[i] = best
-        if v is not None:
-            best = v if best is None else max(best, v)
-    assert got == want
-
-
-def test_running_max_before_rejects_unordered_value_types(spark):
-    df = spark.createDataFrame([(1, "a")], "id long, v string")
-    with pytest.raises(TypeError):
-        running_max_before(df, [F.col("id").asc()], "v", "m")

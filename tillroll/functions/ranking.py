@@ -9,26 +9,8 @@ total row count, and the tile follows from the global row number.
 
 from __future__ import annotations
 
-import functools
-
-from decimal import Decimal
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    ByteType,
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 # monotonically_increasing_id keeps the partition index above bit 33 and the
 # row's position inside its partition below it.
@@ -97,88 +79,3 @@ def exact_ntile(df: DataFrame, k: int, order: list[Column], out_col: str) -> Dat
     rn, n = f"__rn_{out_col}", f"__n_{out_col}"
     numbered = row_numbers(df, order, rn, total_col=n)
     return numbered.withColumn(out_col, tile_of(F.col(rn), F.col(n), k)).drop(rn, n)
-
-
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-_NO_KEY = np.iinfo(np.int64).min
-
-
-def _long_key(c: Column, dtype):
-    """An exact, order-preserving 64-bit key for ``c`` and the way back to its type."""
-    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
-        return c.cast("long"), lambda k: k.cast(dtype)
-    if isinstance(dtype, DecimalType) and dtype.precision <= 18:
-        unit = Decimal(1).scaleb(-dtype.scale)
-        return (c / F.lit(unit)).cast("long"), lambda k: (k.cast(DecimalType(18, 0)) * F.lit(unit)).cast(dtype)
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("long"), lambda k: F.date_from_unix_date(k.cast("int"))
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c), F.timestamp_micros
-    if isinstance(dtype, TimestampNTZType):
-        epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, c), lambda k: F.timestamp_add("MICROSECOND", k, epoch)
-    raise TypeError(f"running maximum needs an integer, decimal(<=18), date or timestamp column, not {dtype}")
-
-
-def _running_max_scan(batches, key: str, seen: str, pos: str, out_key: str, out_seen: str):
-    """Largest earlier key for each row of one sorted partition.
-
-    The batches of a partition arrive in its row order; the running maximum
-    is carried from batch to batch. Rows whose value is NULL are skipped.
-    """
-    carry_key, carry_seen, last = _NO_KEY, False, -1
-    for pdf in batches:
-        positions = pdf[pos].to_numpy()
-        if len(positions) and (positions[0] <= last or (np.diff(positions) <= 0).any()):
-            raise RuntimeError("rows of a sorted partition arrived out of order")
-        present = pdf[seen].to_numpy(dtype=bool)
-        keys = np.where(present, pdf[key].to_numpy(dtype=np.int64), _NO_KEY)
-        running = np.maximum.accumulate(keys) if len(keys) else keys
-        running_seen = np.logical_or.accumulate(present) if len(present) else present
-        before = np.maximum(np.concatenate(([_NO_KEY], running[:-1])), carry_key)
-        before_seen = np.concatenate(([False], running_seen[:-1])) | carry_seen
-        if len(keys):
-            last = positions[-1]
-            carry_key, carry_seen = max(carry_key, int(running[-1])), carry_seen or bool(running_seen[-1])
-        yield pdf.assign(**{out_key: before, out_seen: before_seen})
-
-
-def running_max_before(df: DataFrame, order: list[Column], value: str, out_col: str) -> DataFrame:
-    """Add the largest ``value`` among all rows before each row in ``order``.
-
-    ``MAX(value) OVER (ORDER BY ... ROWS BETWEEN UNBOUNDED PRECEDING AND 1
-    PRECEDING)`` without a single-partition window. ``order`` must be a total
-    order and ``value`` an integer, decimal (precision up to 18), date or
-    timestamp. The result is NULL for the first row and wherever every
-    earlier value is NULL. As in ``row_numbers`` the range-sorted rows are
-    checkpointed, which keeps each partition's rows in order. One pass over
-    each partition (Arrow batches, no further shuffle) carries the running
-    maximum of an exact 64-bit key of the value inside the partition, and a
-    table with one row per partition gives the largest value of all earlier
-    partitions (broadcast, bounded by the number of partitions).
-    """
-    pos, part, key, seen = "__pos", "__part", "__key", "__seen"
-    to_key, from_key = _long_key(F.col(value), df.schema[value].dataType)
-    sorted_rows = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
-    sorted_rows = sorted_rows.checkpoint(eager=True)
-    per_part = sorted_rows.groupBy(F.shiftright(F.col(pos), _POSITION_BITS).alias(part)).agg(
-        F.max(value).alias("__part_max")
-    )
-    earlier_parts = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    before_part = per_part.select(part, F.max("__part_max").over(earlier_parts).alias("__before_part"))
-    keyed = sorted_rows.withColumns({key: F.coalesce(to_key, F.lit(0)), seen: to_key.isNotNull()})
-    out_schema = StructType(
-        keyed.schema.fields
-        + [StructField("__before_key", LongType(), False), StructField("__before_seen", BooleanType(), False)]
-    )
-    scan = functools.partial(
-        _running_max_scan, key=key, seen=seen, pos=pos, out_key="__before_key", out_seen="__before_seen"
-    )
-    before_row = F.when(F.col("__before_seen"), from_key(F.col("__before_key")))
-    return (
-        keyed.mapInPandas(scan, out_schema)
-        .withColumn(part, F.shiftright(F.col(pos), _POSITION_BITS))
-        .join(F.broadcast(before_part), part)
-        .withColumn(out_col, F.greatest(F.col("__before_part"), before_row))
-        .drop(pos, part, key, seen, "__before_key", "__before_seen", "__before_part")
-    )

@@ -9,7 +9,7 @@ ids cannot take places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
@@ -35,8 +35,8 @@ SELECT * FROM customers QUALIFY row_number() OVER (
 """
 
 
-def dedupe_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer id; a repeated id keeps one of its rows whole.
+def dedupe_customers(customers: DataFrame, *per_id: Column) -> DataFrame:
+    """One row per customer id, with what ``per_id`` sums up over its rows; a repeated id keeps one of them whole.
 
     The kept row is the smallest by its column values, so the choice is
     deterministic. Spark plans this as a sort-based aggregation (the values
@@ -45,8 +45,8 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
     cols = [c for c in customers.columns if c != "customer_id"]
     return (
         customers.groupBy("customer_id")
-        .agg(F.min(F.struct(*cols)).alias("_row"))
-        .select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+        .agg(F.min(F.struct(*cols)).alias("_row"), *per_id)
+        .select("customer_id", "_row.*", F.expr("* EXCEPT (customer_id, _row)"))
     )
 
 
@@ -59,15 +59,13 @@ def _top_known_customers(per: DataFrame, customers: DataFrame, n: int | None, or
 
     Membership is checked against the distinct customer ids (a hash
     aggregation on one long column); only the ``n`` winners are then looked
-    up in the dimension and deduplicated, so the whole customer table is
-    never sorted. Without a limit every known customer is labelled.
+    up in the dimension, where a repeated id keeps the row that
+    ``dedupe_customers`` would keep.
     """
-    known = per.join(customers.select("customer_id").distinct(), "customer_id")
-    if n is None:
-        return known.join(dedupe_customers(customers).select("customer_id", *labels), "customer_id").orderBy(*order)
-    top = top_k(known, n, *order)
-    rows = customers.join(top.select("customer_id"), "customer_id")
-    return top.join(dedupe_customers(rows).select("customer_id", *labels), "customer_id").orderBy(*order)
+    top = top_k(per.join(customers.select("customer_id").distinct(), "customer_id"), n, *order)
+    row = F.min(F.struct(*[c for c in customers.columns if c != "customer_id"])).alias("_row")
+    found = top.join(customers, "customer_id").groupBy(*top.columns).agg(row)
+    return found.select(*top.columns, *[f"_row.{label}" for label in labels]).orderBy(*order)
 
 
 def customer_lifetime_value(customers: DataFrame, tx: DataFrame, n: int | None = 20, name_separator: str = "") -> DataFrame:

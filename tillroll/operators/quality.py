@@ -21,7 +21,6 @@ from tillroll.functions.measures import (
     money_sum,
     ratio,
 )
-from tillroll.functions.ranking import running_max_before
 
 TX_COLUMNS = [
     "transaction_id", "order_id", "customer_id", "store_id", "transaction_date",
@@ -191,19 +190,16 @@ FROM (
 
 
 def duplicate_transaction_report(tx: DataFrame) -> DataFrame:
-    """Payment ids stored more than once, how often, and whether the copies agree.
+    """Payment ids stored more than once, how often, and whether the copies agree (NULL matching NULL).
 
-    Rows are first counted per distinct whole row (NULL matching NULL), then
-    per id: ``copies`` sums those counts and the copies are identical when
-    the id has a single distinct row. Both steps are hash aggregations that
-    combine map-side, so even one row re-sent a huge number of times costs
-    one partial row per partition.
+    The ids are counted first, which moves one column only; whole rows are
+    compared just for the few ids that repeat.
     """
-    variants = tx.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = tx.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    rows = tx.join(repeated.select(F.col("transaction_id").alias("_id")), F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi")
     return (
-        variants.groupBy("transaction_id")
-        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-        .filter(F.col("copies") > 1)
+        rows.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("transaction_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
         .select("transaction_id", "copies", (F.col("_variants") == 1).alias("identical"))
     )
 
@@ -310,67 +306,45 @@ FROM transactions GROUP BY 1
 """
 
 
-def late_arrival_profile(tx: DataFrame) -> DataFrame:
-    """Per payment month: payments that arrived after later-dated payments.
+def late_arrival_profile(tx: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per payment month: payments that reached head office on a later day than they were made.
 
-    The feed numbers payments in arrival order, so a payment is late when a
-    payment with a smaller transaction id carries a later timestamp. For each
-    month of the payment's own date: payments (distinct dated rows),
-    late_payments, late_amount, avg_days_late and max_days_late (calendar
-    days from the payment's date to the latest date that arrived before
-    it), and restating_payments: late payments whose month had already
-    been passed by an earlier arrival, so a month report closed at that
-    point would have to be restated. Copies count once; rows without an id
-    or a date are left out. The running maximum over arrival order is
-    computed without a single-partition window.
+    payments (copies count once, undated ones are left out), late_payments,
+    late_amount, avg_days_late and max_days_late (calendar days), and
+    restating_payments: those that arrived after their month had ended, so
+    that a month report closed then has to be restated. Payments without a
+    receipt are not counted as late.
     """
-    payments = (
-        tx.filter(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .select("transaction_id", "transaction_date", "amount")
-        .distinct()
-    )
-    order = [F.col("transaction_id").asc(), F.col("transaction_date").asc(), F.col("amount").asc_nulls_first()]
-    arrived = running_max_before(payments, order, "transaction_date", "_latest_before")
-    late = F.coalesce(F.col("_latest_before") > F.col("transaction_date"), F.lit(False))
-    days = F.when(late, days_between(F.col("transaction_date").cast("date"), F.col("_latest_before").cast("date")))
-    restating = late & (month_start("_latest_before") > month_start("transaction_date"))
+    payments = tx.filter(F.col("transaction_date").isNotNull()).select("transaction_id", "transaction_date", "amount").distinct()
+    days = days_between(F.col("transaction_date").cast("date"), F.col("received_at").cast("date"))
+    known = payments.join(receipts, "transaction_id", "left").withColumn("days", F.when(days > 0, days))
+    restating = month_start("received_at") > month_start("transaction_date")
     return (
-        arrived.groupBy(month_start("transaction_date").alias("_month"))
+        known.groupBy(month_start("transaction_date").alias("_month"))
         .agg(
             F.count(F.lit(1)).alias("payments"),
-            F.count_if(late).alias("late_payments"),
-            money_sum(F.when(late, F.col("amount"))).alias("late_amount"),
-            F.sum(days).alias("_days"),
-            F.count(days).alias("_late"),
-            F.max(days).alias("max_days_late"),
+            F.count("days").alias("late_payments"),
+            money_sum(F.when(F.col("days").isNotNull(), F.col("amount"))).alias("late_amount"),
+            F.sum("days").alias("_days"),
+            F.max("days").alias("max_days_late"),
             F.count_if(restating).alias("restating_payments"),
         )
         .select(
             month_label("_month").alias("payment_month"), "payments", "late_payments", "late_amount",
-            ratio("_days", "_late").alias("avg_days_late"), "max_days_late", "restating_payments",
+            ratio("_days", "late_payments").alias("avg_days_late"), "max_days_late", "restating_payments",
         )
         .orderBy("payment_month")
     )
 
 
 LATE_ARRIVAL_PROFILE_SQL = f"""
-WITH p AS (SELECT DISTINCT transaction_id, transaction_date, amount FROM transactions
-           WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL),
-r AS (SELECT *, max(transaction_date) OVER (
-        ORDER BY transaction_id, transaction_date, amount NULLS FIRST
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM p),
-l AS (SELECT *, coalesce(latest_before > transaction_date, false) AS late,
-             CASE WHEN latest_before > transaction_date
-                  THEN CAST(date_diff('day', CAST(transaction_date AS DATE), CAST(latest_before AS DATE)) AS INTEGER)
-             END AS days,
-             coalesce(latest_before > transaction_date
-                      AND date_trunc('month', latest_before) > date_trunc('month', transaction_date), false)
-               AS restating
-      FROM r)
+WITH p AS (SELECT DISTINCT transaction_id, transaction_date, amount FROM transactions WHERE transaction_date IS NOT NULL),
+l AS (SELECT p.*, r.received_at, CAST(date_diff('day', CAST(transaction_date AS DATE), CAST(received_at AS DATE)) AS INTEGER) AS days
+      FROM p LEFT JOIN payment_receipts r ON r.transaction_id = p.transaction_id)
 SELECT {S.month('transaction_date')} AS payment_month, count(*) AS payments,
-       count(*) FILTER (WHERE late) AS late_payments,
-       {S.money('sum(amount) FILTER (WHERE late)')} AS late_amount,
-       {S.ratio('sum(days)', 'count(days)')} AS avg_days_late, max(days) AS max_days_late,
-       count(*) FILTER (WHERE restating) AS restating_payments
+       count(*) FILTER (WHERE days > 0) AS late_payments, {S.money('sum(amount) FILTER (WHERE days > 0)')} AS late_amount,
+       {S.ratio('sum(days) FILTER (WHERE days > 0)', 'count(*) FILTER (WHERE days > 0)')} AS avg_days_late,
+       max(days) FILTER (WHERE days > 0) AS max_days_late,
+       count(*) FILTER (WHERE date_trunc('month', received_at) > date_trunc('month', transaction_date)) AS restating_payments
 FROM l GROUP BY 1
 """

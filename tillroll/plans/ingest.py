@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tillroll.functions import sql_text as S
 from tillroll.operators.customers import DEDUPED_CUSTOMERS, dedupe_customers
 from tillroll.operators.quality import clean_transactions
 from tillroll.sources.merge import merge_batch, read_current
-from tillroll.sources.schemas import SHIPMENTS, TRANSACTIONS
+from tillroll.sources.schemas import TRANSACTIONS
 from tillroll.sources.tables import read_table
 
 
@@ -59,11 +60,8 @@ def ingest_customers(spark: SparkSession, raw_dir: str, out_dir: str) -> tuple[D
     than once in the export, counted by the same job that writes.
     """
     raw = read_table(spark, raw_dir, "customers")
-    per_id = raw.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
     repeated = Observation("repeated_customer_ids")
-    dim = dedupe_customers(raw)
-    # The dimension and the repeat count come from one aggregation per id.
-    dim = dim.join(per_id, "customer_id").observe(repeated, F.count_if(F.col("_rows") > 1).alias("n"))
+    dim = dedupe_customers(raw, F.count(F.lit(1)).alias("_rows")).observe(repeated, F.count_if(F.col("_rows") > 1).alias("n"))
     target = os.path.join(out_dir, "customers")
     dim.drop("_rows").write.mode("errorifexists").parquet(target)
     count = int(repeated.get["n"])
@@ -72,41 +70,29 @@ def ingest_customers(spark: SparkSession, raw_dir: str, out_dir: str) -> tuple[D
     return spark.read.parquet(target), count
 
 
-def upsert_transactions(spark: SparkSession, table_dir: str, batches) -> DataFrame:
-    """Merge ``(batch_id, DataFrame)`` pairs of raw payments into a table keyed by payment id.
-
-    Labels are trimmed on the way in. Batches already in the table's commit
-    log are skipped, so a stopped run can simply be started again.
-    """
-    for batch_id, batch in batches:
-        merge_batch(spark, table_dir, clean_transactions(batch), "transaction_id", batch_id)
-    return read_current(spark, table_dir, TRANSACTIONS)
+def upsert_transactions(spark: SparkSession, database: str, name: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge batches of raw payments into a catalog table with one row per payment id; labels are trimmed."""
+    for batch in batches:
+        merge_batch(spark, database, name, clean_transactions(batch), "transaction_id")
+    return read_current(spark, database, name)
 
 
-def current_shipments(spark: SparkSession, table_dir: str, batches) -> DataFrame:
-    """Merge ``(batch_id, DataFrame)`` pairs of the shipment feed, one row per shipment id."""
-    for batch_id, batch in batches:
-        merge_batch(spark, table_dir, batch, "shipment_id", batch_id)
-    return read_current(spark, table_dir, SHIPMENTS)
+def current_shipments(spark: SparkSession, database: str, name: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge batches of the shipment feed into a catalog table with one row per shipment id."""
+    for batch in batches:
+        merge_batch(spark, database, name, batch, "shipment_id")
+    return read_current(spark, database, name)
 
 
-def yearly_batches(df: DataFrame, date_col: str):
-    """Split a feed into batches by calendar year of ``date_col`` (NULL dates last).
-
-    The split covers every row exactly once. A batch id names the year and
-    what was delivered for it (the number of rows and two checksums over
-    them), so a year that has grown since is merged again.
-    """
-    marks = [F.bit_xor(F.xxhash64(F.lit(seed), *df.columns)).alias(f"mark{seed}") for seed in (0, 1)]
-    years = df.groupBy(F.year(date_col).alias("y")).agg(F.count(F.lit(1)).alias("n"), *marks).orderBy(F.col("y").asc_nulls_last())
-    for y, n, *delivered in years.collect():
-        batch_id = f"year={y} rows={n} marks={delivered[0]},{delivered[1]}"
-        day = F.col(date_col)
-        if y is None:
-            yield batch_id, df.filter(day.isNull())
+def yearly_batches(df: DataFrame, date_col: str) -> Iterator[DataFrame]:
+    """Split a feed into batches by calendar year of ``date_col`` (NULL dates last); every row is in one of them."""
+    day = F.col(date_col)
+    for (year,) in df.select(F.year(day).alias("year")).distinct().orderBy(F.col("year").asc_nulls_last()).collect():
+        if year is None:
+            yield df.filter(day.isNull())
         else:
-            start, end = (F.lit(f"{of}-01-01").cast(df.schema[date_col].dataType) for of in (y, y + 1))
-            yield batch_id, df.filter((day >= start) & (day < end))
+            start, end = (F.lit(f"{of}-01-01").cast(df.schema[date_col].dataType) for of in (year, year + 1))
+            yield df.filter((day >= start) & (day < end))
 
 
 # DuckDB statements of what each pipeline leaves in its output table.

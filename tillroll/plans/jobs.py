@@ -8,6 +8,7 @@ any analysis. The analysis date of the reports is ``ANALYSIS_DATE``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -319,21 +320,19 @@ def ingest_customers(spark, data_dir):
     return dim
 
 
-def upsert_transactions(spark, data_dir, table_dir=None):
-    """Merge the payment feed year by year into a current-state table; a new one if ``table_dir`` is None.
+def upsert_transactions(spark, data_dir, database="tillroll", name=None):
+    """Merge the payment feed year by year into a table of the catalog; a new one if ``name`` is None.
 
-    Run again with the same folder after a stop, or when the feed has grown.
+    Run again with the same name after a stop, or when the feed has grown.
     """
-    table = table_dir or new_output_dir(spark, "upsert_transactions")
-    feed = _raw_tx(spark, data_dir)
-    return ingest.upsert_transactions(spark, table, ingest.yearly_batches(feed, "transaction_date"))
+    feed = ingest.yearly_batches(_raw_tx(spark, data_dir), "transaction_date")
+    return ingest.upsert_transactions(spark, database, name or f"payments_{uuid.uuid4().hex}", feed)
 
 
-def current_shipments(spark, data_dir, table_dir=None):
+def current_shipments(spark, data_dir, database="tillroll", name=None):
     """Merge the shipment feed year by year into one current row per parcel; see upsert_transactions."""
-    table = table_dir or new_output_dir(spark, "current_shipments")
-    feed = read_table(spark, data_dir, "shipments")
-    return ingest.current_shipments(spark, table, ingest.yearly_batches(feed, "ship_date"))
+    feed = ingest.yearly_batches(read_table(spark, data_dir, "shipments"), "ship_date")
+    return ingest.current_shipments(spark, database, name or f"parcels_{uuid.uuid4().hex}", feed)
 
 
 def stream_ingest_transactions(spark, data_dir):
@@ -387,7 +386,7 @@ def refund_status_consistency(spark, data_dir):
 
 
 def late_arrival_profile(spark, data_dir):
-    return quality.late_arrival_profile(_raw_tx(spark, data_dir))
+    return quality.late_arrival_profile(_raw_tx(spark, data_dir), read_table(spark, data_dir, "payment_receipts"))
 
 
 def delivery_delay_by_region(spark, data_dir):

@@ -1,124 +1,49 @@
-"""Keyed merge of feed batches into a current-state table.
-
-Rows are grouped into buckets by key range (``key div bucket_width``).
-Payment and parcel ids are issued in time order, so a day's batch, re-sent
-copies included, touches only the few newest buckets; a merge rewrites those
-buckets and nothing else. The table folder holds::
-
-    <table>/data/v=<n>/bucket=<b>/   rows of bucket b as rewritten by merge n
-    <table>/manifest/v=<n>/          (bucket, version): where each bucket lives after merge n
-    <table>/commits/v=<n>/           (version, batch_id, bucket_width): written last
-
-A merge writes its buckets and its manifest first and its commit row last.
-Readers follow the manifest of the highest committed version, so a merge
-stopped half way leaves the table as it was. A batch id already committed is
-skipped, so re-running or resuming a feed neither loses nor repeats a batch.
-For each key the row kept is the smallest by its column values, which makes
-a merge idempotent and independent of batch order.
+"""Tables with one row per key, kept current batch by batch.
+
+The table lives in the catalog, partitioned by ranges of its numeric key. Keys
+are issued in time order, so a batch touches few ranges. Those are combined
+with the batch and written to a new folder, and then the catalog points each
+range there. Of several rows for one key the smallest by its other columns
+stays, so batches can come in any order and any number of times: after a run
+that stopped half way, merge its batch again.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-_COMMIT_SCHEMA = StructType(
-    [StructField("version", LongType()), StructField("batch_id", StringType()), StructField("bucket_width", LongType())]
-)
-_MANIFEST_SCHEMA = StructType([StructField("bucket", LongType()), StructField("version", LongType())])
-DEFAULT_BUCKET_WIDTH = 1_000_000
-# Bucket of rows whose key is NULL: below every key range.
-NULL_BUCKET = -(2**63)
-
-
-def _read_small(spark: SparkSession, path: str, schema: StructType) -> list:
-    """Rows of a small bookkeeping table; empty if it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-
-
-def _commits(spark: SparkSession, table_dir: str) -> list:
-    rows = _read_small(spark, os.path.join(table_dir, "commits"), _COMMIT_SCHEMA)
-    return sorted(rows, key=lambda r: r["version"])
-
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    commits = _commits(spark, table_dir)
-    return commits[-1]["version"] if commits else None
+from tillroll.sources.tables import new_database_folder
 
+RANGE = "key_range"
 
-def _manifest(spark: SparkSession, table_dir: str, version: int | None) -> dict[int, int]:
-    if version is None:
-        return {}
-    rows = _read_small(spark, os.path.join(table_dir, "manifest", f"v={version}"), _MANIFEST_SCHEMA)
-    return {r["bucket"]: r["version"] for r in rows}
 
+def merge_batch(spark: SparkSession, database: str, name: str, batch: DataFrame, key: str, width: int = 1_000_000) -> None:
+    """Merge ``batch`` into ``database``.``name``, which is created if needed; rows without a key are left out.
 
-def _bucket_paths(table_dir: str, manifest: dict[int, int], buckets) -> list[str]:
-    return [
-        os.path.join(table_dir, "data", f"v={manifest[b]}", f"bucket={b}") for b in sorted(buckets) if b in manifest
-    ]
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The table as of the latest commit; empty before the first merge."""
-    manifest = _manifest(spark, table_dir, current_version(spark, table_dir))
-    paths = _bucket_paths(table_dir, manifest, manifest)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep, for each key, the row that is smallest by its other columns."""
-    rest = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.min(F.struct(*rest)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
-    )
-
-
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str, batch_id: str,
-                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> bool:
-    """Merge one batch into the table by ``key``; False if it was already merged.
-
-    A table keeps the bucket width of its first merge; another one is refused.
+    ``width`` keys share a range. It belongs to the table, so later batches need the same.
     """
-    commits = _commits(spark, table_dir)
-    if commits and commits[-1]["bucket_width"] != bucket_width:
-        raise ValueError(f"the table has buckets of {commits[-1]['bucket_width']} keys, not {bucket_width}")
-    if any(c["batch_id"] == batch_id for c in commits):
-        return False
-    last = commits[-1]["version"] if commits else None
-    version = 0 if last is None else last + 1
-    manifest = _manifest(spark, table_dir, last)
-
-    bucket = F.coalesce(F.call_function("div", F.col(key), F.lit(bucket_width)), F.lit(NULL_BUCKET))
-    # One value per key range the batch touches: bounded by the batch's id span.
-    live = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
-    current_paths = _bucket_paths(table_dir, manifest, live)
-    rows = batch
-    if current_paths:
-        rows = spark.read.schema(batch.schema).parquet(*current_paths).unionByName(batch)
-    merged = one_row_per_key(rows, key).withColumn("bucket", bucket)
-    # Rows of a bucket meet before the write, so files follow the data and not the number of tasks.
-    merged = merged.hint("rebalance", "bucket")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table_dir, "data", f"v={version}"))
-
-    new_manifest = dict(manifest)
-    new_manifest.update({b: version for b in live})
-    spark.createDataFrame(sorted(new_manifest.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(table_dir, "manifest", f"v={version}"))
-    spark.createDataFrame([(version, batch_id, bucket_width)], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(table_dir, "commits", f"v={version}")
-    )
-    return True
+    columns, table = batch.columns, f"`{database}`.`{name}`"
+    folder = new_database_folder(spark, database, name)
+    rows = batch.withColumn(RANGE, F.floor(F.col(key) / width)).filter(F.col(key).isNotNull())
+    touched = [r[0] for r in rows.select(RANGE).distinct().collect()]
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        if int(spark.sql(f"SHOW TBLPROPERTIES {table}('width')").first()["value"]) != width:
+            raise ValueError(f"{database}.{name} has ranges of another width than {width}")
+        rows = rows.unionByName(spark.table(table).filter(F.col(RANGE).isin(touched)))
+    else:
+        schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+        spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({RANGE}) LOCATION '{folder}' TBLPROPERTIES ('width' = '{width}')")
+    others = [c for c in columns if c != key]
+    one = rows.groupBy(RANGE, key).agg(F.min(F.struct(*others)).alias("row"))
+    one.select(key, *[f"row.{c}" for c in others], RANGE).write.partitionBy(RANGE).parquet(f"{folder}/merged")
+    for value in touched:
+        part, place = f"PARTITION ({RANGE} = {value})", f"LOCATION '{folder}/merged/{RANGE}={value}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} {place}")
+        spark.sql(f"ALTER TABLE {table} {part} SET {place}")
+    spark.catalog.refreshTable(table)
+
+
+def read_current(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The table as it stands, without the column of its ranges."""
+    return spark.table(f"`{database}`.`{name}`").drop(RANGE)

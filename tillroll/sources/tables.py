@@ -53,7 +53,7 @@ def register_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
         spark.catalog.setCurrentDatabase(database)
 
 
-def _new_database_folder(spark: SparkSession, database: str, name: str) -> str:
+def new_database_folder(spark: SparkSession, database: str, name: str) -> str:
     """An unused folder for one object of a database, which is created if needed."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     return f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex}"
@@ -68,7 +68,7 @@ def save_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str
     read them; delete them when no query does.
     """
     for name, df in tables.items():
-        folder, full = _new_database_folder(spark, database, name), f"`{database}`.`{name}`"
+        folder, full = new_database_folder(spark, database, name), f"`{database}`.`{name}`"
         df.write.parquet(folder)
         if spark.catalog.tableExists(f"{database}.{name}"):
             if spark.table(full).dtypes == df.dtypes:
@@ -91,7 +91,7 @@ def publish_view(df: DataFrame, name: str, database: str | None = None) -> DataF
     if database is None:
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    folder, full = _new_database_folder(spark, database, name), f"`{database}`.`{name}`"
+    folder, full = new_database_folder(spark, database, name), f"`{database}`.`{name}`"
     df.write.parquet(folder)
     spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{folder}`")
     return spark.table(full)
