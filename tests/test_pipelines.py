@@ -27,7 +27,7 @@ def _tx_rows(ids, channel=" Website "):
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 @pytest.fixture()
@@ -148,6 +148,16 @@ def test_merge_rewrites_only_touched_key_ranges(spark, database):
     assert before < files()
 
 
+def test_revenue_and_store_reports_read_the_payments_once(spark, scratch, data_root):
+    odd = os.path.join(data_root, "odd")
+    reports = dashboard.build_reports(spark, odd, scratch, dt.date(2027, 1, 1))
+    shared = [name for name, df in reports.items() if any("/sums/" in f for f in df.inputFiles())]
+    assert len(shared) == 8
+    for name in shared:
+        assert not any("/clean/" in f for f in reports[name].inputFiles())
+        assert _bag(reports[name]) == _bag(getattr(jobs, name)(spark, odd))
+
+
 def test_a_run_is_stopped_and_continues_from_its_checkpoint(spark, scratch, golden):
     source = os.path.join(scratch, "feed")
     golden["tx"].repartition(5).write.parquet(source)

@@ -31,13 +31,27 @@ def _eligible(tx: DataFrame) -> DataFrame:
     return tx.filter(is_eligible("payment_status"))
 
 
-def _sums(tx: DataFrame, *keys) -> DataFrame:
-    return tx.groupBy(*keys).agg(
-        F.count("transaction_id").alias("total_transactions"),
-        money_sum("amount").alias("gross_revenue"),
-        money_sum("refund_amount").alias("total_refunds"),
-        F.count("amount").alias("_amounts"),
-    )
+SUMS = ("total_transactions", "gross_revenue", "total_refunds", "amounts")
+
+
+def revenue_sums(tx: DataFrame, *keys) -> DataFrame:
+    """Eligible payments summed up by ``keys``; ``tx`` may hold payments or sums of finer keys."""
+    if set(SUMS) <= set(tx.columns):
+        count, money = (lambda c: F.sum(c).cast("long")), money_sum
+        sums = [count(SUMS[0]), money(SUMS[1]), money(SUMS[2]), count(SUMS[3])]
+    else:
+        tx = _eligible(tx)
+        sums = [F.count("transaction_id"), money_sum("amount"), money_sum("refund_amount"), F.count("amount")]
+    return tx.groupBy(*keys).agg(*[c.alias(name) for c, name in zip(sums, SUMS, strict=True)])
+
+
+def dashboard_sums(tx: DataFrame) -> DataFrame:
+    """Revenue sums by month, channel, payment method and store: a small table that stands in for the payments.
+
+    ``sliced_revenue`` and every report built on it, and the store reports,
+    take it in place of the payments and give the same result.
+    """
+    return revenue_sums(tx, month_start("transaction_date").alias("transaction_date"), "channel", "payment_method", "store_id")
 
 
 def _measures(keys: list[str]) -> list[Column]:
@@ -48,7 +62,7 @@ def _measures(keys: list[str]) -> list[Column]:
         "total_refunds",
         difference("gross_revenue", "total_refunds").alias("net_revenue"),
         ratio("total_refunds", "gross_revenue", factor=100).alias("refund_percentage"),
-        ratio("gross_revenue", "_amounts").alias("average_transaction_value"),
+        ratio("gross_revenue", "amounts").alias("average_transaction_value"),
     ]
 
 
@@ -60,16 +74,14 @@ def sliced_revenue(tx: DataFrame, by=("store_id", "channel", "sales_month"), whe
     the dashboard's slicers. Measures: total_transactions, gross_revenue,
     total_refunds, net_revenue, refund_percentage, average_transaction_value.
     """
-    rows = _eligible(tx)
-    if where is not None:
-        rows = rows.filter(where)
+    rows = tx if where is None else tx.filter(where)
     keys = list(by)
     if "sales_month" in keys:
         rows = rows.withColumn("_month", month_start("transaction_date"))
         group = [("_month" if k == "sales_month" else k) for k in keys]
     else:
         group = keys
-    agg = _sums(rows, *group)
+    agg = revenue_sums(rows, *group)
     if "sales_month" in keys:
         agg = agg.withColumn("sales_month", month_label("_month"))
     return agg.select(*_measures(keys))
@@ -517,7 +529,7 @@ def guest_revenue_share(tx: DataFrame, guest_ids=(100,)) -> DataFrame:
         .withColumn("_month", month_start("transaction_date"))
         .withColumn("buyer_type", kind)
     )
-    per = _sums(rows, "_month", "buyer_type")
+    per = revenue_sums(rows, "_month", "buyer_type")
     month_gross = F.sum("gross_revenue").over(Window.partitionBy("_month")).cast("decimal(28,2)")
     return (
         per.withColumn("_month_gross", month_gross)

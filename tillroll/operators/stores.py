@@ -11,20 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import is_eligible, money_sum, month_label, month_start, ratio, with_growth
+from tillroll.functions.measures import month_label, month_start, ratio, with_growth
 from tillroll.functions.ranking import top_k
+from tillroll.operators.revenue import revenue_sums
 
 
 def _store_sums(tx: DataFrame, *keys) -> DataFrame:
-    return (
-        tx.filter(is_eligible("payment_status") & F.col("store_id").isNotNull())
-        .groupBy("store_id", *keys)
-        .agg(
-            F.count("transaction_id").alias("total_transactions"),
-            money_sum("amount").alias("total_revenue"),
-            F.count("amount").alias("_amounts"),
-        )
-    )
+    sums = revenue_sums(tx.filter(F.col("store_id").isNotNull()), "store_id", *keys)
+    return sums.withColumnsRenamed({"gross_revenue": "total_revenue", "amounts": "_amounts"}).drop("total_refunds")
 
 
 def store_performance(stores: DataFrame, tx: DataFrame) -> DataFrame:

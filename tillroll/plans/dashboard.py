@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import customers, products, revenue, rfm, stores
 from tillroll.plans.ingest import ingest_transactions
-from tillroll.sources.tables import publish_reports, read_table
+from tillroll.sources.tables import publish_reports, read_table, write_table
 
 REPORTS = [
     "executive_kpis", "net_revenue_by_channel", "gross_vs_refunds_by_channel",
@@ -30,8 +30,12 @@ REPORTS = [
 
 
 def build_reports(spark: SparkSession, raw_dir: str, work_dir: str, as_of) -> dict[str, DataFrame]:
-    """All dashboard reports as DataFrames over one cleaned copy of the payments."""
+    """All dashboard reports as DataFrames over one cleaned copy of the payments.
+
+    The revenue and store reports share one pass over the payments, whose sums are stored.
+    """
     tx, _ = ingest_transactions(spark, raw_dir, os.path.join(work_dir, "clean"))
+    sums = spark.read.parquet(write_table(revenue.dashboard_sums(tx), os.path.join(work_dir, "sums")))
     cat = read_table(spark, raw_dir, "products")
     lines = read_table(spark, raw_dir, "order_details")
     shops = read_table(spark, raw_dir, "stores")
@@ -39,21 +43,21 @@ def build_reports(spark: SparkSession, raw_dir: str, work_dir: str, as_of) -> di
     scored = rfm.rfm_customers(tx, as_of)
     return {
         "executive_kpis": revenue.executive_kpis(tx),
-        "net_revenue_by_channel": revenue.net_revenue_by_channel(tx),
-        "gross_vs_refunds_by_channel": revenue.gross_vs_refunds_by_channel(tx),
-        "revenue_by_payment_method": revenue.revenue_by_payment_method(tx),
+        "net_revenue_by_channel": revenue.net_revenue_by_channel(sums),
+        "gross_vs_refunds_by_channel": revenue.gross_vs_refunds_by_channel(sums),
+        "revenue_by_payment_method": revenue.revenue_by_payment_method(sums),
         "top_products_by_revenue": products.top_products_by_revenue(cat, lines),
-        "monthly_sales_trend": revenue.monthly_sales_trend(tx),
-        "avg_transaction_value_by_channel": revenue.avg_transaction_value_by_channel(tx),
-        "refund_rate_by_channel": revenue.refund_rate_by_channel(tx),
-        "top_stores": stores.top_stores(shops, tx),
+        "monthly_sales_trend": revenue.monthly_sales_trend(sums),
+        "avg_transaction_value_by_channel": revenue.avg_transaction_value_by_channel(sums),
+        "refund_rate_by_channel": revenue.refund_rate_by_channel(sums),
+        "top_stores": stores.top_stores(shops, sums),
         "rfm_segment_distribution": rfm.rfm_segment_distribution(scored),
         "rfm_segment_summary": rfm.rfm_segment_summary(scored),
         "customer_lifetime_value": customers.customer_lifetime_value(people, tx),
         "top_products_by_units": products.top_products_by_units(cat, lines),
         "category_performance": products.category_performance(cat, lines),
         "refund_hotspots": products.refund_hotspots(cat, lines, tx),
-        "store_performance": stores.store_performance(shops, tx),
+        "store_performance": stores.store_performance(shops, sums),
     }
 
 
