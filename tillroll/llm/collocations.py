@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.repeats import SCHEMA, add_frequent, bucket_bits, is_known, new_filter, packed
 from tillroll.llm.words import LOWER, groups_of, mix, powers, word_edges
 
 #: Characters that end a piece; no phrase runs across them.
@@ -43,10 +44,6 @@ FILTER_BITS = 26
 #: Bytes of text that are taken apart at once.
 _BLOCK = 4 << 20
 
-#: Fingerprints that a task holds before it sends them on.
-_PACKED = 4 << 20
-
-
 class Words(NamedTuple):
     """The words of some texts in order, as places in their vocabulary."""
 
@@ -73,12 +70,7 @@ def _hashes(values: list) -> np.ndarray:
     return pd.util.hash_array(np.array([*values, None], dtype=object), categorize=False)[:-1]
 
 
-def _unused_bits(known: np.ndarray) -> np.uint64:
-    """By how many bits a fingerprint is shifted to get its place in a filter."""
-    return np.uint64(65 - (64 * len(known)).bit_length())
-
-
-def _runs(words: Words, known: np.ndarray | None, known_to: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _runs(words: Words, known: np.ndarray, known_to: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Length, first words and fingerprints of all runs that may be frequent.
 
     Runs of up to ``known_to`` words are looked up in the filter ``known``;
@@ -96,8 +88,7 @@ def _runs(words: Words, known: np.ndarray | None, known_to: int, longest: int) -
         at = np.flatnonzero(alive)
         prints = mix((sums[at + n] - sums[at]) * back[at] + lang[words.lang[at]] + np.uint64(n))
         if n <= known_to:
-            slot = prints >> _unused_bits(known)
-            hit = (known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            hit = is_known(known, prints)
             alive[at[~hit]] = False
             at, prints = at[hit], prints[hit]
         yield n, at, prints
@@ -110,57 +101,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             yield split_words(texts[a:b], langs[a:b])
 
 
-def _pack(prints: np.ndarray, times: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Distinct fingerprints and their counts, one row for each value of the first ``bits`` bits.
-
-    The next 48 bits are kept as six bytes each: less than half of what a row for each would take.
-    """
-    order = np.argsort(prints)
-    prints, times = prints[order], times[order]
-    first = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1]))[: len(prints)])
-    prints, times = prints[first], np.add.reduceat(times, first) if len(first) else times
-    bucket = (prints >> np.uint64(64 - bits)).astype(np.int32)
-    rest = (prints << np.uint64(bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
-    own, start = np.unique(bucket, return_index=True)
-    parts = list(zip(start, [*start[1:], len(prints)], strict=True))
-    columns = [pa.array(own), *(pa.array([x[i:j].tobytes() for i, j in parts], pa.binary()) for x in (rest, times.astype(np.uint32)))]
-    return pa.RecordBatch.from_arrays(columns, names=["bucket", "prints", "times"])
-
-
-def _count_fingerprints(known: np.ndarray | None, known_to: int, longest: int, bits: int) -> Callable:
+def _count_fingerprints(known: np.ndarray, known_to: int, longest: int, bits: int) -> Callable:
     """Counts the runs of more than ``known_to`` words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for words in _blocks(batches):
-            found += [np.unique(prints, return_counts=True) for n, _, prints in _runs(words, known, known_to, longest) if n > known_to]
-            if sum(len(prints) for prints, _ in found) > _PACKED:
-                yield _pack(*map(np.concatenate, zip(*found, strict=True)), bits)
-                found = []
-        if found:
-            yield _pack(*map(np.concatenate, zip(*found, strict=True)), bits)
+        runs = (run for words in _blocks(batches) for run in _runs(words, known, known_to, longest))
+        yield from packed((prints for n, _, prints in runs if n > known_to), bits)
 
     return count
 
 
-def _frequent_slots(least: int, bits: int, unused: np.uint64) -> Callable:
-    """Adds up the counts of one bucket; returns the filter's words for what occurs ``least`` times."""
-
-    def merge(table: pa.Table) -> pa.Table:
-        rest = np.zeros((sum(map(len, packed := table["prints"].to_pylist())) // 6, 8), dtype=np.uint8)
-        rest[:, :6] = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, 6)
-        prints, kind = np.unique(rest.view(np.uint64)[:, 0], return_inverse=True)
-        times = np.bincount(kind, weights=np.frombuffer(b"".join(table["times"].to_pylist()), dtype=np.uint32))
-        bucket = np.uint64(table["bucket"][0].as_py() << 64 - bits)
-        slot = (prints[times >= least] << np.uint64(16) >> np.uint64(bits) | bucket) >> unused
-        at, start = np.unique(slot >> np.uint64(6), return_index=True)
-        ones = np.uint64(1) << (slot & np.uint64(63))
-        words = np.bitwise_or.reduceat(ones, start) if len(at) else ones
-        return pa.table({"at": at.view(np.int64), "bits": words.view(np.int64)})
-
-    return merge
-
-
 def count_phrases(words: Words, at: np.ndarray, prints: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """First words of distinct runs, and how often each occurs; equal fingerprints of different runs are told apart."""
     while len(at):
@@ -195,17 +145,6 @@ def _count_texts(known: np.ndarray, longest: int) -> Callable:
     return count
 
 
-def _add_frequent(rows: DataFrame, known: np.ndarray, known_to: int, longest: int, least: int) -> np.ndarray:
-    """The filter with all longer runs that occur ``least`` times; at most 2^20 numbers are collected."""
-    bits = min(16, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
-    counted = rows.mapInArrow(_count_fingerprints(known, known_to, longest, bits), "bucket int, prints binary, times binary")
-    merge = _frequent_slots(least, bits, _unused_bits(known))
-    words = counted.groupBy("bucket").applyInArrow(merge, "at long, bits long").toArrow()
-    known = known.copy()
-    np.bitwise_or.at(known, words["at"].to_numpy(), words["bits"].to_numpy().view(np.uint64))
-    return known
-
-
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> DataFrame:
     """lang, size, phrase and n of all runs of up to ``longest`` words that occur ``least`` times in a language.
 
@@ -213,9 +152,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> Data
     ``und``, a null text as empty. The result is stored.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known, done = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64), 0
+    known, done, bits = new_filter(FILTER_BITS), 0, bucket_bits(docs.sparkSession)
     for upto in sorted({1, min(2, longest), longest}):
-        known, done = _add_frequent(rows, known, done, upto, least), upto
+        sent = rows.mapInArrow(_count_fingerprints(known, done, upto, bits), SCHEMA)
+        known, done = add_frequent(known, sent, least), upto
     counted = rows.mapInArrow(_count_texts(known, longest), "lang string, size int, phrase string, n long")
     counted = counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
