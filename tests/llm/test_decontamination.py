@@ -19,7 +19,7 @@ def brute_force(text, items, window=13):
             for i in range(len(words) - n + 1):
                 if words[i : i + n] == own[k : k + n]:
                     hit |= set(range(i, i + n))
-                    names.add(str(name or ""))
+                    names.add("" if name is None else str(name))
     return len(words), sorted(hit), sorted(names)
 
 

@@ -1,5 +1,8 @@
 """Main text of made-up pages, and the parts that lead to it."""
 
+import html
+import re
+
 import numpy as np
 
 from tillroll.llm.html_blocks import Paths, blocks_of, extract_pages, label, load_weights, main_texts
@@ -66,3 +69,28 @@ def test_odd_markup_and_empty_table(spark):
     assert (got[2, None].text, got[3, ""].text, got[2, None].n_chars) == ("", "", 0)
     assert got[None, "x"].n_chars == 549_999
     assert extract_pages(frame).count() == 5 and extract_pages(frame.limit(0)).count() == 0
+
+
+def test_many_elements_without_end_tags_change_nothing():
+    options = "<form><select>" + "<option>A place to choose" * 300 + "</select></form>"
+    table = "<table><tr><td>One<td>Two" * 2 + "<tr><td>Three" * 80 + "</table>"
+    article = PAGE.index("<article>")
+    for more in (options, f'<div class="ad">{table}</div>', "<dl>" + "<dt>Term<dd>Meaning" * 90 + "</dl>"):
+        plain, odd = (blocks_of(page, Paths()) for page in (PAGE, PAGE[:article] + more + PAGE[article:]))
+        known = {(b.text, b.linked) for b in plain}
+        assert [b.text for b in odd if (b.text, b.linked) in known] == [b.text for b in plain]
+    assert main_texts([PAGE[:article] + options + PAGE[article:]], load_weights(), Paths()) == main_texts([PAGE], load_weights(), Paths())
+
+
+def test_given_pages_give_their_article(spark, data_root):
+    """The paragraphs and headings of each page's article element, read plainly, without the parts set in it."""
+    rows = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    got = {r.page_id: r.text for r in extract_pages(rows).collect()}
+    checked = 0
+    for row in rows.collect():
+        found = re.search(r"<article[^>]*>(.*?)</article>", row.html or "", re.S)
+        blocks = re.findall(r"<(?:p|h1|h2)>([^<>]*)</(?:p|h1|h2)>", found[1]) if found and "<div" not in found[1] else []
+        for block in blocks:
+            assert " ".join(html.unescape(block).split()) in got[row.page_id]
+        checked += bool(blocks)
+    assert checked > 20

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from importlib import resources
 from io import BytesIO
@@ -43,6 +44,20 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _PATH, _OWN, _WORDS = 64, 32, 32
 
 
+#: Elements whose end tag may be left out: the start tags that end them, and the elements that keep them apart.
+_BOXES = ("div", "section", "article", "aside", "main", "nav", "header", "footer", "form", "blockquote", "table", "ul", "ol", "td", "th")
+_CLOSES = {
+    "p": (("p",), _BOXES),
+    "li": (("li",), ("ul", "ol")),
+    "option": (("option",), ("select",)),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)),
+}
+
+
 class Block(NamedTuple):
     """Text of a leaf block, the number of its element path, and the share of its characters inside links."""
 
@@ -82,6 +97,7 @@ def blocks_of(page: str, paths: Paths) -> list[Block]:
     """The leaf blocks of a page in order, without empty ones."""
     found: list[Block] = []
     stack: list[tuple[str, int]] = [("", 0)]  # open elements and the places inside them
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     links, linked, place = 0, 0, 0
 
@@ -100,6 +116,13 @@ def blocks_of(page: str, paths: Paths) -> list[Block]:
             parts.append(text)
             linked += len(text) if links else 0
 
+    def leave(tag: str) -> None:
+        """Close the innermost element with this tag, and all inside it."""
+        last = ""
+        while last != tag:
+            last = stack.pop()[0]
+            opened[last] -= 1
+
     at = 0
     for m in _MARKUP.finditer(page):
         add(page[at : m.start()])
@@ -113,16 +136,18 @@ def blocks_of(page: str, paths: Paths) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if m["end"]:
-            if any(tag == open_tag for open_tag, _ in stack[-64:]):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag]:
+                leave(tag)
             links -= tag == "a" and links > 0
         elif tag not in VOID:
-            if tag in ("p", "li") and tag in [t for t, _ in stack[-4:]] and not (tag == "li" and stack[-1][0] in ("ul", "ol")):
-                while stack.pop()[0] != tag:  # its end tag was left out
-                    pass
+            closes, within = _CLOSES.get(tag, ((), ()))
+            if any(opened[other] for other in closes):  # perhaps an end tag was left out
+                near = next((other for other, _ in reversed(stack) if other in closes or other in within), "")
+                if near in closes:
+                    leave(near)
             links += tag == "a"
             names = " ".join(re.findall("[a-z]+", " ".join(_NAMES.findall(m["rest"])).lower())) if m["rest"] else ""
+            opened[tag] += 1
             stack.append((tag, paths.inside(stack[-1][1], f"{tag} {names}".strip()) if tag not in INLINE else stack[-1][1]))
     add(page[at:])
     close()
