@@ -2,7 +2,9 @@
 
 import random
 
-from tillroll.llm.line_dedup import drop_repeated_lines, within
+import numpy as np
+
+from tillroll.llm.line_dedup import Lines, drop_repeated_lines, signatures, within
 
 
 def distance(a, b):
@@ -91,3 +93,23 @@ def test_odd_rows_and_empty_table(spark):
     got = sorted(((r.doc_id, r.text) for r in drop_repeated_lines(frame).collect()), key=str)
     assert got == sorted([(None, ""), (5, line), (5, line), (4, "short"), (6, ""), (7, blank)], key=str)
     assert drop_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_long_regular_lines_are_told_apart(spark):
+    """Two letters in an order that polynomial hashes cannot tell from the swapped one."""
+    line = "".join("ab"[bin(n).count("1") % 2] for n in range(4096))
+    docs = [(1, line), (2, line.translate(str.maketrans("ab", "ba"))), (3, line)]
+    got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: len(r.text) for r in got} == {1: 4096, 2: 4096, 3: 0}
+
+
+def test_lines_within_reach_share_a_signature():
+    """Random edits at random places, for lines around the ends of all bands."""
+    r = random.Random(9)
+    for _ in range(3000):
+        size = r.choice([40, 41, 57, 59, 60, 61, 76, 79, 80, 99, 118, 140, 179, 189, 199, 230])
+        one = "".join(r.choices("abcdefghij", k=size))
+        two = edited(r, one, r.randrange(1 + max(2, size // 20)))
+        if min(len(one), len(two)) >= 40 and within(one, two, max(2, max(len(one), len(two)) // 20)):
+            keys = signatures(Lines([one + "\n" + two]), np.arange(2), 40, 2).to_pylist()
+            assert set(keys[0]) & set(keys[1]), (one, two)

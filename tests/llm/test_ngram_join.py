@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tillroll.llm import linking
-from tillroll.llm.ngram_join import drop_near_duplicates, near_duplicates
+from tillroll.llm.ngram_join import drop_near_duplicates, near_duplicates, shingle_sets
 
 
 def brute_force(rows, words, percent):
@@ -62,7 +64,6 @@ def test_groups_match_brute_force(spark):
 def test_groups_larger_than_a_block_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
     monkeypatch.setattr(linking, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(linking, "PAIRS_EACH", 1)
     check(spark, varied_copies(2, 2, 90, [120]), 5, 80)
 
 
@@ -74,16 +75,39 @@ def test_rows_stored_twice_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, 4, 80)
 
 
-def test_few_pairs_give_every_row_a_partner():
-    r = np.random.default_rng(3)
-    for rows in (2, 9, 60):
-        a, b = np.triu_indices(rows, 1)
-        some = r.random(len(a)) < 0.4
-        some[0] = True
-        a, b = a[some], b[some]
-        chosen = linking._stars(a, b, rows)
-        assert len(chosen) < rows
-        assert set(a[chosen]) | set(b[chosen]) == set(a) | set(b)
+def test_a_large_group_returns_few_links(spark):
+    """Thousands of rows around one text, in which each row is close to many others but not to all."""
+    r = random.Random(6)
+    base = [f"w{k}" for k in range(60)]
+    rows = []
+    for i in range(2500):
+        text = list(base)
+        for _ in range(r.randrange(3)):
+            text[r.randrange(60)] = f"x{r.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+
+    def similar(one, two):
+        shared = len(np.intersect1d(one, two))
+        return 100 * shared >= 85 * (len(one) + len(two) - shared)
+
+    sets = dict(zip((i for i, _ in rows), shingle_sets([t.encode() for _, t in rows], 4), strict=True))
+    members = [{"id": i, "reach": 15 * len(s), "sketch": linking.parity_sketch(s), "component": i, "block": 0, "unit": 185} for i, s in list(sets.items())[:400]]
+    table = pa.table({
+        "crossed": [False] * 400, "member": pa.array(members), "content": pa.array([sets[m["id"]].view(np.int64) for m in members]),
+    })
+    links = linking._join_rows(similar)(table)
+    assert 0 < links.num_rows < 400
+    check(spark, rows[:400] + rows[:50], 4, 85)
+    groups = Counter(r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).collect())
+    assert groups.total() == 2500
+    assert groups.most_common(1)[0][1] > 1600  # all rows with one changed word or none
+
+
+def test_long_regular_words_are_told_apart(spark):
+    """A word of two letters in an order that polynomial hashes cannot tell from the swapped one."""
+    order = ["ab"[bin(n).count("1") % 2] for n in range(4096)]
+    word = "".join(order)
+    check(spark, [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word)], 4, 85)
 
 
 def test_empty_table_and_extra_columns(spark):

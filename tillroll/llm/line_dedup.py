@@ -1,14 +1,16 @@
 """Remove lines that occur elsewhere, word for word or with a few edits.
 
 How many edits near copies may be apart grows with the longer line. Near copies
-are found by a segment-partition join. A line is cut into one segment more than
-edits are allowed, so a line within reach holds at least one segment unchanged,
-near its old place. Each line is filed under its segments and looks up the few
-substrings that could match a segment of a line of its own length or slightly
-shorter.
-
-The substrings to look up grow with the cube of the edits, so longer lines are
-filed under some of their 14-character windows instead. Lines within reach have
+are found by a segment-partition join. Lines of about the same length form a
+band, and each line is cut into one segment more than the band allows edits:
+the first half of the segments is placed from its start, the other half from
+its end. Two lines within reach have a segment in common with no more edits
+before it than there are segments before it, and no more after it than there
+are after it. So each line is filed under every substring that lies as far
+from a segment's place as those edits can move it.
+
+These substrings grow with the square of the edits, so long lines are filed
+under some of their 14-character windows instead. Lines within reach have
 a known least number of windows in common. Each window is taken or left by its
 hash, at a rate that leaves 16 common ones on average in the worst case; that
 none is left has a chance of about one in ten million there.
@@ -39,7 +41,7 @@ _WHITE = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint3
 SPACING = 20
 
 #: Most edits for which lines are cut into segments.
-SEGMENT_EDITS = 4
+SEGMENT_EDITS = 9
 
 #: Characters of a window, and how many common windows lines within reach are filed under on average, at least.
 WINDOW, COMMON = 14, 16
@@ -79,34 +81,29 @@ class Lines:
         shown = np.concatenate(([0], np.cumsum(~np.isin(self.codes, _WHITE))))
         return shown[self.ends] > shown[self.starts]
 
+    def identities(self, which: np.ndarray) -> np.ndarray:
+        """A hash of each chosen line that is mixed every 64 characters: polynomials of long, regular lines would collide."""
+        start, size = self.starts[which], (self.ends - self.starts)[which]
+        pieces = np.maximum(1, -(-size // 64))
+        first = np.cumsum(pieces) - pieces
+        number = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        own = np.minimum(64, np.repeat(size, pieces) - number * 64)
+        parts = mix(self.hashes(np.repeat(start, pieces) + number * 64, own) + number.astype(np.uint64))
+        return mix(np.add.reduceat(parts, first) if len(first) else parts).view(np.int64)
+
     def hashes(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         return mix((self.sums[start + size] - self.sums[start]) * self.back[start] + size.astype(np.uint64))
 
 
-def lookups(edits: int) -> list[tuple[int, int, int]]:
-    """Which substrings a line is filed under or looks up: how much shorter the other line is, segment, and shift.
-
-    A shift is possible if the edits before the segment and those after it can
-    both make up for it. Shift 0 at equal length is the line's own segment.
-    """
-    return [
-        (shorter, k, shift)
-        for shorter in range(edits + 1)
-        for k in range(edits + 1)
-        for shift in range(-k, k + 1)
-        if abs(shift - shorter) <= edits - k
-    ]
-
-
-def segment_keys(lines: Lines, which: np.ndarray, edits: int, looks: bool) -> np.ndarray:
-    """One row of signatures for each chosen line: its own segments, and what it looks up if it ``looks``."""
-    start, size = lines.starts[which], (lines.ends - lines.starts)[which]
+def segment_keys(lines: Lines, which: np.ndarray, edits: int, shortest: int) -> np.ndarray:
+    """One row of signatures for each chosen line, in the band of so many edits, whose shortest line is ``shortest``."""
+    width = shortest // (edits + 1)
     keys = []
-    for shorter, k, shift in lookups(edits) if looks else [(0, k, 0) for k in range(edits + 1)]:
-        length = size - shorter
-        first, last = k * length // (edits + 1), (k + 1) * length // (edits + 1)
-        tag = mix((length.astype(np.uint64) << np.uint64(32)) + np.uint64((edits << 16) + k))
-        keys.append(mix(lines.hashes(start + first + shift, last - first) ^ tag))
+    for k in range(edits + 1):
+        at = lines.starts[which] + k * width if 2 * k <= edits else lines.ends[which] - (edits + 1 - k) * width
+        tag = mix(np.full(1, (edits << 32) + k, dtype=np.uint64))
+        far = min(k, edits - k)
+        keys += [mix(lines.hashes(at + shift, np.int64(width)) ^ tag) for shift in range(-far, far + 1)]
     return np.stack(keys, axis=1)
 
 
@@ -133,7 +130,7 @@ def window_keys(lines: Lines, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([owner, owner[both]]), np.concatenate(tagged)
 
 
-def signatures(lines: Lines, which: np.ndarray, edits: int) -> pa.ListArray:
+def signatures(lines: Lines, which: np.ndarray, least: int, edits: int) -> pa.ListArray:
     """The distinct signatures of each chosen line; lines within reach have one in common."""
     size = (lines.ends - lines.starts)[which]
     own, above, most = allowed(size, edits), allowed_above(size, edits), max(edits, SEGMENT_EDITS)
@@ -141,10 +138,10 @@ def signatures(lines: Lines, which: np.ndarray, edits: int) -> pa.ListArray:
     owner, keys = window_keys(lines, which[long])
     owners, found = [long[owner]], [keys]
     for n in range(edits, most + 1):
-        for looks, rows in ((True, np.flatnonzero(own == n)), (False, np.flatnonzero((own < n) & (above >= n)))):
-            keys = segment_keys(lines, which[rows], n, looks)
-            owners.append(np.repeat(rows, keys.shape[1]))
-            found.append(keys.ravel())
+        rows = np.flatnonzero((own <= n) & (above >= n))  # a line just below the next band is in both
+        keys = segment_keys(lines, which[rows], n, least if n == edits else max(least, n * (SPACING - 1)))
+        owners.append(np.repeat(rows, keys.shape[1]))
+        found.append(keys.ravel())
     owner, keys = np.concatenate(owners), np.concatenate(found)
     order = np.lexsort((keys, owner))
     owner, keys = owner[order], keys[order]
@@ -200,7 +197,7 @@ def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Cal
                 lines = Lines(part.column("text").to_pylist())
                 size = lines.ends - lines.starts
                 long = np.flatnonzero(lines.written() if "at" in columns else size >= least)
-                line = lines.hashes(lines.starts[long], size[long]).view(np.int64)
+                line = lines.identities(long)
                 if "at" in columns:
                     firsts = np.cumsum(lines.counts) - lines.counts
                     owner = np.repeat(np.arange(b - a), lines.counts)
@@ -213,8 +210,8 @@ def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Cal
                         spans = zip(lines.starts[chosen], lines.ends[chosen], strict=True)
                         flat = [lines.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans]
                     else:
-                        flat = signatures(lines, long[first], edits)
-                    arrays = [pa.array(line), flat if edits is not None else pa.array(flat, columns["held"])]
+                        flat = signatures(lines, long[first], least, edits)
+                    arrays = [pa.array(line), flat if edits is not None else pa.array(flat, columns["content"])]
                 yield pa.RecordBatch.from_arrays(arrays, list(columns))
 
     return run
@@ -222,40 +219,32 @@ def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Cal
 
 def similar_lines(rows: DataFrame, least: int, edits: int) -> DataFrame:
     """Components of lines linked by as many edits as their length allows: id (the line's hash) and component."""
-    keyed = rows.mapInArrow(_scan(least, edits, {"id": pa.int64(), "held": pa.list_(pa.int64())}), "id long, held array<long>")
-    members = keyed.dropDuplicates(["id"]).checkpoint().select(F.explode("held").alias("signature"), "id")
+    columns = {"id": pa.int64(), "signatures": pa.list_(pa.int64())}
+    keyed = rows.mapInArrow(_scan(least, edits, columns), "id long, signatures array<long>")
 
-    def describe(ids: DataFrame) -> DataFrame:
-        found = rows.mapInArrow(_scan(least, None, {"id": pa.int64(), "held": pa.string()}), "id long, held string")
+    def contents(ids: DataFrame) -> DataFrame:
+        found = rows.mapInArrow(_scan(least, None, {"id": pa.int64(), "content": pa.string()}), "id long, content string")
+        return matching(found, ids, "id").dropDuplicates(["id"])
 
+    def describe(ids: DataFrame) -> DataFrame:
         def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sketches, reach = [], []
-                for line in batch.column("held").to_pylist():
+                for line in batch.column("content").to_pylist():
                     codes = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
                     pairs = mix(codes[:-1] << np.uint64(32) | codes[1:])
                     sketches.append(parity_sketch(mix(pairs[:-2] + mix(pairs[2:]))))
                     reach.append(4 * int(allowed_above(len(line), edits)))
                 more = [pa.array(sketches, pa.list_(pa.int64())), pa.array(reach, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *more], ["id", "held", "sketch", "reach"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *more], ["id", "sketch", "reach"])
 
         # An edit changes at most eight runs of four characters; each side answers for half.
-        once = matching(found, ids, "id").dropDuplicates(["id"])
-        return once.mapInArrow(sketched, "id long, held string, sketch array<long>, reach long")
-
-    def verify(pairs: DataFrame, items: DataFrame) -> DataFrame:
-        one, two = (items.select(F.col("id").alias(n), F.col("held").alias(f"line_{n}")) for n in "ab")
-
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), strict=True)
-                near = pa.array([within(x, y, int(allowed(max(len(x), len(y)), edits))) for x, y in texts], pa.bool_())
-                yield batch.select(["a", "b"]).filter(near)
+        return contents(ids).mapInArrow(sketched, "id long, sketch array<long>, reach long")
 
-        both = pairs.join(one, "a").join(two, "b").select("a", "b", "line_a", "line_b")
-        return both.mapInArrow(check, "a long, b long")
+    def similar(one: str, two: str) -> bool:
+        return within(one, two, int(allowed(max(len(one), len(two)), edits)))
 
-    return link_groups(members, describe, verify)
+    return link_groups(keyed, describe, contents, similar)
 
 
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:

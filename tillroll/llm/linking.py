@@ -1,17 +1,19 @@
 """Group similar rows without ever listing all pairs of a group.
 
 Rows that may be similar share a signature. Two rows can only be linked if
-their parity sketches are close, which is cheap to test. What is left is
-verified on the full rows by the caller.
-
-Groups of near copies can be huge, so the first pass compares each row only
-with the first row of each of its signatures, and keeps the closest. Once
-those links are verified and joined into components, later passes look only at
-signatures that still span several components, and propose close pairs across
-them. A group with very many such pairs is first joined through a few of its
-rows, so that few pairs are left when the last pass proposes every one. No link
-between different components is missed, and pairs inside one component never
-matter.
+their parity sketches are close, which is cheap to test; what is left is
+compared in full.
+
+Groups of near copies can be huge, so at first each row is only compared with
+the first row of each of its signatures: the closest one. Once those links are
+joined into components, only signatures that still span several components
+matter. A task that holds such a group finds the rows with a close row in
+another component, and one that then gets their contents compares them and
+joins components as it goes. So a group of n rows never returns more than n
+links, however similar its rows are. Each row first takes part in one group
+only, which joins most of what belongs together; the second time it takes part
+in all that are left. No link between different components is missed, and
+pairs inside one component never matter.
 """
 
 from __future__ import annotations
@@ -20,24 +22,36 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.repeats import SCHEMA, add_frequent, bucket_bits, is_known, new_filter, packed
+
 #: Most rows of a key list that is sent to every executor (about 32 MB of long keys).
 BROADCAST_ROWS = 1_000_000
 
 #: Rows of one signature that are compared in one piece; more are split into blocks.
 BLOCK_ROWS = 512
 
-#: Close pairs per row that are proposed at once, before the last pass.
-PAIRS_EACH = 8
-
-#: Passes over groups that still span several components. The last one proposes every close pair.
-PASSES = 2
+#: Bits of the filter for signatures that occur twice (16 MB).
+FILTER_BITS = 27
 
 #: Bits of the sketch of a small set.
 LEAST_BITS = 512
 
+#: Rows of a small stored table that one task reads.
+TASK_ROWS = 20_000
+
+
+def _tasks(rows: int) -> int:
+    return 4 + rows // TASK_ROWS
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint that is read by few tasks if it is small, so that short steps don't write thousands of tiny files."""
+    rows = rows.checkpoint()
+    return rows.coalesce(_tasks(rows.count()))
+
 
 def matching(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
     """Rows whose key is listed. ``keys`` must be stored (checkpointed), as it is counted.
@@ -56,7 +70,7 @@ def components(links: DataFrame) -> DataFrame:
     straight at the smallest id it can reach. Links stay distributed.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    edges = edges.where("u != v").distinct().checkpoint()
+    edges = stored(edges.where("u != v").distinct())
     before = None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
@@ -64,13 +78,13 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
                 edges.select(F.col("v"), F.col("v")).distinct()
             )
-        before = state
+        before, tasks = state, _tasks(state[0])
         both = edges.union(edges.select(F.col("v"), F.col("u")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.union(lowest).distinct().checkpoint()
+        edges = small.coalesce(tasks).union(lowest.coalesce(tasks)).distinct().coalesce(tasks).checkpoint()
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
@@ -97,141 +111,146 @@ def _apart(one: Column, two: Column) -> Column:
     return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
 
 
-def _stars(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
-    """Of the pairs (a, b) among so many rows, the places of a few that give each row a partner.
+_MEMBER = "struct<id: long, reach: long, sketch: array<long>, component: long, block: int, unit: int>"
+
+
+def _close_pairs(members: pa.StructArray, crossed: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of rows in different components with close sketches; if ``crossed``, from different blocks only."""
+    reach, comps, side = (members.field(n).to_numpy() for n in ("reach", "component", "block"))
+    sketches = [np.asarray(own).view(np.uint64) for own in members.field("sketch").to_numpy(zero_copy_only=False)]
+    words = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(own.reshape(-1, words)) for own in sketches])
+    found = [np.empty((2, 0), dtype=np.int64)]
+    for a in range(len(bits) - 1):
+        b = a + 1 + np.flatnonzero((comps[a + 1 :] != comps[a]) & (side[a + 1 :] != side[a] if crossed else True))
+        near = np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1, dtype=np.int64) * members.field("unit")[0].as_py() <= reach[b] + reach[a]
+        found.append(np.stack([np.full(near.sum(), a), b[near]]))
+    x, y = np.concatenate(found, axis=1)
+    return x, y
+
+
+def _near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each group that have a close row in another component."""
+    for batch in batches:
+        groups, crossed = batch.column("members"), batch.column("crossed").to_pylist()
+        for n, cell in enumerate(batch.column("cell").to_pylist()):
+            members = groups[n].values
+            near = members.take(pa.array(np.unique(np.concatenate(_close_pairs(members, crossed[n])))))
+            columns = [pa.array([cell] * len(near), pa.int64()), pa.array([crossed[n]] * len(near), pa.bool_()), near]
+            yield pa.RecordBatch.from_arrays(columns, names=["cell", "crossed", "member"])
 
-    The row with most partners takes them all, then the one with most of the remaining rows, and so on.
-    """
-    at = np.full((rows, rows), -1, dtype=np.int64)
-    at[a, b] = at[b, a] = np.arange(len(a))
-    near, chosen = at >= 0, []
-    alone = near.any(axis=1)
-    while alone.any():
-        hub = near[:, alone].sum(axis=1).argmax()
-        chosen.append(at[hub, near[hub] & alone])
-        alone &= ~near[hub]
-        alone[hub] = False
-    return np.concatenate(chosen)
-
-
-def _close_pairs(unit: int, most: int | None) -> Callable:
-    """Close pairs across components among the members of each row's group; see link_groups.
-
-    Groups with more than ``most`` pairs per member give only some, and their signature in a row without a pair.
-    """
 
-    def pairs_of(members: pa.StructArray, sizes: np.ndarray, crossed: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places of close pairs inside groups of these sizes, by the first ``words`` words that their sketches fold to."""
-        reach, comps, side = (members.field(n).to_numpy() for n in ("reach", "component", "block"))
-        bits = np.empty((len(reach), words), dtype=np.uint64)
-        for k, sketch in enumerate(members.field("sketch")):
-            own = sketch.values.to_numpy().view(np.uint64)
-            while len(own) > words:
-                own = own[: len(own) // 2] ^ own[len(own) // 2 :]
-            bits[k] = own
-        end, crossed = np.repeat(np.cumsum(sizes), sizes), np.repeat(crossed, sizes)
-        a, step, found = np.arange(len(reach)), 1, [np.empty((2, 0), dtype=np.int64)]
-        while len(a := a[a + step < end[a]]):
-            b = a + step
-            keep = (comps[a] != comps[b]) & (~crossed[a] | (side[a] != side[b]))
-            x, y = a[keep], b[keep]
-            for lo in range(0, len(x), 1 << 14):
-                p, q = x[lo : lo + (1 << 14)], y[lo : lo + (1 << 14)]
-                near = unit * np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= reach[p] + reach[q]
-                found.append(np.stack([p[near], q[near]]))
-            step += 1
-        x, y = np.concatenate(found, axis=1)
-        return x, y
-
-    def fewer(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs to propose now, and which groups have more."""
-        group, first = np.repeat(np.arange(len(sizes)), sizes)[x], np.cumsum(sizes) - sizes
-        many = np.bincount(group, minlength=len(sizes)) > most * sizes
-        keep = ~many[group]
-        for g in np.flatnonzero(many):
-            own = np.flatnonzero(group == g)
-            keep[own[_stars(x[own] - first[g], y[own] - first[g], int(sizes[g]))]] = True
-        return keep, many
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_rows(similar: Callable) -> Callable:
+    """Links that join all components of one group that belong together: less than one for each row."""
+
+    def links(table: pa.Table) -> pa.Table:
+        members = table["member"].combine_chunks()
+        ids, contents = members.field("id").to_pylist(), table["content"].to_numpy()
+        above: dict[int, int] = {}
+
+        def top(component: int) -> int:
+            while component in above:
+                component = above[component]
+            return component
+
+        comps, found = members.field("component").to_pylist(), []
+        for a, b in zip(*_close_pairs(members, table["crossed"][0].as_py()), strict=True):
+            one, two = top(comps[a]), top(comps[b])
+            if one != two and similar(contents[a], contents[b]):
+                above[two] = one
+                found.append((ids[a], ids[b]))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return links
+
+
+def _repeated(keyed: DataFrame) -> DataFrame:
+    """signature and id of all rows, without most signatures that only one row has."""
+    bits = bucket_bits(keyed.sparkSession)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed((batch.column("signatures").flatten().to_numpy().view(np.uint64) for batch in batches), bits)
+
+    known = add_frequent(new_filter(FILTER_BITS), keyed.mapInArrow(send, SCHEMA), 2)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, found, left = batch.column("members"), [np.empty((0, 2), dtype=np.int64)], []
-            sizes, signatures = np.diff(groups.offsets.to_numpy()), batch.column("signature").to_numpy()
-            members, crossed = groups.flatten(), batch.column("crossed").to_numpy(zero_copy_only=False)
-            words = np.diff(members.field("sketch").offsets.to_numpy())
-            least = np.minimum.reduceat(words, np.cumsum(sizes) - sizes) if len(sizes) else sizes
-            for n in np.unique(least):
-                own = least == n
-                part = members.filter(pa.array(np.repeat(own, sizes)))
-                x, y = pairs_of(part, sizes[own], crossed[own], int(n))
-                if most is not None:
-                    keep, many = fewer(x, y, sizes[own])
-                    x, y = x[keep], y[keep]
-                    left += signatures[own][many].tolist()
-                ids = part.field("id").to_numpy()
-                found.append(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1))
-            pairs, none = np.unique(np.concatenate(found), axis=0), [None] * len(left)
-            columns = ([*pairs[:, 0].tolist(), *none], [*pairs[:, 1].tolist(), *none], [None] * len(pairs) + left)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "signature"])
-
-    return compare
+            held = batch.column("signatures")
+            keys, owner = held.flatten().to_numpy(), np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy()))
+            hit = is_known(known, keys.view(np.uint64))
+            columns = [pa.array(keys[hit]), batch.column("id").take(pa.array(owner[hit]))]
+            yield pa.RecordBatch.from_arrays(columns, names=["signature", "id"])
+
+    return keyed.mapInArrow(pick, "signature long, id long").distinct()
 
 
 def link_groups(
-    members: DataFrame,
+    keyed: DataFrame,
     describe: Callable[[DataFrame], DataFrame],
-    verify: Callable[[DataFrame, DataFrame], DataFrame],
+    contents: Callable[[DataFrame], DataFrame],
+    similar: Callable[[object, object], bool],
     unit: int = 1,
 ) -> DataFrame:
-    """Components of the rows that ``verify`` links, as id and component.
+    """Components of similar rows, as id and component. Rows without a link are not in the result.
 
-    ``members`` has signature and id. ``describe`` gets a stored table of ids
-    and returns id, sketch and reach for them: two rows can only be linked if
-    ``unit`` times the differing bits are no more than both reaches together.
-    ``verify`` gets candidate pairs (a, b) and what ``describe`` returned, and
-    returns the true links among the pairs. Rows without a link are not in the result.
+    ``keyed`` has id and signatures; it is read twice, and may repeat rows.
+    ``describe`` gets a stored table of ids and returns id, sketch and reach for
+    them: two rows can only be linked if ``unit`` times the differing bits are
+    no more than both reaches together. ``contents`` returns id and content, by
+    which ``similar`` decides.
     """
-    groups = members.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature").checkpoint()
-    members = members.join(groups, "signature", "left_semi").checkpoint()
+    members = _repeated(keyed).checkpoint()
     # Near copies share many signatures; groups of the very same rows are needed once.
     marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
-    kinds = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("low"), *marks)
+    kinds = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("low"), *marks).where("n > 1")
     kinds = kinds.groupBy("n", "low", "mark0", "mark1").agg(F.min("signature").alias("signature"))
-    members = matching(members, kinds.select("signature", "low").checkpoint(), "signature", "inner").checkpoint()
-    items = describe(members.select("id").distinct().checkpoint()).checkpoint()
+    members = matching(members, stored(kinds.select("signature", "low")), "signature", "inner").checkpoint()
+    items = describe(stored(members.select("id").distinct())).checkpoint()
 
     one, two = (items.select(F.col("id").alias(n), F.col("sketch").alias(f"s{n}"), F.col("reach").alias(f"r{n}")) for n in "ab")
     stars = members.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(one, "a").join(two, "b")
     stars = stars.withColumn("apart", _apart(F.col("sa"), F.col("sb"))).where(F.col("apart") * unit <= F.col("ra") + F.col("rb"))
-    closest = stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
-    links = verify(closest.checkpoint(), items).checkpoint()
+    closest = stored(stars.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select(F.col("best.a").alias("a"), "b"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("one").to_numpy(False), batch.column("two").to_numpy(False), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in both], pa.bool_()))
+
+    held = contents(stored(closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct())).checkpoint()
+    both = closest.join(held.select(F.col("id").alias("a"), F.col("content").alias("one")), "a")
+    both = both.join(held.select(F.col("id").alias("b"), F.col("content").alias("two")), "b")
+    links = stored(both.select("a", "b", "one", "two").mapInArrow(check, "a long, b long"))
 
     members = members.select("signature", "id")
-    for turn in range(1, PASSES + 1):
-        last = turn == PASSES
-        labelled = members.join(components(links).checkpoint(), "id", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    for last in (False, True):
+        labelled = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
         spread = labelled.groupBy("signature").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
         )
         spread = spread.where("low < high").select("signature", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-        rest = matching(labelled, spread.checkpoint(), "signature", "inner").join(items, "id")
-        rest = rest.withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), "blocks").cast("int"))
-        packed = rest.groupBy("signature", "block").agg(
-            F.collect_list(F.struct("id", "reach", "sketch", "component", "block")).alias("members"),
-            F.first("blocks").alias("blocks"),
-        ).checkpoint()
-        split = packed.where("blocks > 1")
-        compared = packed.where("size(members) > 1").select("signature", "members", F.lit(False).alias("crossed"))
+        rest = matching(labelled, stored(spread), "signature", "inner").join(items, "id")
+        rest = rest.withColumn("block", F.pmod(F.xxhash64("id", F.lit(last)), "blocks").cast("int"))
+        member = F.struct("id", "reach", "sketch", "component", "block", F.lit(unit).alias("unit"))
+        groups = rest.groupBy("signature", "block").agg(F.collect_list(member).alias("members"), F.first("blocks").alias("blocks"))
+        groups = groups.checkpoint()
+        cells = groups.where("size(members) > 1").select("signature", F.xxhash64("signature", "block").alias("cell"), F.lit(False).alias("crossed"), "members")
+        split = groups.where("blocks > 1")
         if last:
             other = split.select("signature", F.col("block").alias("other"), F.col("members").alias("more"))
             across = split.join(other, "signature").where("block < other")
-            compared = compared.union(across.select("signature", F.concat("members", "more"), F.lit(True)))
-        found = compared.mapInArrow(_close_pairs(unit, None if last else PAIRS_EACH), "a long, b long, signature long")
-        found = found.distinct().checkpoint()
-        links = links.union(verify(found.where("a IS NOT NULL").select("a", "b"), items)).checkpoint()
-        left = found.where("a IS NULL").select("signature").union(split.select("signature")).distinct().checkpoint()
+            cell = F.xxhash64("signature", "block", "other")
+            cells = cells.union(across.select("signature", cell, F.lit(True), F.concat("members", "more")))
+        near = stored(cells.select("cell", "crossed", "members").mapInArrow(_near_rows, f"cell long, crossed boolean, member {_MEMBER}"))
+        left = cells.select("signature", "cell").join(near.select("cell").distinct(), "cell", "left_semi").select("signature")
+        left = stored(left.union(split.select("signature")).distinct())
+        if not last:  # each row takes part in one group, the same one for most of its near copies
+            near = near.withColumn("turn", F.min("cell").over(Window.partitionBy("member.id"))).where("cell = turn").drop("turn")
+        full = contents(stored(near.select("member.id").distinct()))
+        found = near.join(full, F.col("member.id") == full.id).select("cell", "crossed", "member", "content")
+        links = stored(links.union(found.groupBy("cell").applyInArrow(_join_rows(similar), "a long, b long")))
         if left.isEmpty():
             break
         members = matching(members, left, "signature")

@@ -104,7 +104,7 @@ def _sets(words: int) -> Callable:
         for batch in batches:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
+                [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "content"]
             )
 
     return run
@@ -126,28 +126,20 @@ def _linked(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     classes = classes.checkpoint()
     # One row stands for each class; its signatures are those of all its copies.
     standing = matching(described, classes.select(F.col("first").alias("id"), "one").checkpoint(), ["id", "one"])
-    # Rows that repeat id and text count once, or a group's signatures could look like those of another group.
-    again = standing.groupBy("id").count().where("count > 1").select("id").checkpoint()
-    once = matching(standing, again, "id").select("id", "signatures").dropDuplicates(["id"])
-    standing = matching(standing, again, "id", "left_anti").select("id", "signatures").union(once)
-    members = standing.select(F.explode("signatures").alias("signature"), "id")
-
     def describe(ids: DataFrame) -> DataFrame:
         wanted = matching(described, ids, "id").dropDuplicates(["id"])
         return wanted.select("id", "sketch", (F.col("size") * (100 - percent)).alias("reach"))
 
-    def verify(pairs: DataFrame, _: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-        sets = matching(rows.select("id", "text"), ids, "id").mapInArrow(_sets(words), "id long, shingles array<long>")
-        sets = sets.checkpoint()
-        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a").join(
-            sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b"
-        )
-        shared = F.size(F.array_intersect("s", "t"))
-        union = F.size("s") + F.size("t") - shared
-        return both.where(100 * shared >= percent * union).select("a", "b")
-
-    joined = link_groups(members, describe, verify, unit=100 + percent).withColumnRenamed("id", "first")
+    def contents(ids: DataFrame) -> DataFrame:
+        wanted = matching(rows.select("id", "text"), ids, "id").dropDuplicates(["id"])
+        return wanted.mapInArrow(_sets(words), "id long, content array<long>")
+
+    def similar(one: np.ndarray, two: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, two, assume_unique=True))
+        return 100 * shared >= percent * (len(one) + len(two) - shared)
+
+    keyed = standing.select("id", "signatures")
+    joined = link_groups(keyed, describe, contents, similar, unit=100 + percent).withColumnRenamed("id", "first")
     joined = joined.join(classes.select("first", "least"), "first").checkpoint()
     lowest = joined.groupBy("component").agg(F.min("least").alias("lowest")).checkpoint()
     joined = matching(joined.select("first", "component"), lowest, "component", "inner")

@@ -28,6 +28,9 @@ ALPHANUMERIC[:48] = ALPHANUMERIC[58:65] = ALPHANUMERIC[91:97] = ALPHANUMERIC[123
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 20
 
+#: Bytes after which a word's hash is mixed: polynomials of long, regular words would collide.
+_PIECE = 64
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
@@ -83,8 +86,13 @@ def hash_words(texts: list[bytes | None], word_class: np.ndarray) -> tuple[np.nd
         offsets = np.concatenate(([0], np.cumsum(lengths)))
         within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
         letters = LOWER[data[within + np.repeat(a, lengths)]].astype(np.uint64) + np.uint64(1)
-        letters *= powers(_BASE, int(lengths.max()))[within]
-        hashes[done:upto] = mix(np.add.reduceat(letters, offsets[:-1]) + lengths.astype(np.uint64))
+        letters *= powers(_BASE, _PIECE)[within % _PIECE]
+        pieces = -(-lengths // _PIECE)
+        first = np.cumsum(pieces) - pieces
+        number = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        sums = np.add.reduceat(letters, np.repeat(offsets[:-1], pieces) + number * _PIECE)
+        sums = np.where(number > 0, mix(sums + number.astype(np.uint64)), sums)
+        hashes[done:upto] = mix(np.add.reduceat(sums, first) + lengths.astype(np.uint64))
         done = upto
     return hashes, np.concatenate(([0], np.searchsorted(starts, ends_of_text)))
 
