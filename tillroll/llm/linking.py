@@ -248,6 +248,11 @@ def link_groups(
         left = stored(left.union(split.select("signature")).distinct())
         if not last:  # each row takes part in one group, the same one for most of its near copies
             near = near.withColumn("turn", F.min("cell").over(Window.partitionBy("member.id"))).where("cell = turn").drop("turn")
+        # Near copies share many groups; the very same rows are compared once.
+        marks = [F.bit_xor(F.xxhash64("member.id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
+        kinds = near.groupBy("cell", "crossed").agg(F.count("*").alias("n"), *marks)
+        kinds = kinds.groupBy("crossed", "n", "mark0", "mark1").agg(F.min("cell").alias("cell")).select("cell")
+        near = stored(near.join(kinds, "cell", "left_semi"))
         full = contents(stored(near.select("member.id").distinct()))
         found = near.join(full, F.col("member.id") == full.id).select("cell", "crossed", "member", "content")
         links = stored(links.union(found.groupBy("cell").applyInArrow(_join_rows(similar), "a long, b long")))
