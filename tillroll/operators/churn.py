@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +70,9 @@ def churn_prediction(tx: DataFrame, cutoff: dt.date, end: dt.date, lessons: int
         return now.select("customer_id", (F.col("days_away") / (F.col("days_away") + 90)).alias("churn_score"), "returned", "days_away")
     gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(gather.transform(learned))
-    scored = model.transform(gather.transform(now))
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"), "returned", "days_away")
+    # The fitted weights as a plain expression: scoring needs nothing else of the model.
+    odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return now.select("customer_id", (1 / (1 + F.exp(-odds))).alias("churn_score"), "returned", "days_away")
 
 
 def churn_quality(scored: DataFrame) -> DataFrame:
