@@ -111,5 +111,5 @@ def test_lines_within_reach_share_a_signature():
         one = "".join(r.choices("abcdefghij", k=size))
         two = edited(r, one, r.randrange(1 + max(2, size // 20)))
         if min(len(one), len(two)) >= 40 and within(one, two, max(2, max(len(one), len(two)) // 20)):
-            keys = signatures(Lines([one + "\n" + two]), np.arange(2), 40, 2).to_pylist()
-            assert set(keys[0]) & set(keys[1]), (one, two)
+            owner, keys = signatures(Lines([one + "\n" + two]), np.arange(2), 40, 2)
+            assert set(keys[owner == 0]) & set(keys[owner == 1]), (one, two)

@@ -21,7 +21,7 @@ band around the diagonal.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.linking import link_groups, matching, parity_sketch
+from tillroll.llm.repeats import filter_of, is_known
 from tillroll.llm.words import groups_of, mix
 
 _BASE = 0x9E3779B97F4A7C15
@@ -107,31 +108,42 @@ def segment_keys(lines: Lines, which: np.ndarray, edits: int, shortest: int) ->
     return np.stack(keys, axis=1)
 
 
+def repeats_before(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """How often each value came before among those of its owner. Most occur once, so only the others are put in order."""
+    tagged = values + owner.astype(np.uint64) * np.uint64(_BASE | 1)
+    in_order = np.sort(tagged)
+    suspects = np.zeros(1 << 20, dtype=bool)
+    suspects[in_order[1:][in_order[1:] == in_order[:-1]] >> np.uint64(44)] = True
+    again = np.flatnonzero(suspects[tagged >> np.uint64(44)])
+    order = again[np.argsort(tagged[again], kind="stable")]
+    held = tagged[order]
+    fresh = np.flatnonzero(np.concatenate(([True], held[1:] != held[:-1]))[: len(held)])
+    nth = np.zeros(len(values), dtype=np.uint64)
+    nth[order] = np.arange(len(held)) - np.repeat(fresh, np.diff(np.append(fresh, len(held))))
+    return nth
+
+
 def window_keys(lines: Lines, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of long lines, and for each the place of its line in ``which``."""
     start, size = lines.starts[which], (lines.ends - lines.starts)[which]
     count = size - WINDOW + 1
     owner = np.repeat(np.arange(len(which)), count)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + start[owner]
-    keys = lines.hashes(at, np.int64(WINDOW)) ^ mix(owner.astype(np.uint64) + np.uint64(1))
-    order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
+    at = np.arange(len(owner)) + np.repeat(start - np.cumsum(count) + count, count)
+    keys = (lines.sums[at + WINDOW] - lines.sums[at]) * lines.back[at]
     # A window that a line holds several times counts as often: the first, the second and so on are told apart.
-    fresh = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
-    nth = np.arange(len(keys)) - np.repeat(fresh, np.diff(np.append(fresh, len(keys))))
-    keys = mix((keys ^ mix(owner.astype(np.uint64) + np.uint64(1))) + mix(nth.astype(np.uint64)))
+    keys = mix(keys + mix(repeats_before(keys, owner)))
     shared = size * (1 - WINDOW / SPACING) - (WINDOW - 1)
-    taken = (keys >> np.uint64(11)) * 2.0**-53 < (COMMON / shared)[owner]
+    taken = keys < np.repeat((COMMON / shared * 2.0**64).astype(np.uint64), count)
     keys, owner = keys[taken], owner[taken]
     # Lines of very different length are kept apart; one just below the next band is in both.
     band, above = (np.floor(np.log(n) / np.log(1.5)).astype(np.uint64) for n in (size, size * SPACING // (SPACING - 1)))
     both = (band != above)[owner]
-    tagged = [mix(keys ^ mix(band[owner] + np.uint64(1))), mix(keys ^ mix(above[owner] + np.uint64(1)))[both]]
+    tagged = [mix(keys ^ mix(band + np.uint64(1))[owner]), mix(keys[both] ^ mix(above + np.uint64(1))[owner[both]])]
     return np.concatenate([owner, owner[both]]), np.concatenate(tagged)
 
 
-def signatures(lines: Lines, which: np.ndarray, least: int, edits: int) -> pa.ListArray:
-    """The distinct signatures of each chosen line; lines within reach have one in common."""
+def signatures(lines: Lines, which: np.ndarray, least: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of the chosen lines, and for each the place of its line in ``which``; lines within reach have one in common."""
     size = (lines.ends - lines.starts)[which]
     own, above, most = allowed(size, edits), allowed_above(size, edits), max(edits, SEGMENT_EDITS)
     long = np.flatnonzero(above > most)
@@ -142,13 +154,7 @@ def signatures(lines: Lines, which: np.ndarray, least: int, edits: int) -> pa.Li
         keys = segment_keys(lines, which[rows], n, least if n == edits else max(least, n * (SPACING - 1)))
         owners.append(np.repeat(rows, keys.shape[1]))
         found.append(keys.ravel())
-    owner, keys = np.concatenate(owners), np.concatenate(found)
-    order = np.lexsort((keys, owner))
-    owner, keys = owner[order], keys[order]
-    fresh = np.ones(len(keys), dtype=bool)
-    fresh[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-    ends = np.concatenate(([0], np.cumsum(np.bincount(owner[fresh], minlength=len(which)))))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[fresh].view(np.int64)))
+    return np.concatenate(owners), np.concatenate(found)
 
 
 def within(one: str, two: str, edits: int) -> bool:
@@ -186,45 +192,69 @@ def within(one: str, two: str, edits: int) -> bool:
     return apart <= edits
 
 
-def _scan(least: int, edits: int | None, columns: dict[str, pa.DataType]) -> Callable:
-    """The places of all lines that are not blank, or each of ``least`` characters or more once with its keys or its text."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the lines that are not blank stand, with their hashes."""
+    for batch, lines in _parts(batches):
+        written = np.flatnonzero(lines.written())
+        firsts = np.cumsum(lines.counts) - lines.counts
+        owner = np.repeat(np.arange(len(batch)), lines.counts)[written]
+        owners = batch.select(["id", "mark"]).take(pa.array(owner))
+        arrays = [*owners.columns, pa.array(written - firsts[owner]), pa.array(lines.identities(written))]
+        yield pa.RecordBatch.from_arrays(arrays, ["id", "mark", "at", "line"])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+        for a, b in groups_of([range(n) for n in sizes]):
+            part = batch.slice(a, b - a)
+            yield part, Lines(part.column("text").to_pylist())
+
+
+def _distinct(lines: Lines, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different lines of ``least`` characters or more, and one place of each."""
+    long = np.flatnonzero(lines.ends - lines.starts >= least)
+    line, first = np.unique(lines.identities(long), return_index=True)
+    return line, long[first]
+
+
+def _contents(rows: DataFrame, least: int, listed: np.ndarray) -> DataFrame:
+    """id and content of the lines in a filter, and of a few others; a line may come several times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
-            for a, b in groups_of([range(n) for n in sizes]):
-                part = batch.slice(a, b - a)
-                lines = Lines(part.column("text").to_pylist())
-                size = lines.ends - lines.starts
-                long = np.flatnonzero(lines.written() if "at" in columns else size >= least)
-                line = lines.identities(long)
-                if "at" in columns:
-                    firsts = np.cumsum(lines.counts) - lines.counts
-                    owner = np.repeat(np.arange(b - a), lines.counts)
-                    owners = part.select(["id", "mark"]).take(pa.array(owner[long]))
-                    arrays = [*owners.columns, pa.array(long - firsts[owner[long]]), pa.array(line)]
-                else:
-                    line, first = np.unique(line, return_index=True)
-                    if edits is None:
-                        chosen = long[first]
-                        spans = zip(lines.starts[chosen], lines.ends[chosen], strict=True)
-                        flat = [lines.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans]
-                    else:
-                        flat = signatures(lines, long[first], least, edits)
-                    arrays = [pa.array(line), flat if edits is not None else pa.array(flat, columns["content"])]
-                yield pa.RecordBatch.from_arrays(arrays, list(columns))
-
-    return run
-
-
-def similar_lines(rows: DataFrame, least: int, edits: int) -> DataFrame:
-    """Components of lines linked by as many edits as their length allows: id (the line's hash) and component."""
-    columns = {"id": pa.int64(), "signatures": pa.list_(pa.int64())}
-    keyed = rows.mapInArrow(_scan(least, edits, columns), "id long, signatures array<long>")
+        for _, lines in _parts(batches):
+            line, which = _distinct(lines, least)
+            hit = is_known(listed, line.view(np.uint64))
+            spans = zip(lines.starts[which[hit]], lines.ends[which[hit]], strict=True)
+            texts = [lines.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans]
+            yield pa.RecordBatch.from_arrays([pa.array(line[hit]), pa.array(texts, pa.string())], ["id", "content"])
+
+    return rows.mapInArrow(run, "id long, content string")
+
+
+def similar_lines(rows: DataFrame, lines: DataFrame, least: int, edits: int) -> DataFrame:
+    """Components of lines linked by as many edits as their length allows: id (the line's hash) and component.
+
+    ``lines`` lists the hashes of all lines with their number ``n``. A line
+    that occurs once is filed where it stands; one of each of the others is
+    set aside first, so that copies don't look like near copies.
+    """
+    copied = filter_of(lines.where("n > 1").select("line"))
+    single = _contents(rows, least, copied).distinct().select(F.col("content").alias("text"), F.lit(True).alias("once"))
+    source = rows.select("text", F.lit(False).alias("once")).union(single.checkpoint())
+
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part, found in _parts([batch]):
+            line, which = _distinct(found, least)
+            owner = np.searchsorted(np.cumsum(found.counts), which, side="right")
+            own = part.column("once").to_numpy(zero_copy_only=False)[owner] | ~is_known(copied, line.view(np.uint64))
+            owner, keys = signatures(found, which[own], least, edits)
+            yield line[own][owner], keys
+
+    held = []
 
     def contents(ids: DataFrame) -> DataFrame:
-        found = rows.mapInArrow(_scan(least, None, {"id": pa.int64(), "content": pa.string()}), "id long, content string")
-        return matching(found, ids, "id").dropDuplicates(["id"])
+        return matching(held[0], ids, "id")
 
     def describe(ids: DataFrame) -> DataFrame:
         def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,13 +268,15 @@ def similar_lines(rows: DataFrame, least: int, edits: int) -> DataFrame:
                 more = [pa.array(sketches, pa.list_(pa.int64())), pa.array(reach, pa.int64())]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), *more], ["id", "sketch", "reach"])
 
+        found = _contents(source, least, filter_of(ids))
+        held.append(matching(found, ids, "id").dropDuplicates(["id"]).checkpoint())
         # An edit changes at most eight runs of four characters; each side answers for half.
-        return contents(ids).mapInArrow(sketched, "id long, sketch array<long>, reach long")
+        return held[0].mapInArrow(sketched, "id long, sketch array<long>, reach long")
 
     def similar(one: str, two: str) -> bool:
         return within(one, two, int(allowed(max(len(one), len(two)), edits)))
 
-    return link_groups(keyed, describe, contents, similar)
+    return link_groups(source, describe, contents, similar, sign=sign)
 
 
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
@@ -273,12 +305,11 @@ def drop_repeated_lines(
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     rows = docs.select(key.alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
-    columns = {"id": pa.int64(), "mark": pa.int64(), "at": pa.int64(), "line": pa.int64()}
-    places = rows.mapInArrow(_scan(least, edits, columns), "id long, mark long, at long, line long").checkpoint()
+    places = rows.mapInArrow(_places, "id long, mark long, at long, line long").checkpoint()
     place = F.struct("id", "mark", "at")
 
-    lines = places.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    lines = lines.join(similar_lines(rows, least, edits).withColumnRenamed("id", "line"), "line", "left")
+    lines = places.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first")).checkpoint()
+    lines = lines.join(similar_lines(rows.select("text"), lines, least, edits).withColumnRenamed("id", "line"), "line", "left")
     lines = lines.withColumn("component", F.coalesce("component", "line")).checkpoint()
     kept = lines.groupBy("component").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
     copied = lines.select("line", "component").join(kept.select("component", "first"), "component").select("line", "first")

@@ -165,22 +165,26 @@ def _join_rows(similar: Callable) -> Callable:
     return links
 
 
-def _repeated(keyed: DataFrame) -> DataFrame:
+def _listed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The signatures that a batch lists, each with its row's id."""
+    held = batch.column("signatures")
+    yield np.repeat(batch.column("id").to_numpy(), np.diff(held.offsets.to_numpy())), held.flatten().to_numpy().view(np.uint64)
+
+
+def _repeated(keyed: DataFrame, sign: Callable) -> DataFrame:
     """signature and id of all rows, without most signatures that only one row has."""
     bits = bucket_bits(keyed.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from packed((batch.column("signatures").flatten().to_numpy().view(np.uint64) for batch in batches), bits)
+        yield from packed((keys for batch in batches for _, keys in sign(batch)), bits)
 
     known = add_frequent(new_filter(FILTER_BITS), keyed.mapInArrow(send, SCHEMA), 2)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = batch.column("signatures")
-            keys, owner = held.flatten().to_numpy(), np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy()))
-            hit = is_known(known, keys.view(np.uint64))
-            columns = [pa.array(keys[hit]), batch.column("id").take(pa.array(owner[hit]))]
-            yield pa.RecordBatch.from_arrays(columns, names=["signature", "id"])
+            for ids, keys in sign(batch):
+                hit = is_known(known, keys)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[hit].view(np.int64)), pa.array(ids[hit])], names=["signature", "id"])
 
     return keyed.mapInArrow(pick, "signature long, id long").distinct()
 
@@ -191,16 +195,18 @@ def link_groups(
     contents: Callable[[DataFrame], DataFrame],
     similar: Callable[[object, object], bool],
     unit: int = 1,
+    sign: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]] = _listed,
 ) -> DataFrame:
     """Components of similar rows, as id and component. Rows without a link are not in the result.
 
-    ``keyed`` has id and signatures; it is read twice, and may repeat rows.
+    ``keyed`` has id and signatures; it is read twice, and may repeat rows. If
+    its rows are something else, ``sign`` makes ids and signatures of a batch.
     ``describe`` gets a stored table of ids and returns id, sketch and reach for
     them: two rows can only be linked if ``unit`` times the differing bits are
     no more than both reaches together. ``contents`` returns id and content, by
     which ``similar`` decides.
     """
-    members = _repeated(keyed).checkpoint()
+    members = _repeated(keyed, sign).checkpoint()
     # Near copies share many signatures; groups of the very same rows are needed once.
     marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
     kinds = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("low"), *marks).where("n > 1")

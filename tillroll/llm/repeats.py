@@ -51,11 +51,11 @@ def _pack(keys: np.ndarray, times: np.ndarray, bits: int) -> pa.RecordBatch:
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
     keys, times = keys[first], np.add.reduceat(times, first) if len(first) else times
     bucket = (keys >> np.uint64(64 - bits)).astype(np.int32)
-    order = np.lexsort((times, bucket))
+    order = np.argsort(bucket.astype(np.int64) << 32 | np.minimum(times, (1 << 32) - 1))
     keys, times, bucket = keys[order], times[order], bucket[order]
     rest = (keys << np.uint64(bits) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
     own, start = np.unique(bucket, return_index=True)
-    parts = list(zip(start, [*start[1:], len(keys)], strict=True))
+    parts = list(zip(start, np.append(start[1:], len(keys))[: len(start)], strict=True))
     columns = [pa.array(own), *(pa.array([x[i:j].tobytes() for i, j in parts], pa.binary()) for x in (rest, times.astype(np.uint32)))]
     return pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "times"])
 
@@ -98,3 +98,13 @@ def add_frequent(known: np.ndarray, sent: DataFrame, least: int) -> np.ndarray:
     known = known.copy()
     np.bitwise_or.at(known, words["at"].to_numpy(), words["bits"].to_numpy().view(np.uint64))
     return known
+
+
+def filter_of(ids: DataFrame, bits: int = 27) -> np.ndarray:
+    """A filter with all keys of a table's only column."""
+    known = bucket_bits(ids.sparkSession)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed((batch.column(0).to_numpy().view(np.uint64) for batch in batches), known)
+
+    return add_frequent(new_filter(bits), ids.mapInArrow(send, SCHEMA), 1)
