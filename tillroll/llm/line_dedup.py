@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.linking import link_groups, matching, parity_sketch
+from tillroll.llm.linking import link_groups, matching, parity_sketch, written
 from tillroll.llm.repeats import filter_of, is_known
 from tillroll.llm.words import groups_of, mix
 
@@ -195,11 +195,11 @@ def within(one: str, two: str, edits: int) -> bool:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the lines that are not blank stand, with their hashes."""
     for batch, lines in _parts(batches):
-        written = np.flatnonzero(lines.written())
+        shown = np.flatnonzero(lines.written())
         firsts = np.cumsum(lines.counts) - lines.counts
-        owner = np.repeat(np.arange(len(batch)), lines.counts)[written]
+        owner = np.repeat(np.arange(len(batch)), lines.counts)[shown]
         owners = batch.select(["id", "mark"]).take(pa.array(owner))
-        arrays = [*owners.columns, pa.array(written - firsts[owner]), pa.array(lines.identities(written))]
+        arrays = [*owners.columns, pa.array(shown - firsts[owner]), pa.array(lines.identities(shown))]
         yield pa.RecordBatch.from_arrays(arrays, ["id", "mark", "at", "line"])
 
 
@@ -241,7 +241,7 @@ def similar_lines(rows: DataFrame, lines: DataFrame, least: int, edits: int) ->
     """
     copied = filter_of(lines.where("n > 1").select("line"))
     single = _contents(rows, least, copied).distinct().select(F.col("content").alias("text"), F.lit(True).alias("once"))
-    source = rows.select("text", F.lit(False).alias("once")).union(single.checkpoint())
+    source = rows.select("text", F.lit(False).alias("once")).union(written(single))
 
     def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part, found in _parts([batch]):
@@ -269,7 +269,7 @@ def similar_lines(rows: DataFrame, lines: DataFrame, least: int, edits: int) ->
                 yield pa.RecordBatch.from_arrays([batch.column("id"), *more], ["id", "sketch", "reach"])
 
         found = _contents(source, least, filter_of(ids))
-        held.append(matching(found, ids, "id").dropDuplicates(["id"]).checkpoint())
+        held.append(written(matching(found, ids, "id").distinct()))
         # An edit changes at most eight runs of four characters; each side answers for half.
         return held[0].mapInArrow(sketched, "id long, sketch array<long>, reach long")
 
@@ -305,12 +305,12 @@ def drop_repeated_lines(
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     rows = docs.select(key.alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
-    places = rows.mapInArrow(_places, "id long, mark long, at long, line long").checkpoint()
+    places = written(rows.mapInArrow(_places, "id long, mark long, at long, line long"))
     place = F.struct("id", "mark", "at")
 
-    lines = places.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first")).checkpoint()
+    lines = written(places.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first")))
     lines = lines.join(similar_lines(rows.select("text"), lines, least, edits).withColumnRenamed("id", "line"), "line", "left")
-    lines = lines.withColumn("component", F.coalesce("component", "line")).checkpoint()
+    lines = written(lines.withColumn("component", F.coalesce("component", "line")))
     kept = lines.groupBy("component").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
     copied = lines.select("line", "component").join(kept.select("component", "first"), "component").select("line", "first")
     dropped = matching(places, copied.checkpoint(), "line", "inner").where(place != F.col("first"))

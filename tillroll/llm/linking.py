@@ -18,6 +18,7 @@ pairs inside one component never matter.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -47,6 +48,15 @@ def _tasks(rows: int) -> int:
     return 4 + rows // TASK_ROWS
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared checkpoint folder: a third of a checkpoint's size, and read by column."""
+    spark = rows.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = f"{shared}/rows-{uuid.uuid4()}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """A checkpoint that is read by few tasks if it is small, so that short steps don't write thousands of tiny files."""
     rows = rows.checkpoint()
@@ -206,13 +216,13 @@ def link_groups(
     no more than both reaches together. ``contents`` returns id and content, by
     which ``similar`` decides.
     """
-    members = _repeated(keyed, sign).checkpoint()
+    members = written(_repeated(keyed, sign))
     # Near copies share many signatures; groups of the very same rows are needed once.
     marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (0, 1)]
     kinds = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("low"), *marks).where("n > 1")
     kinds = kinds.groupBy("n", "low", "mark0", "mark1").agg(F.min("signature").alias("signature"))
-    members = matching(members, stored(kinds.select("signature", "low")), "signature", "inner").checkpoint()
-    items = describe(stored(members.select("id").distinct())).checkpoint()
+    members = written(matching(members, stored(kinds.select("signature", "low")), "signature", "inner"))
+    items = written(describe(stored(members.select("id").distinct())))
 
     one, two = (items.select(F.col("id").alias(n), F.col("sketch").alias(f"s{n}"), F.col("reach").alias(f"r{n}")) for n in "ab")
     stars = members.where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
@@ -225,7 +235,7 @@ def link_groups(
             both = zip(batch.column("one").to_numpy(False), batch.column("two").to_numpy(False), strict=True)
             yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in both], pa.bool_()))
 
-    held = contents(stored(closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct())).checkpoint()
+    held = written(contents(stored(closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct())))
     both = closest.join(held.select(F.col("id").alias("a"), F.col("content").alias("one")), "a")
     both = both.join(held.select(F.col("id").alias("b"), F.col("content").alias("two")), "b")
     links = stored(both.select("a", "b", "one", "two").mapInArrow(check, "a long, b long"))
@@ -241,7 +251,7 @@ def link_groups(
         rest = rest.withColumn("block", F.pmod(F.xxhash64("id", F.lit(last)), "blocks").cast("int"))
         member = F.struct("id", "reach", "sketch", "component", "block", F.lit(unit).alias("unit"))
         groups = rest.groupBy("signature", "block").agg(F.collect_list(member).alias("members"), F.first("blocks").alias("blocks"))
-        groups = groups.checkpoint()
+        groups = written(groups)
         cells = groups.where("size(members) > 1").select("signature", F.xxhash64("signature", "block").alias("cell"), F.lit(False).alias("crossed"), "members")
         split = groups.where("blocks > 1")
         if last:
