@@ -21,7 +21,7 @@ band around the diagonal.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -218,12 +218,11 @@ def _distinct(lines: Lines, least: int) -> tuple[np.ndarray, np.ndarray]:
     return line, long[first]
 
 
-def _contents(rows: DataFrame, least: int, listed: np.ndarray) -> DataFrame:
-    """id and content of the lines in a filter, and of a few others; a line may come several times."""
+def _contents(rows: DataFrame, pick: Callable, listed: np.ndarray) -> DataFrame:
+    """id and content of the picked lines that are in a filter, and of a few others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lines in _parts(batches):
-            line, which = _distinct(lines, least)
+        for lines, line, which in pick(batches):
             hit = is_known(listed, line.view(np.uint64))
             spans = zip(lines.starts[which[hit]], lines.ends[which[hit]], strict=True)
             texts = [lines.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans]
@@ -240,16 +239,25 @@ def similar_lines(rows: DataFrame, lines: DataFrame, least: int, edits: int) ->
     set aside first, so that copies don't look like near copies.
     """
     copied = filter_of(lines.where("n > 1").select("line"))
-    single = _contents(rows, least, copied).distinct().select(F.col("content").alias("text"), F.lit(True).alias("once"))
+
+    def all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Lines, np.ndarray, np.ndarray]]:
+        for _, found in _parts(batches):
+            yield found, *_distinct(found, least)
+
+    single = _contents(rows, all_lines, copied).distinct().select(F.col("content").alias("text"), F.lit(True).alias("once"))
     source = rows.select("text", F.lit(False).alias("once")).union(written(single))
 
-    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part, found in _parts([batch]):
+    def each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Lines, np.ndarray, np.ndarray]]:
+        for part, found in _parts(batches):
             line, which = _distinct(found, least)
             owner = np.searchsorted(np.cumsum(found.counts), which, side="right")
             own = part.column("once").to_numpy(zero_copy_only=False)[owner] | ~is_known(copied, line.view(np.uint64))
-            owner, keys = signatures(found, which[own], least, edits)
-            yield line[own][owner], keys
+            yield found, line[own], which[own]
+
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for found, line, which in each_once([batch]):
+            owner, keys = signatures(found, which, least, edits)
+            yield line[owner], keys
 
     held = []
 
@@ -268,8 +276,8 @@ def similar_lines(rows: DataFrame, lines: DataFrame, least: int, edits: int) ->
                 more = [pa.array(sketches, pa.list_(pa.int64())), pa.array(reach, pa.int64())]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), *more], ["id", "sketch", "reach"])
 
-        found = _contents(source, least, filter_of(ids))
-        held.append(written(matching(found, ids, "id").distinct()))
+        found = _contents(source, each_once, filter_of(ids))
+        held.append(written(matching(found, ids, "id")))
         # An edit changes at most eight runs of four characters; each side answers for half.
         return held[0].mapInArrow(sketched, "id long, sketch array<long>, reach long")
 
