@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.repeats import SCHEMA, add_frequent, bucket_bits, is_known, new_filter, packed
+from tillroll.llm.repeats import SCHEMA, add_frequent, bucket_bits, compact, is_known, new_filter, packed
 
 #: Most rows of a key list that is sent to every executor (about 32 MB of long keys).
 BROADCAST_ROWS = 1_000_000
@@ -188,7 +188,7 @@ def _repeated(keyed: DataFrame, sign: Callable) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from packed((keys for batch in batches for _, keys in sign(batch)), bits)
 
-    known = add_frequent(new_filter(FILTER_BITS), keyed.mapInArrow(send, SCHEMA), 2)
+    known = compact(add_frequent(new_filter(FILTER_BITS), keyed.mapInArrow(send, SCHEMA), 2))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
