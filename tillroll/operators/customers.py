@@ -9,7 +9,7 @@ ids cannot take places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
@@ -294,3 +294,57 @@ f AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY customer_id ORDER
 SELECT m.customer_id, m.email, a.days AS days_since_last_order, a.historical_spend, f.product_id AS favourite_product_id
 FROM m JOIN a ON a.customer_id = m.customer_id LEFT JOIN f ON f.customer_id = m.customer_id
 """
+
+
+def revenue_growth_drivers(tx: DataFrame, guest_ids=(100,)) -> DataFrame:
+    """Each year's change in revenue by new, returned, grown, shrunk and lost customers.
+
+    Payments without a customer and those of guest accounts form the driver
+    'Unidentified'. Years whose preceding year has no payments are left out.
+    """
+    buyer = F.when(~F.col("customer_id").isin(*guest_ids), F.col("customer_id"))
+    years = (
+        tx.where(is_eligible("payment_status") & F.col("transaction_date").isNotNull())
+        .groupBy(buyer.alias("buyer"), F.year("transaction_date").alias("year"))
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("paid"))
+        .withColumn("first", F.min("year").over(Window.partitionBy("buyer")))  # a row per year
+    )
+    # A year's revenue counts for that year and as the previous revenue of the next.
+    roles = F.explode(F.array(F.lit(0), F.lit(1))).alias("later")
+    now, before = F.when(F.col("later") == 0, F.col("paid")), F.when(F.col("later") == 1, F.col("paid"))
+    per = years.select("*", roles).groupBy("buyer", "first", (F.col("year") + F.col("later")).alias("sales_year")).agg(
+        F.sum(now).alias("now"), F.sum(before).alias("before")
+    )
+    driver = (
+        F.when(F.col("buyer").isNull(), "Unidentified").when(F.col("now").isNull(), "Lost")
+        .when(F.col("first") == F.col("sales_year"), "New").when(F.col("before").isNull(), "Returned")
+        .when(F.col("now") < F.col("before"), "Shrunk").otherwise("Grown")
+    )
+    drivers = per.groupBy("sales_year", driver.alias("driver")).agg(
+        F.count("buyer").alias("_buyers"), F.sum("before").alias("_before"), F.sum("now").alias("_now")
+    )
+    year = Window.partitionBy("sales_year")  # at most six rows
+    both = F.max("_before").over(year).isNotNull() & F.max("_now").over(year).isNotNull()
+    before, now = (F.coalesce(c, F.lit(0)).cast("decimal(28,2)") for c in ("_before", "_now"))
+    return drivers.withColumn("_both", both).where("_both").select(
+        "sales_year", "driver", F.when(F.col("driver") != "Unidentified", F.col("_buyers")).alias("customers"),
+        before.alias("previous_revenue"), now.alias("revenue"), difference(now, before).alias("revenue_change"),
+    )
+
+
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH e AS (SELECT CASE WHEN customer_id <> 100 THEN customer_id END AS buyer, year(transaction_date) AS y, coalesce(amount, 0) AS amount
+           FROM ({S.ELIGIBLE_TX}) WHERE transaction_date IS NOT NULL),
+ys AS (SELECT DISTINCT y FROM e WHERE y - 1 IN (SELECT y FROM e)),
+c AS (SELECT ys.y AS sales_year, buyer, min(e.y) AS first_year, count(*) FILTER (WHERE e.y = ys.y) AS n_now,
+             count(*) FILTER (WHERE e.y = ys.y - 1) AS n_before,
+             coalesce(sum(amount) FILTER (WHERE e.y = ys.y), 0) AS now,
+             coalesce(sum(amount) FILTER (WHERE e.y = ys.y - 1), 0) AS before
+      FROM e JOIN ys ON e.y <= ys.y GROUP BY ALL),
+d AS (SELECT *, CASE WHEN buyer IS NULL THEN 'Unidentified' WHEN n_now = 0 THEN 'Lost' WHEN first_year = sales_year THEN 'New'
+                     WHEN n_before = 0 THEN 'Returned' WHEN now < before THEN 'Shrunk' ELSE 'Grown' END AS driver
+      FROM c WHERE n_now + n_before > 0)
+SELECT CAST(sales_year AS INT) AS sales_year, driver, CASE WHEN driver <> 'Unidentified' THEN count(*) END AS customers,
+       {S.money('sum(before)')} AS previous_revenue, {S.money('sum(now)')} AS revenue, {S.money('sum(now) - sum(before)')} AS revenue_change
+FROM d GROUP BY sales_year, driver
+"""

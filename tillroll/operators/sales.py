@@ -89,3 +89,45 @@ SELECT g.product_id, g.order_month, p.product_name, {S.money('refund')} AS alloc
        {S.money('gross')} AS gross_revenue, {S.ratio('refund', 'gross', 100)} AS refund_pct
 FROM g JOIN products p ON p.product_id = g.product_id
 """
+
+
+def product_margin(products: DataFrame, lines: DataFrame, tx: DataFrame, lots: DataFrame) -> DataFrame:
+    """What each catalogued product earns on paid orders after refunds and purchase cost.
+
+    A unit costs the average over the product's stock lots, weighted by units
+    received; without a priced lot cost and margin are NULL.
+    """
+    sold = (
+        _with_refunds(lines, tx, "inner", F.max(is_eligible("payment_status")).alias("_paid")).where("_paid")
+        .groupBy("product_id")
+        .agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units_sold"),
+            (F.coalesce(F.sum("line_total"), F.lit(0)) - F.sum("refund_share")).cast(MONEY_SUM).alias("net_revenue"),
+        )
+    )
+    costs = lots.where("unit_cost IS NOT NULL").groupBy("product_id").agg(
+        F.sum(F.col("units_received") * F.col("unit_cost")).cast(MONEY_SUM).alias("_cost"), F.sum("units_received").alias("_units")
+    )
+    rows = sold.join(products.select("product_id", "product_name"), "product_id").join(costs, "product_id", "left")
+    rows = rows.withColumn("cost_of_sales", ratio(F.col("units_sold") * F.col("_cost"), "_units").cast(MONEY_SUM))
+    rows = rows.withColumn("margin", (F.col("net_revenue") - F.col("cost_of_sales")).cast(MONEY_SUM))
+    share = F.when(F.col("net_revenue") > 0, ratio("margin", "net_revenue", factor=100)).cast(MONEY_SUM)
+    return rows.select(
+        "product_id", "product_name", "units_sold", "net_revenue", "cost_of_sales", "margin", share.alias("margin_pct")
+    )
+
+
+PRODUCT_MARGIN_SQL = f"""
+WITH {_SHARES},
+e AS (SELECT DISTINCT order_id FROM ({S.ELIGIBLE_TX})),
+g AS (SELECT product_id, coalesce(sum(quantity), 0) AS units, coalesce(sum(line_total), 0) - sum({S.money('share')}) AS net
+      FROM a WHERE order_id IN (SELECT order_id FROM e) GROUP BY product_id),
+c AS (SELECT product_id, sum(units_received * unit_cost) AS cost, sum(units_received) AS received
+      FROM stock_lots WHERE unit_cost IS NOT NULL GROUP BY product_id),
+m AS (SELECT p.product_id, p.product_name, units, net, {S.ratio('units * cost', 'received')} AS cost
+      FROM g JOIN products p ON p.product_id = g.product_id LEFT JOIN c ON c.product_id = g.product_id)
+SELECT product_id, product_name, CAST(units AS BIGINT) AS units_sold, {S.money('net')} AS net_revenue,
+       {S.money('cost')} AS cost_of_sales, {S.money('net - cost')} AS margin,
+       CASE WHEN net > 0 THEN {S.ratio('net - cost', 'net', 100)} END AS margin_pct
+FROM m
+"""

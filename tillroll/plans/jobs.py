@@ -463,6 +463,14 @@ def product_refund_trend(spark, data_dir):
     return sales.product_refund_trend(*_catalog(spark, data_dir), _raw_tx(spark, data_dir))
 
 
+def product_margin(spark, data_dir):
+    return sales.product_margin(*_catalog(spark, data_dir), _raw_tx(spark, data_dir), read_table(spark, data_dir, "stock_lots"))
+
+
+def revenue_growth_drivers(spark, data_dir):
+    return customers.revenue_growth_drivers(_raw_tx(spark, data_dir))
+
+
 def products_bought_together(spark, data_dir):
     return baskets.products_bought_together(*_catalog(spark, data_dir))
 
