@@ -67,6 +67,11 @@ def test_store_performance(golden):
     assert got == [(2, 3, D("350.00"), D("116.67")), (1, 6, D("320.01"), D("53.34"))]
 
 
+def test_regional_performance(golden):
+    got = rows(stores.regional_performance(golden["stores"], golden["tx"]))
+    assert got == [("Ontario", 1, 3, D("350.00"), D("116.67")), ("Atlantic", 1, 6, D("320.01"), D("53.34"))]
+
+
 def test_customer_lifetime_value(golden):
     got = rows(customers.customer_lifetime_value(golden["customers"], golden["tx"]))
     assert [r[0] for r in got] == [1, 2, 3, 4, 5]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_text as S
-from tillroll.functions.measures import month_label, month_start, ratio, with_growth
+from tillroll.functions.measures import money_sum, month_label, month_start, ratio, with_growth
 from tillroll.functions.ranking import top_k
 from tillroll.operators.revenue import revenue_sums
 
