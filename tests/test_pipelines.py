@@ -110,6 +110,17 @@ def test_revenue_monitor_equals_batch_after_restart(spark, scratch, golden):
     assert _bag(got) == _bag(want)
 
 
+def test_revenue_monitor_spreads_its_state_over_tasks(spark, scratch, golden):
+    source = os.path.join(scratch, "feed")
+    golden["tx"].write.parquet(source)
+    query = monitor.start_monitor(spark, source, os.path.join(scratch, "mon"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+
+
 def test_ingest_transactions_records_audit(spark, scratch, data_root):
     data = os.path.join(data_root, "odd")
     cleaned, audit = ingest.ingest_transactions(spark, data, os.path.join(scratch, "out"))

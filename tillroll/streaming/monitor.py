@@ -62,7 +62,8 @@ def start_monitor(spark: SparkSession, source: str, out: str, checkpoint: str, m
     totals = running_totals(reader.parquet(source))
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        present(batch).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        # repartition, not coalesce: one task would otherwise hold all partitions of the state.
+        present(batch).repartition(1).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
         batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
             os.path.join(out, "commits", f"batch={batch_id}")
         )
