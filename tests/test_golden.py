@@ -72,6 +72,15 @@ def test_regional_performance(golden):
     assert got == [("Ontario", 1, 3, D("350.00"), D("116.67")), ("Atlantic", 1, 6, D("320.01"), D("53.34"))]
 
 
+def test_regions_add_up_their_stores_and_keep_a_null_region(spark, golden):
+    places = golden["stores"].selectExpr("store_id", "IF(store_id = 2, NULL, region) AS region")
+    assert {r[0]: r[1:] for r in rows(stores.regional_performance(places, golden["tx"]))} == {
+        None: (1, 3, D("350.00"), D("116.67")), "Atlantic": (1, 6, D("320.01"), D("53.34")),
+    }
+    places = golden["stores"].selectExpr("store_id", "'East' AS region")
+    assert rows(stores.regional_performance(places, golden["tx"])) == [("East", 2, 9, D("670.01"), D("74.45"))]
+
+
 def test_customer_lifetime_value(golden):
     got = rows(customers.customer_lifetime_value(golden["customers"], golden["tx"]))
     assert [r[0] for r in got] == [1, 2, 3, 4, 5]
