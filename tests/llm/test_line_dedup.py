@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from tillroll.llm.line_dedup import Lines, drop_repeated_lines, signatures, within
+from tillroll.llm.linking import parity_sketch, parity_sketches
 
 
 def distance(a, b):
@@ -113,3 +114,10 @@ def test_lines_within_reach_share_a_signature():
         if min(len(one), len(two)) >= 40 and within(one, two, max(2, max(len(one), len(two)) // 20)):
             owner, keys = signatures(Lines([one + "\n" + two]), np.arange(2), 40, 2)
             assert set(keys[owner == 0]) & set(keys[owner == 1]), (one, two)
+
+
+def test_sketches_of_many_sets_match_those_of_each():
+    counts = np.array([0, 1, 5, 511, 512, 513, 3000, 0])
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, counts.sum()).astype(np.uint64)
+    each = np.split(hashes, np.cumsum(counts)[:-1])
+    assert parity_sketches(hashes, counts).to_pylist() == [parity_sketch(one).tolist() for one in each]
