@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from tillroll.llm.line_dedup import Lines, drop_repeated_lines, signatures, within
+from tillroll.llm import line_dedup
+from tillroll.llm.line_dedup import Lines, all_within, drop_repeated_lines, in_place, signatures, within
 from tillroll.llm.linking import parity_sketch, parity_sketches
 
 
@@ -34,6 +36,44 @@ def test_banded_distance_matches_the_full_table():
             assert within(one, two, edits) == (distance(one, two) <= edits), (one, two, edits)
 
 
+def test_many_distances_match_those_of_each_pair():
+    r = random.Random(3)
+    ones = ["".join(r.choices("aé", k=r.randrange(60))) for _ in range(1500)]
+    twos = [edited(r, one, r.randrange(7)) for one in ones]
+    edits = np.array([r.randrange(5) for _ in ones])
+    got = all_within(ones, twos, edits)
+    assert got.tolist() == [distance(*pair) <= n for *pair, n in zip(ones, twos, edits, strict=True)]
+
+
+def grouped(names, ids):
+    groups = {}
+    for name, i in zip(names.tolist(), ids.tolist(), strict=True):
+        groups.setdefault(name, set()).add(i)
+    return sorted(map(sorted, groups.values()))
+
+
+def test_a_phrase_at_different_places_makes_no_candidates():
+    """Lines of 300 characters may be 15 edits apart, so a phrase they share can't have moved further."""
+    at = np.array([10, 100, 20, 200, 0, 5])
+    after = np.array([290, 200, 285, 100, 300, 500])
+    keys, ids = np.array([7, 7, 7, 7, 8, 8], dtype=np.uint64), np.arange(6)
+    assert grouped(*in_place(keys, ids, at, after, 2)) == [[0, 2]]
+    at[1] = -1  # it stands at several places of this line, so nothing is known
+    assert grouped(*in_place(keys, ids, at, after, 2)) == [[0, 1, 2, 3]]
+
+
+def test_groups_that_do_not_fit_a_task_stay_whole(monkeypatch):
+    monkeypatch.setattr(line_dedup, "HELD_ROWS", 10)
+    keys = np.repeat([1, 2, 3, 4, 5], [3, 50, 4, 25, 2])
+    place = pa.array(np.full(len(keys), 10 << 32 | 90))
+    batch = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.arange(len(keys))), place], ["signature", "id", "place"])
+    for step in (1, 4, 7, 84):
+        out = list(line_dedup._in_place(2)(batch[k : k + step] for k in range(0, len(keys), step)))
+        got = grouped(*(np.concatenate([b.column(n).to_numpy() for b in out]) for n in ("signature", "id")))
+        assert got == [np.flatnonzero(keys == k).tolist() for k in range(1, 6)], step
+    assert list(line_dedup._in_place(2)(iter([]))) == []
+
+
 def brute_force(docs, least, edits):
     places = [(i, k, line) for i, text in docs for k, line in enumerate((text or "").split("\n")) if line.strip()]
     lines = sorted({line for *_, line in places})
