@@ -179,3 +179,27 @@ def test_a_run_is_stopped_and_continues_from_its_checkpoint(spark, scratch, gold
     assert _bag(spark.read.schema(TRANSACTIONS).parquet(target)) == _bag(clean_transactions(golden["tx"]))
     got = monitor.restarted_revenue_monitor(spark, source, os.path.join(scratch, "mon"), os.path.join(scratch, "ckpt2"))
     assert _bag(got) == _bag(monitor.present(monitor.running_totals(golden["tx"])))
+
+
+def test_a_merge_reads_its_batch_once(spark, database):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for ids in ([1, 2, 3], [4, 5, 5], [3, 6, 14], [0], []):  # 0 stands for no key
+        rows = spark.createDataFrame(_tx_rows(ids), TRANSACTIONS)
+        batch = rows.withColumn("transaction_id", F.nullif("transaction_id", F.lit(0))).mapInArrow(seen, TRANSACTIONS)
+        merge_batch(spark, database, "t", batch, "transaction_id", width=10)
+    assert read.value == 10
+    assert sorted(r[0] for r in read_current(spark, database, "t").collect()) == [1, 2, 3, 4, 5, 6, 14]
+
+
+def test_rows_are_copied_where_no_key_can_repeat(spark, database):
+    low, high, between = (spark.createDataFrame(_tx_rows(ids), TRANSACTIONS) for ids in ([1, 2, 2], [7, 9], [2, 8]))
+    for name, batches in (("up", [low, high, between]), ("down", [high, low, between])):
+        for batch in batches:
+            merge_batch(spark, database, name, batch, "transaction_id", width=10)
+        assert sorted(r[0] for r in read_current(spark, database, name).collect()) == [1, 2, 7, 8, 9]
