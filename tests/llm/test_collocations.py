@@ -69,6 +69,19 @@ def test_runs_with_equal_fingerprints_are_told_apart():
     assert found == {(b"a", b"b"): 3, (b"b", b"a"): 1, (b"b", b"c"): 1, (b"c", b"a"): 1}
 
 
+def test_each_run_is_counted_at_its_first_occurrence():
+    words = split_words([None, b"B a\tb A", b"", b"..,", "b A É é".encode()], ["en", "en", "fr", "fr", "de"])
+    assert words.vocabulary.to_pylist() == [b"b", b"a", "É".encode(), "é".encode()]
+    runs = {}
+    for n, at, prints in collocations._runs(words, collocations.new_filter(7), 0, 4):
+        (pointer, times), = count_phrases(words, at, prints, n)
+        runs[n] = list(zip(pointer.tolist(), times.tolist(), strict=True))
+    assert runs[1] == [(0, 2), (1, 2), (4, 1), (5, 1), (6, 1), (7, 1)]  # languages are counted apart
+    assert runs[2] == [(0, 2), (1, 1), (4, 1), (5, 1), (6, 1)]
+    assert runs[4] == [(0, 1), (4, 1)]
+    assert not list(collocations._runs(split_words([None, b""], ["en", "fr"]), collocations.new_filter(7), 0, 4))
+
+
 def test_long_texts_and_empty_tables(spark):
     docs = spark.createDataFrame([("go on " * 400_000, None, 1)], SCHEMA)
     (row,) = collocations.collocations(docs, longest=2).where("phrase = 'go on'").collect()

Make fingerprints and word lists of phrases in fewer steps

Symptom: op11_phrase_collocations used 757 CPU seconds a GB over 0.51 GB, most of it in Python, in each of its four passes over the texts.
Evidence: A profile of one pass showed a Python list built for every vocabulary only to hash it, fingerprints gathered from three large arrays at every word, and a full sort to find equal runs.
Fix: Vocabularies are hashed as arrays, a run's fingerprint is made from the run with one word less, equal runs are found by hashing, and the words' letters are cut out by one built-in call.
Effect: at 0.6 GB of input CPU 808 -> 685 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7231 -> 5532 s, shuffle 16.83 -> 16.79 GB, spill 0.00 -> 0.00 GB, read 24.09 -> 24.09 GB, longest task 69 -> 58 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 388 -> 320 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -3,7 +3,7 @@
 A phrase can only be frequent if every shorter run inside it is. So the texts
 are read a few times: first words are counted, then pairs of frequent words,
 then longer runs of frequent pairs. In these passes a run is a 64-bit
-polynomial fingerprint, taken from prefix sums in constant time, and only
+polynomial fingerprint, made from that of the run with one word less, and only
 fingerprints and counts are shuffled. What turned out frequent goes back to
 the tasks as a filter of fixed size.
 
@@ -26,17 +26,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.repeats import SCHEMA, add_frequent, bucket_bits, is_known, new_filter, packed
-from tillroll.llm.words import LOWER, groups_of, mix, powers, word_edges
+from tillroll.llm.words import extend_windows, groups_of, mix, word_edges
 
 #: Characters that end a piece; no phrase runs across them.
+_PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _ENDS_PIECE = np.zeros(256, dtype=bool)
-_ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
+_ENDS_PIECE[list(_PIECE_ENDS)] = True
 
-_IN_WORD = ~_ENDS_PIECE
-_IN_WORD[list(b" \t")] = False
-
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_BETWEEN_WORDS = _PIECE_ENDS + b" \t"
+_IN_WORD = np.ones(256, dtype=bool)
+_IN_WORD[list(_BETWEEN_WORDS)] = False
 
 #: Bits of the filter for frequent runs (8 MB). If more runs are frequent, more rare ones slip through to the last pass.
 FILTER_BITS = 26
@@ -55,19 +54,20 @@ class Words(NamedTuple):
 
 
 def split_words(texts: list[bytes | None], langs: list[str]) -> Words:
-    data = LOWER[np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)]
+    joined = b"\n".join([t or b"" for t in texts]).lower() + b"\n"
+    data = np.frombuffer(joined, dtype=np.uint8)
     starts, ends = word_edges(data, _IN_WORD)
     piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[starts]
     text = np.searchsorted(np.cumsum([len(t or b"") + 1 for t in texts]), starts, side="right")
     own, code = np.unique(np.array(langs, dtype=object), return_inverse=True)
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[_IN_WORD[data]])]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined.translate(None, _BETWEEN_WORDS))]
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     return Words(words.indices.to_numpy(), words.dictionary, piece, code[text], own.tolist())
 
 
-def _hashes(values: list) -> np.ndarray:
-    return pd.util.hash_array(np.array([*values, None], dtype=object), categorize=False)[:-1]
+def _hashes(values: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
 
 
 def _runs(words: Words, known: np.ndarray, known_to: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,17 +76,13 @@ def _runs(words: Words, known: np.ndarray, known_to: int, longest: int) -> Itera
     Runs of up to ``known_to`` words are looked up in the filter ``known``;
     longer ones pass if the shorter runs inside them do.
     """
-    count = len(words.ids)
-    values = _hashes(words.vocabulary.to_pylist())[words.ids] if count else np.empty(0, dtype=np.uint64)
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values * powers(np.uint64(_BASE), count)[:count], dtype=np.uint64)))
-    back = powers(np.uint64(_INVERSE), count)
-    lang = _hashes(words.langs)
-    alive = np.ones(count, dtype=bool)
-    for n in range(1, min(longest, count) + 1):
+    values = _hashes(words.vocabulary)[words.ids] + _hashes(pa.array(words.langs, pa.string()))[words.lang]
+    alive = np.ones(len(values), dtype=bool)
+    for n, windows in extend_windows(values, longest):
         if n > 1:
             alive = alive[:-1] & alive[1:] & (words.piece[n - 1 :] == words.piece[: 1 - n])
         at = np.flatnonzero(alive)
-        prints = mix((sums[at + n] - sums[at]) * back[at] + lang[words.lang[at]] + np.uint64(n))
+        prints = mix(windows[at] + np.uint64(n))
         if n <= known_to:
             hit = is_known(known, prints)
             alive[at[~hit]] = False
@@ -114,12 +110,13 @@ def _count_fingerprints(known: np.ndarray, known_to: int, longest: int, bits: in
 def count_phrases(words: Words, at: np.ndarray, prints: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """First words of distinct runs, and how often each occurs; equal fingerprints of different runs are told apart."""
     while len(at):
-        _, first, kind = np.unique(prints, return_index=True, return_inverse=True)
-        pointer = at[first]
+        kind, kinds = pd.factorize(prints)
+        pointer = np.empty(len(kinds), dtype=at.dtype)
+        pointer[kind[::-1]] = at[::-1]  # the first occurrence is written last
         same = words.lang[at] == words.lang[pointer[kind]]
         for k in range(n):
             same &= words.ids[at + k] == words.ids[pointer[kind] + k]
-        yield pointer, np.bincount(kind[same], minlength=len(first))
+        yield pointer, np.bincount(kind[same], minlength=len(kinds))
         at, prints = at[~same], prints[~same]
 
 
